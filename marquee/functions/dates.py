@@ -70,5 +70,5 @@ def spanish_long_date(c) -> Column:
     day = F.lpad(F.regexp_extract(s, pattern, 1), 2, "0")
     month = _month_number(F.regexp_extract(s, pattern, 2), SPANISH_MONTHS)
     text = F.concat_ws("/", day, month, F.regexp_extract(s, pattern, 3))
-    real = F.try_to_date(text, F.lit("dd/MM/yyyy")).isNotNull()
+    real = F.try_to_date(text, "dd/MM/yyyy").isNotNull()
     return F.when(ok & real, text)

@@ -185,3 +185,49 @@ def parse(html: str | None) -> Node | None:
     b.feed(html)
     b.close()
     return b.root
+
+
+def select(root: Node | None, *steps: tuple) -> list[Node]:
+    """Descendant-combinator selection, like the CSS ``a b c``.
+
+    Each step is ``(tag, cls, attrs)`` (any may be None / empty). Returns the
+    nodes matching the last step that have ancestors matching the earlier
+    steps in order, in document order and without repeats.
+    """
+    if root is None or not steps:
+        return []
+
+    def matches(n: Node, step) -> bool:
+        tag, cls, attrs = step
+        if tag is not None and n.tag != tag:
+            return False
+        if cls is not None and not n.has_class(cls):
+            return False
+        for k, v in (attrs or {}).items():
+            if v is True:
+                if k not in n.attrs:
+                    return False
+            elif n.attrs.get(k) != v:
+                return False
+        return True
+
+    out = []
+    # Walk in document order, tracking how many leading steps are satisfied
+    # by the ancestors of each node.
+    stack = [(c, 0) for c in reversed(root.children) if isinstance(c, Node)]
+    while stack:
+        node, depth = stack.pop()
+        here = depth
+        if depth < len(steps) - 1 and matches(node, steps[depth]):
+            here = depth + 1
+        elif depth == len(steps) - 1 and matches(node, steps[depth]):
+            out.append(node)
+        for c in reversed(node.children):
+            if isinstance(c, Node):
+                stack.append((c, here))
+    return out
+
+
+def select_one(root: Node | None, *steps: tuple) -> Node | None:
+    found = select(root, *steps)
+    return found[0] if found else None

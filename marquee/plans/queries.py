@@ -228,3 +228,220 @@ def genre_tokens(spark: SparkSession, folder: str) -> DataFrame:
     t = Sources(spark, folder).titles
     return t.select("tconst", F.posexplode(F.split("genres", ",", -1)).alias("p", "g")).select(
         "tconst", (F.col("p") + 1).cast("int").alias("pos"), F.trim("g").alias("genre"))
+
+
+# ---- people ------------------------------------------------------------------
+
+def people_by_profession(spark: SparkSession, folder: str, wanted: list[str] | None = None) -> DataFrame:
+    from marquee.plans import people as P
+
+    return P.people_by_profession(Sources(spark, folder).people, wanted)
+
+
+def person_bands(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import people as P
+
+    return P.person_bands(Sources(spark, folder).people)
+
+
+def dedupe_people(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import people as P
+
+    return P.dedupe_people(Sources(spark, folder).people)
+
+
+def approx_people_by_profession(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import people as P
+
+    return P.approx_people_by_profession(Sources(spark, folder).people)
+
+
+def person_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import enrichment as E
+
+    return E.person_high_water_mark(Sources(spark, folder).people)
+
+
+def people_after_mark(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import enrichment as E
+
+    s = Sources(spark, folder)
+    return E.people_after_mark(s.name_basics, s.people)
+
+
+# ---- labels ------------------------------------------------------------------
+
+def normalized_title_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import labels as L
+
+    return L.normalized_title_labels(Sources(spark, folder).titles)
+
+
+def fold_text_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import labels as L
+
+    return L.fold_text_labels(Sources(spark, folder).titles)
+
+
+def proper_case_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import labels as L
+
+    return L.proper_case_labels(Sources(spark, folder).titles)
+
+
+def translate_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import labels as L
+
+    s = Sources(spark, folder)
+    return L.translate_labels(s.titles, s.label_translations)
+
+
+def canonical_company_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import labels as L
+
+    return L.canonical_company_spellings(Sources(spark, folder).titles)
+
+
+def approx_heavy_companies(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import labels as L
+
+    return L.approx_heavy_companies(Sources(spark, folder).titles)
+
+
+# ---- page extraction ----------------------------------------------------------
+
+def extract_title_details(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    d = X.title_details(Sources(spark, folder).web_pages)
+    return d.select("tconst", "awards", "nominations", "budget", "grossRevenue", "productionCompany",
+                    "releaseDate", "languages", "country")
+
+
+def standardize_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    d = X.title_details(Sources(spark, folder).web_pages)
+    return d.select("tconst", F.col("raw_release").alias("raw_text"), F.col("releaseDate").alias("release_date"))
+
+
+def extract_title_cast(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.title_details(Sources(spark, folder).web_pages).select("tconst", "cast_ids", "cast")
+
+
+def extract_title_awards(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.title_oscars(Sources(spark, folder).web_pages)
+
+
+def extract_person_bio(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.person_bio(Sources(spark, folder).web_pages)
+
+
+def standardize_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.person_bio_fields(X.person_bio(Sources(spark, folder).web_pages)).select("nconst", "birth_date")
+
+
+def split_birth_places(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.person_bio_fields(X.person_bio(Sources(spark, folder).web_pages)).select(
+        "nconst", "city", "state", "country")
+
+
+def extract_person_wins(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.person_wins(Sources(spark, folder).web_pages)
+
+
+def flag_oscar_winners(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.person_oscar_flags(Sources(spark, folder).web_pages)
+
+
+def extract_listing_titles(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import extract as X
+
+    return X.listing_cards(Sources(spark, folder).listing_pages)
+
+
+# ---- incremental jobs ------------------------------------------------------------
+
+def pending_titles(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import enrichment as E
+
+    s = Sources(spark, folder)
+    return E.pending_titles(s.title_basics, s.titles)
+
+
+def crawl_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import enrichment as E
+
+    s = Sources(spark, folder)
+    return E.crawl_worklist(s.title_basics, s.titles, s.name_basics, s.people, s.web_pages)
+
+
+def enrich_titles(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Enrich pending titles; the titles table counts as already done and the
+    new rows are appended to ``output_path`` (a fresh shared folder when not
+    given)."""
+    from marquee.plans import enrichment as E
+    from marquee.session import fresh_dir
+
+    s = Sources(spark, folder)
+    out = output_path or fresh_dir(spark, "titles_output")
+    return E.enrich_titles(spark, s.title_basics, s.web_pages, out, done=s.titles)
+
+
+def enrich_titles_resumable(spark: SparkSession, folder: str, output_path: str | None = None,
+                            chunk_size: int = 1000) -> DataFrame:
+    """Chunked title enrichment run to completion; returns every row the
+    output folder holds afterwards."""
+    from marquee.plans import enrichment as E
+    from marquee.session import fresh_dir
+
+    s = Sources(spark, folder)
+    out = output_path or fresh_dir(spark, "titles_output")
+    E.enrich_titles_in_chunks(spark, s.title_basics, s.web_pages, out, done=s.titles, chunk_size=chunk_size)
+    return E.read_title_output(spark, out)
+
+
+def enrich_people(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    from marquee.plans import enrichment as E
+    from marquee.session import fresh_dir
+
+    s = Sources(spark, folder)
+    out = output_path or fresh_dir(spark, "people_output")
+    return E.enrich_people(spark, s.name_basics, s.web_pages, out, done=s.people)
+
+
+def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import enrichment as E
+
+    s = Sources(spark, folder)
+    return E.refresh_catalog(s.catalog_lists, s.listing_pages)
+
+
+def export_catalog_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    from marquee.plans import enrichment as E
+    from marquee.session import fresh_dir
+
+    s = Sources(spark, folder)
+    return E.export_catalog_csv(spark, E.refresh_catalog(s.catalog_lists, s.listing_pages),
+                                path or fresh_dir(spark, "catalogs"))
+
+
+def tsv_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    from marquee.plans import enrichment as E
+    from marquee.session import fresh_dir
+
+    return E.tsv_round_trip(spark, Sources(spark, folder).titles, path or fresh_dir(spark, "titles_tsv"))

@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<query>.sql`` file in this folder reads the source tables as views
+named after them. Tests compare the Spark query with its SQL on small data.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
