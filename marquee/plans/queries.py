@@ -78,8 +78,16 @@ def approx_rating_median_by_genre(spark: SparkSession, folder: str) -> DataFrame
     return R.approx_rating_median_by_genre(s.fact, s.dims["dim_genre"])
 
 
+def _warehouse(spark: SparkSession, database: str) -> None:
+    from marquee.session import fresh_dir
+    from marquee.sources.catalog import ensure_database
+
+    ensure_database(spark, database, fresh_dir(spark, "warehouse"))
+
+
 def build_star(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:
     """Write all twelve warehouse tables and report their row counts."""
+    _warehouse(spark, database)
     return build_star_schema(spark, Sources(spark, folder), database)
 
 
@@ -90,7 +98,7 @@ def load_fact_title(spark: SparkSession, folder: str, database: str = "film_ware
     """
     from marquee.sources.catalog import overwrite_table, scan_table
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    _warehouse(spark, database)
     overwrite_table(_star(spark, folder).fact, "fact_title", database)
     return scan_table(spark, "fact_title", database)
 
@@ -106,7 +114,7 @@ def _load_dim(spark: SparkSession, folder: str, name: str, database: str) -> Dat
     else:
         role = name[len("dim_"):]
         dim = D.person_dimensions(src.people, [role])[name]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    _warehouse(spark, database)
     overwrite_table(dim, name, database)
     return scan_table(spark, name, database)
 

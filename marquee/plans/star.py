@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans.fact import build_dimensions, fact_title
 from marquee.plans.sources import Sources
-from marquee.sources.catalog import overwrite_table, scan_table, save_table
+from marquee.sources.catalog import ensure_database, overwrite_table, scan_table, save_table
 
 STAR_TABLES = ["dim_type", "dim_platform", "dim_genre", "dim_release", "dim_language", "dim_country",
                "dim_company", "dim_award", "dim_actor", "dim_director", "dim_writer", "fact_title"]
@@ -59,7 +59,7 @@ def build_star_schema(spark: SparkSession, sources: Sources, database: str = "fi
     dimensions as stored (read back from the catalog), so every fact key
     refers to a stored row. Returns (table_name, row_count) as stored.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database)
     dims = build_dimensions(spark, sources.titles, sources.people)
     stored = {}
     for name, df in dims.items():

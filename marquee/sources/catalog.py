@@ -31,3 +31,16 @@ def overwrite_table(df: DataFrame, name: str, database: str | None = None, fmt:
         df.write.mode("overwrite").format(fmt).saveAsTable(target)
         return
     df.write.insertInto(target, overwrite=True)
+
+
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` when the catalog does not know it.
+
+    With a persistent metastore the database normally exists already. A new
+    one is placed at ``location`` when given (for example a fresh folder in
+    shared storage), so it never collides with files of an earlier session.
+    """
+    if spark.catalog.databaseExists(database):
+        return
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
