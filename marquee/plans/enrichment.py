@@ -17,7 +17,7 @@ from marquee.operators import extract as X
 from marquee.operators.incremental import high_water_mark, numeric_id, pending_rows, rows_after_mark
 from marquee.operators.keys import asc, assign_keys, ordered_prefix
 from marquee.session import fresh_dir
-from marquee.sources.files import CSV_OPTIONS, NULL_TOKEN, all_string_schema, append_tsv, export_csv, scan_or_empty, scan_tsv_strings
+from marquee.sources.files import CSV_OPTIONS, EXACT_NULL, NULL_TOKEN, all_string_schema, append_tsv, export_csv, scan_or_empty, scan_tsv_strings
 
 BASE_TITLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
                       "runtimeMinutes", "genres"]
@@ -38,7 +38,7 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back."""
     path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _restrict(pages: DataFrame, kind: str, ids: DataFrame, host: str) -> DataFrame:
@@ -85,7 +85,7 @@ def title_output_columns(rows: DataFrame) -> DataFrame:
 
 def read_title_output(spark: SparkSession, output_path: str) -> DataFrame:
     """The enriched titles output (a TSV folder); no rows when missing."""
-    return scan_or_empty(spark, output_path, TITLE_OUTPUT_SCHEMA)
+    return scan_or_empty(spark, output_path, TITLE_OUTPUT_SCHEMA, null_token=EXACT_NULL)
 
 
 def enrich_titles(spark: SparkSession, title_basics: DataFrame, pages: DataFrame, output_path: str,
@@ -127,7 +127,7 @@ def enrich_titles_in_chunks(spark: SparkSession, title_basics: DataFrame, pages:
     stage_path = stage_path or fresh_dir(spark, "enrich_titles_chunks")
     rows.repartition("chunk").sortWithinPartitions("chunk", "tconst").write.mode("errorifexists") \
         .partitionBy("chunk").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
+    staged = spark.read.schema(rows.schema).parquet(stage_path)
     ids = [r["chunk"] for r in staged.select("chunk").distinct().orderBy("chunk").collect()]
     appended = 0
     for c in ids:
@@ -140,6 +140,11 @@ def enrich_titles_in_chunks(spark: SparkSession, title_basics: DataFrame, pages:
 
 # ---- people ------------------------------------------------------------------
 
+def read_person_output(spark: SparkSession, output_path: str) -> DataFrame:
+    """The enriched people output (a TSV folder); no rows when missing."""
+    return scan_or_empty(spark, output_path, PERSON_OUTPUT_SCHEMA, null_token=EXACT_NULL)
+
+
 def person_high_water_mark(done: DataFrame) -> DataFrame:
     return high_water_mark(done, "nconst")
 
@@ -171,7 +176,7 @@ def enrich_people(spark: SparkSession, name_basics: DataFrame, pages: DataFrame,
     person skipped below it is not retried. Rows are written in ascending
     numeric id order (a range-partitioned sort, not a single task).
     """
-    finished = scan_or_empty(spark, output_path, PERSON_OUTPUT_SCHEMA).select("nconst")
+    finished = read_person_output(spark, output_path).select("nconst")
     if done is not None:
         finished = finished.unionByName(done.select("nconst"))
     new = enriched_person_rows(people_after_mark(name_basics, finished), pages, host)
