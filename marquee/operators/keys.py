@@ -23,6 +23,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,7 +144,11 @@ def ordered_prefix(df: DataFrame, order_by, out_col: str, partition_by: list[str
     group, then ``start + 1``... (a gap-free ``row_number``). With ``weight``:
     ``start`` plus the sum of ``weight`` over the rows strictly before.
     Groups may be heavily skewed: a hot group is spread over many buckets.
+    The input is read three times (count, sample, numbering), so it is
+    persisted (memory and disk) and computed once; a lost block is recomputed
+    from lineage.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     orders = _as_orders(order_by)
     groups = list(partition_by or [])
     all_orders = [asc(g) for g in groups] + orders
@@ -203,6 +208,7 @@ def competition_rank(df: DataFrame, order_by, rank_col: str) -> DataFrame:
     by many rows costs one row in the numbering."""
     orders = _as_orders(order_by)
     cols = [o.col for o in orders]
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     ranked = ordered_prefix(distinct, orders, rank_col, weight="__n", start=1).drop("__n")
     cond = [df[c].eqNullSafe(ranked[c]) for c in cols]
