@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import cmp_to_key, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -116,21 +116,42 @@ def _bucket_count(n: int, parallelism: int) -> int:
     return max(1, min(MAX_BUCKETS, wanted))
 
 
+def _compare(orders: list[Order], a: tuple, b: tuple) -> int:
+    """Compare two key tuples the way the Spark sort does (binary text order,
+    NULL placement and direction per key)."""
+    for o, x, y in zip(orders, a, b):
+        if x == y:
+            continue
+        if x is None or y is None:
+            first_is_null = x is None
+            return -1 if first_is_null == o.nulls_go_first else 1
+        less = x < y
+        if not o.ascending:
+            less = not less
+        return -1 if less else 1
+    return 0
+
+
 def _choose_boundaries(df: DataFrame, orders: list[Order], buckets: int, n: int, seed: int) -> list[tuple]:
-    """Pick ``buckets - 1`` ordered boundaries from a bounded random sample."""
+    """Pick ``buckets - 1`` ordered boundaries from a bounded random sample.
+
+    About ``2 * SAMPLES_PER_BUCKET * buckets`` keys are sampled (the fraction
+    comes from the exact row count, and a limit caps the rare overshoot);
+    only they reach the driver, where they are sorted with the same rules as
+    the numbering itself.
+    """
     if buckets <= 1:
         return []
     wanted = SAMPLES_PER_BUCKET * buckets
     fraction = min(1.0, 2.0 * wanted / max(n, 1))
     cols = [o.col for o in orders]
-    rows = (df.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy(*[o.sort_expr() for o in orders]).limit(4 * wanted).collect())
+    picked = df.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed).limit(8 * wanted)
+    rows = sorted((tuple(r) for r in picked.collect()), key=cmp_to_key(lambda a, b: _compare(orders, a, b)))
     if not rows:
         return []
     picks = []
     for i in range(1, buckets):
-        r = rows[min(len(rows) - 1, (i * len(rows)) // buckets)]
-        t = tuple(r[c] for c in cols)
+        t = rows[min(len(rows) - 1, (i * len(rows)) // buckets)]
         if not picks or picks[-1] != t:
             picks.append(t)
     return picks

@@ -41,14 +41,23 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Pending sets up to this many ids are broadcast to filter pages before parsing.
+RESTRICT_MAX_IDS = 200_000
+
+
 def _restrict(pages: DataFrame, kind: str, ids: DataFrame, host: str) -> DataFrame:
     """Only the fetches of ``kind`` that belong to ``ids`` (column ``id``).
 
-    The page URLs of the wanted ids are derived and semi-joined before any
-    page is parsed, so finished work is never parsed again.
+    When a count shows the wanted ids are few (the usual incremental run),
+    their page URLs are broadcast and semi-joined before any page is parsed,
+    so finished work is not parsed again and HTML is never shuffled. A
+    larger set (a first full run) is not pre-filtered: every usable page of
+    the kind is parsed and the small extracted rows are joined afterwards.
     """
+    if ids.limit(RESTRICT_MAX_IDS + 1).count() > RESTRICT_MAX_IDS:
+        return pages
     urls = ids.select(X.page_url(kind, F.col("id"), host).alias("__url"))
-    return pages.join(urls, pages["url"] == urls["__url"], "left_semi")
+    return pages.join(F.broadcast(urls), pages["url"] == urls["__url"], "left_semi")
 
 
 # ---- titles ------------------------------------------------------------------

@@ -27,7 +27,7 @@ def overwrite_table(df: DataFrame, name: str, database: str | None = None, fmt:
     """
     spark = df.sparkSession
     target = qualified(name, database)
-    if not spark.catalog.tableExists(name, database):
+    if not spark.catalog.tableExists(f"{database}.{name}" if database else name):
         df.write.mode("overwrite").format(fmt).saveAsTable(target)
         return
     df.write.insertInto(target, overwrite=True)
