@@ -16,14 +16,24 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",
+    # Page tables hold large HTML values; smaller columnar batches keep one
+    # batch of pages per task well inside executor memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "marquee", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  app_name: str = "marquee", extra: dict | None = None,
+                  driver_memory: str | None = "8g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    In local mode the driver's heap holds every task, so ``driver_memory``
+    applies when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    if driver_memory and master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
