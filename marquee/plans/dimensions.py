@@ -25,6 +25,7 @@ from marquee.functions.text import (
     trimmed_tokens,
 )
 from marquee.operators.keys import asc, dedupe_by_key, ordered_prefix
+from marquee.session import materialize
 from marquee.sources.literals import literal_table, month_spine
 
 TYPE_LABELS = [(1, "pelicula"), (2, "serie")]
@@ -144,9 +145,11 @@ def number_title_dimensions(titles: DataFrame, names: list[str] | None = None) -
         pin = F.when(F.col("dim") == n, rank) if pin is None else pin.when(F.col("dim") == n, rank)
     ranked = members.withColumn("pin", pin)
     numbered = ordered_prefix(ranked, [asc("pin"), asc("value")], "key", partition_by=["dim"], start=1)
-    # Kept for the many lookups and labels that read the dimensions; a lost
-    # block is recomputed from lineage.
-    return numbered.select("dim", "value", F.col("key").cast("int").alias("key")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed: the many lookups and labels that read the dimensions scan
+    # the stored rows instead of repeating the numbering.
+    out = materialize(numbered.select("dim", "value", F.col("key").cast("int").alias("key")))
+    members.unpersist()
+    return out
 
 
 def title_dimensions(titles: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
@@ -221,8 +224,9 @@ def number_person_dimensions(people: DataFrame, roles: list[str] | None = None,
     all_rows = (rows.withColumn("pin", F.lit(1))
                 .unionByName(none.withColumn("pin", F.lit(0)), allowMissingColumns=True))
     numbered = ordered_prefix(all_rows, [asc("pin"), asc("nconst")], "key", partition_by=["role"], start=1)
-    return (numbered.select("role", F.col("key").cast("int").alias("key"), *PERSON_COLUMNS)
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    out = materialize(numbered.select("role", F.col("key").cast("int").alias("key"), *PERSON_COLUMNS))
+    rows.unpersist()
+    return out
 
 
 def person_dimensions(people: DataFrame, roles: list[str] | None = None,

@@ -19,7 +19,7 @@ from marquee.plans.star import Star, build_star_schema, integrity_problems
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    return Star.from_folder(spark, folder)
+    return Star.shared(spark, folder)
 
 
 # ---- reports over the star -------------------------------------------------
@@ -88,7 +88,7 @@ def _warehouse(spark: SparkSession, database: str) -> None:
 def build_star(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:
     """Write all twelve warehouse tables and report their row counts."""
     _warehouse(spark, database)
-    return build_star_schema(spark, Sources(spark, folder), database)
+    return build_star_schema(spark, _star(spark, folder), database)
 
 
 def load_fact_title(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marquee.plans.fact import build_dimensions, fact_title
 from marquee.plans.sources import Sources
+from marquee.session import materialize
+from marquee.sources.tables import table_path
 from marquee.sources.catalog import ensure_database, overwrite_table, scan_table, save_table
 
 STAR_TABLES = ["dim_type", "dim_platform", "dim_genre", "dim_release", "dim_language", "dim_country",
@@ -28,17 +30,60 @@ KEY_DIMENSIONS = {
 }
 
 
+# Source tables the star is built from.
+STAR_SOURCES = ("titles", "ratings", "catalog_entries", "people", "currency_rates", "award_ranking")
+# Stars shared within a session, by source folder: (fingerprint, star).
+_SHARED: dict[tuple[str, str], tuple[tuple, "Star"]] = {}
+
+
+def source_fingerprint(spark: SparkSession, folder: str, tables=STAR_SOURCES) -> tuple:
+    """(path, length, modification time) of every file of the star's sources.
+
+    Read through the ``binaryFile`` source with only its metadata columns,
+    so no file content is read.
+    """
+    paths = [table_path(folder, t) for t in tables]
+    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select("path", "length", "modificationTime"))
+    return tuple(sorted(tuple(r) for r in meta.collect()))
+
+
 class Star:
     """Dimensions and fact computed from a ``Sources`` snapshot (lazily)."""
 
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources, persist_fact: bool = False):
         self.sources = sources
         self.spark: SparkSession = sources.spark
+        self.persist_fact = persist_fact
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Star":
         return cls(Sources(spark, folder))
 
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str) -> "Star":
+        """The session's star for ``folder``, rebuilt when a source file changed.
+
+        Reports over the same sources reuse its persisted dimensions and fact,
+        much like a cached table; the file fingerprint keeps them from
+        reading a stale snapshot.
+        """
+        key = (spark.sparkContext.applicationId, folder)
+        fp = source_fingerprint(spark, folder)
+        hit = _SHARED.get(key)
+        if hit is not None and hit[0] == fp:
+            return hit[1]
+        if hit is not None:
+            hit[1].release()
+        star = cls(Sources(spark, folder), persist_fact=True)
+        _SHARED[key] = (fp, star)
+        return star
+
+    def release(self) -> None:
+        """Forget this star (its checkpointed data is no longer referenced)."""
+        self.__dict__.pop("fact", None)
+        self.__dict__.pop("dims", None)
+
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
         return build_dimensions(self.spark, self.sources.titles, self.sources.people)
@@ -46,31 +91,31 @@ class Star:
     @cached_property
     def fact(self) -> DataFrame:
         s = self.sources
-        return fact_title(s.titles, s.ratings, s.catalog_entries, s.currency_rates, s.award_ranking, self.dims)
+        fact = fact_title(s.titles, s.ratings, s.catalog_entries, s.currency_rates, s.award_ranking, self.dims)
+        return materialize(fact) if self.persist_fact else fact
 
     def table(self, name: str) -> DataFrame:
         return self.fact if name == "fact_title" else self.dims[name]
 
 
-def build_star_schema(spark: SparkSession, sources: Sources, database: str = "film_warehouse") -> DataFrame:
-    """Rebuild all twelve warehouse tables from one snapshot of the sources.
+def build_star_schema(spark: SparkSession, star: "Star", database: str = "film_warehouse") -> DataFrame:
+    """Write all twelve warehouse tables from one snapshot of the sources.
 
-    Dimensions are written first; the fact is then computed against the
-    dimensions as stored (read back from the catalog), so every fact key
-    refers to a stored row. Returns (table_name, row_count) as stored.
+    The dimensions and the fact come from the same ``Star`` (so every fact
+    key was looked up in exactly the dimension rows written); dimensions are
+    written first, then the fact. The stored fact is validated against the
+    stored dimensions, and the load fails on any dangling key or repeated
+    title. Returns (table_name, row_count) as stored.
     """
     ensure_database(spark, database)
-    dims = build_dimensions(spark, sources.titles, sources.people)
     stored = {}
-    for name, df in dims.items():
+    for name, df in star.dims.items():
         if name in REPLACED_WITH_SCHEMA:
             save_table(df, name, database)
         else:
             overwrite_table(df, name, database)
         stored[name] = scan_table(spark, name, database)
-    fact = fact_title(sources.titles, sources.ratings, sources.catalog_entries, sources.currency_rates,
-                      sources.award_ranking, stored)
-    overwrite_table(fact, "fact_title", database)
+    overwrite_table(star.fact, "fact_title", database)
     stored["fact_title"] = scan_table(spark, "fact_title", database)
     failures = integrity_problems(stored["fact_title"], stored)
     if failures.limit(1).count() > 0:

@@ -66,3 +66,14 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     base = "/".join([checkpoint_root(spark), "marquee", *parts])
     return f"{base}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Later plans read the checkpointed data instead of repeating (and
+    re-planning) the whole computation, and the data survives the loss of
+    the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
