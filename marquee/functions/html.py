@@ -231,3 +231,26 @@ def select(root: Node | None, *steps: tuple) -> list[Node]:
 def select_one(root: Node | None, *steps: tuple) -> Node | None:
     found = select(root, *steps)
     return found[0] if found else None
+
+
+def by_attribute(root: Node | None, attr: str) -> dict[str, list[Node]]:
+    """Elements carrying ``attr``, grouped by its value, in document order
+    (one walk of the tree)."""
+    out: dict[str, list[Node]] = {}
+    if root is None:
+        return out
+    for n in root.iter():
+        v = n.attrs.get(attr)
+        if v is not None:
+            out.setdefault(v, []).append(n)
+    return out
+
+
+def first_below(nodes: list[Node], tag: str, cls: str | None = None) -> Node | None:
+    """The first descendant matching ``tag``/``cls`` of the first node that
+    has one (nodes in document order)."""
+    for n in nodes:
+        found = n.find(tag, cls=cls)
+        if found is not None:
+            return found
+    return None

@@ -86,24 +86,43 @@ def _text_of(node) -> str | None:
     return None if node is None else node.text()
 
 
+def _unique(nodes) -> list:
+    """Nodes in first-seen order without repeats (nested matches meet twice)."""
+    seen, out = set(), []
+    for n in nodes:
+        if id(n) not in seen:
+            seen.add(id(n))
+            out.append(n)
+    return out
+
+
 def parse_title_main(doc) -> dict:
-    awards = H.select_one(doc, (None, None, {"data-field": "awards-summary"}))
+    fields = H.by_attribute(doc, "data-field")
+
+    def items(name: str) -> list:
+        return [n for n in fields.get(name, []) if n.tag == "li"]
+
+    awards = fields.get("awards-summary", [None])[0]
     hrefs = []
-    for block in H.select(doc, ("section", None, {"data-field": "credits"}), ("div", "credit", None)):
+    blocks = _unique(b for section in fields.get("credits", []) if section.tag == "section"
+                     for b in section.find_all("div", cls="credit"))
+    for block in blocks:
         label = block.find("span", cls="label")
         if label is None or not any(k in label.text() for k in CAST_LABELS):
             continue
         ul = block.find("ul")
         if ul is not None:
             hrefs.extend(a.get("href") for a in ul.find_all("a") if a.get("href"))
+    links = _unique(a for li in items("languages") for a in li.find_all("a", cls="value"))
+    languages = [a.text() for a in links]
     return {
         "awards_text": _text_of(awards),
-        "budget": _text_of(H.select_one(doc, _li("budget"), ("span", "value", None))),
-        "gross": _text_of(H.select_one(doc, _li("gross-worldwide"), ("span", "value", None))),
-        "company": _text_of(H.select_one(doc, _li("companies"), ("a", "value", None))),
-        "country": _text_of(H.select_one(doc, _li("origin"), ("a", "value", None))),
-        "release_raw": _text_of(H.select_one(doc, _li("release-date"), ("a", "value", None))),
-        "languages": [a.text() for a in H.select(doc, _li("languages"), ("a", "value", None))],
+        "budget": _text_of(H.first_below(items("budget"), "span", "value")),
+        "gross": _text_of(H.first_below(items("gross-worldwide"), "span", "value")),
+        "company": _text_of(H.first_below(items("companies"), "a", "value")),
+        "country": _text_of(H.first_below(items("origin"), "a", "value")),
+        "release_raw": _text_of(H.first_below(items("release-date"), "a", "value")),
+        "languages": languages,
         "cast_hrefs": hrefs,
     }
 

@@ -509,6 +509,32 @@ FROM web_pages GROUP BY ALL
 """
 
 
+APPROX_HEAVY_COMPANIES = f"""
+WITH labels AS (SELECT {_company_label('productionCompany')} AS company FROM titles),
+total AS (SELECT count(*) AS n FROM labels)
+SELECT company, count(*)::DOUBLE AS titles_estimate, count(*)::DOUBLE / max(total.n) AS share
+FROM labels, total GROUP BY company HAVING count(*) >= 0.01 * max(total.n)
+"""
+
+_LABELS_CTE = f"""labels AS (
+  SELECT DISTINCT 'country' AS kind, {_label('country')} AS label FROM titles
+  UNION SELECT DISTINCT 'language', {_label('languages')} FROM titles)"""
+
+FOLD_TEXT_LABELS = f"""WITH {_LABELS_CTE}
+SELECT kind, label, trim(strip_accents(lower(label)), ' ') AS folded FROM labels
+"""
+
+CANONICAL_COMPANY_SPELLINGS = f"""
+WITH members AS (SELECT DISTINCT {_company_label('productionCompany')} AS company FROM titles),
+keyed AS (SELECT company, regexp_replace(trim(strip_accents(lower(company)), ' '), '[^a-z0-9]', '', 'g') AS match_key
+          FROM members),
+best AS (SELECT match_key, arg_min(company, (length(company), company)) AS canonical
+         FROM keyed WHERE match_key <> '' GROUP BY match_key)
+SELECT k.company, k.match_key, coalesce(b.canonical, k.company) AS canonical
+FROM keyed k LEFT JOIN best b ON b.match_key = k.match_key
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference statement."""
     return {
@@ -557,4 +583,7 @@ def reference_sql() -> dict[str, str]:
         "translate_labels": TRANSLATE_LABELS,
         "crawl_worklist": CRAWL_WORKLIST,
         "crawl_hourly_status": CRAWL_HOURLY_STATUS,
+        "approx_heavy_companies": APPROX_HEAVY_COMPANIES,
+        "fold_text_labels": FOLD_TEXT_LABELS,
+        "canonical_company_spellings": CANONICAL_COMPANY_SPELLINGS,
     }
