@@ -93,3 +93,20 @@ def test_stream_restart_does_not_repeat(spark, odd_dir, scratch):
     n = first.count()
     again = S.run_title_details(spark, stream_table(spark, odd_dir, "web_pages"), log, ck)
     assert again.count() == n == again.select("tconst").distinct().count()
+
+
+def test_stream_resumes_with_new_files(spark, odd_dir, scratch):
+    """Pages land in two files; the second holds late and repeated fetches."""
+    from marquee.sources.tables import stream_table
+
+    pages = Sources(spark, odd_dir).web_pages
+    folder = os.path.join(scratch, "landing")
+    ordered = pages.withColumn("__h", F.xxhash64("page_id", "url") % 2)
+    target = os.path.join(folder, "web_pages.parquet")
+    ordered.where("__h = 0").drop("__h").coalesce(1).write.mode("append").parquet(target)
+    log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
+    S.run_title_details(spark, stream_table(spark, folder, "web_pages", schema=pages.schema), log, ck)
+    ordered.where("__h != 0").drop("__h").unionByName(pages.limit(20)).coalesce(1).write.mode("append").parquet(
+        target)
+    final = S.run_title_details(spark, stream_table(spark, folder, "web_pages", schema=pages.schema), log, ck)
+    assert rows_of(final) == rows_of(Q.extract_title_details(spark, odd_dir))
