@@ -257,6 +257,30 @@ def export_catalog_csv(spark: SparkSession, catalog: DataFrame, path: str) -> Da
     return back.select("platform", "id", F.col("Titulo en Espanol").alias("title"))
 
 
+CATALOG_FILE_SCHEMA = T.StructType([T.StructField("id", T.IntegerType()),
+                                    T.StructField("Titulo en Espanol", T.StringType()),
+                                    T.StructField("platform", T.StringType())])
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Per-platform catalog lists written by ``export_catalog_csv``; a missing
+    folder means empty lists."""
+    rows = scan_or_empty(spark, path, CATALOG_FILE_SCHEMA, fmt="csv")
+    return rows.select("platform", "id", F.col("Titulo en Espanol").alias("title"))
+
+
+def refresh_catalog_files(spark: SparkSession, listing_pages: DataFrame, path: str,
+                          caps: dict[str, int] | None = None) -> DataFrame:
+    """Refresh the catalog CSV files in place and return the rows written.
+
+    The previous lists are staged in the shared checkpoint folder before the
+    files are overwritten, so the new lists never read the files they
+    replace.
+    """
+    existing = _stage(spark, read_catalog_csv(spark, path), "catalog_lists")
+    return export_catalog_csv(spark, refresh_catalog(existing, listing_pages, caps), path)
+
+
 def tsv_round_trip(spark: SparkSession, titles: DataFrame, path: str) -> DataFrame:
     r"""Write titles as a TSV folder (``\N`` for NULL) and read them back as
     strings, with ``\N`` read as NULL."""

@@ -110,3 +110,16 @@ def test_stream_resumes_with_new_files(spark, odd_dir, scratch):
         target)
     final = S.run_title_details(spark, stream_table(spark, folder, "web_pages", schema=pages.schema), log, ck)
     assert rows_of(final) == rows_of(Q.extract_title_details(spark, odd_dir))
+
+
+def test_catalog_files_refresh_in_place(spark, odd_dir, scratch):
+    s = Sources(spark, odd_dir)
+    path = os.path.join(scratch, "catalog_files")
+    first = E.refresh_catalog_files(spark, s.listing_pages, path, {"Netflix": 3, "PrimeVideo": 2, "AppleTVPlus": 1})
+    assert first.count() == 6
+    second = E.refresh_catalog_files(spark, s.listing_pages, path, {"Netflix": 3, "PrimeVideo": 2, "AppleTVPlus": 1})
+    assert second.count() == 12
+    again = E.read_catalog_csv(spark, path)
+    assert rows_of(again) == rows_of(second, again.columns)
+    ids = again.groupBy("platform").agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).collect()
+    assert all(r["m"] == r["n"] for r in ids)
