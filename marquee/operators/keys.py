@@ -232,9 +232,20 @@ def competition_rank(df: DataFrame, order_by, rank_col: str) -> DataFrame:
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     ranked = ordered_prefix(distinct, orders, rank_col, weight="__n", start=1).drop("__n")
-    cond = [df[c].eqNullSafe(ranked[c]) for c in cols]
-    return (df.join(ranked, cond, "inner")
-            .select(df["*"], ranked[rank_col].cast("int").alias(rank_col)))
+    # Join back on the ranked values; NULL is encoded as a flag so that a
+    # widely shared value (NULL included) can be split off as a hot key.
+    from marquee.operators.lookups import split_hot_join
+
+    def keyed(d: DataFrame, prefix: str) -> DataFrame:
+        return d.select("*", *[F.col(c).isNull().alias(f"{prefix}n_{c}") for c in cols],
+                        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"{prefix}v_{c}") for c in cols])
+
+    lk = keyed(df, "__l")
+    rk = keyed(ranked.select(*cols, rank_col), "__r").drop(*cols)
+    lcols = [f"__ln_{c}" for c in cols] + [f"__lv_{c}" for c in cols]
+    rcols = [f"__rn_{c}" for c in cols] + [f"__rv_{c}" for c in cols]
+    out = split_hot_join(lk, rk, lcols, rcols, "inner")
+    return out.select(*df.columns, F.col(rank_col).cast("int").alias(rank_col))
 
 
 def dedupe_by_key(df: DataFrame, key: list[str] | str, order_by: list[str] | None = None) -> DataFrame:

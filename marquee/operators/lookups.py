@@ -121,3 +121,58 @@ def lookup_with_overrides(df: DataFrame, value: Column, dim: DataFrame, dim_valu
         expr = F.when(cond, F.lit(key)) if expr is None else expr.when(cond, F.lit(key))
     return joined.select(*[df[c] for c in df.columns if c != out_col],
                          expr.otherwise(d["__ov_k"]).cast("int").alias(out_col))
+
+
+# A key holding at least this share of the sampled rows is treated as hot.
+HOT_KEY_SHARE = 0.01
+# Sampled rows used to find hot keys.
+HOT_KEY_SAMPLE_ROWS = 100_000
+
+
+def hot_keys(df: DataFrame, cols: list[str], share: float = HOT_KEY_SHARE,
+             sample_rows: int = HOT_KEY_SAMPLE_ROWS, seed: int = 7) -> list[tuple]:
+    """Key values holding at least ``share`` of the rows, from a bounded sample.
+
+    At most ``1 / share`` keys can qualify, so the list that reaches the
+    driver is bounded; NULL keys are left out (callers route them around
+    the join).
+    """
+    n = df.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, sample_rows / n)
+    sample = df.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = sample.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+    counts = sample.groupBy(*cols).count()
+    total = max(1.0, fraction * n)
+    hot = counts.where(F.col("count") >= F.lit(share * total)).limit(int(1 / share) + 1).collect()
+    return [tuple(r[c] for c in cols) for r in hot]
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, left_cols: list[str], right_cols: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join that sends hot keys of ``left`` through a broadcast.
+
+    Rows whose key is hot (see ``hot_keys``) are joined against only the
+    right rows of those keys, which are few and broadcast; the other rows
+    take the ordinary shuffle join, where no key is large any more. The
+    result equals ``left.join(right, keys, how)`` for inner and left joins.
+    """
+    keys = hot_keys(left, left_cols)
+
+    def cond(l_df: DataFrame, r_df: DataFrame):
+        return reduce(lambda a, b: a & b, [l_df[lc] == r_df[rc] for lc, rc in zip(left_cols, right_cols)])
+
+    if not keys:
+        return left.join(right, cond(left, right), how)
+
+    def is_hot(cols: list[str]):
+        return reduce(lambda a, b: a | b, [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in zip(cols, k)])
+                                           for k in keys])
+
+    hot_left = left.where(is_hot(left_cols))
+    cold_left = left.where(~F.coalesce(is_hot(left_cols), F.lit(False)))
+    hot_right = F.broadcast(right.where(is_hot(right_cols)))
+    hot = hot_left.join(hot_right, cond(hot_left, hot_right), how)
+    cold = cold_left.join(right, cond(cold_left, right), how)
+    return hot.unionByName(cold)

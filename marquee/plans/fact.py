@@ -28,7 +28,7 @@ from marquee.functions.numbers import (
 from marquee.functions.text import RAW_NULL, UNKNOWN, printed_list_tokens, slot
 from marquee.operators.awards import top_priority_label
 from marquee.operators.keys import asc, assign_keys
-from marquee.operators.lookups import lookup_key, lookup_null_safe, lookup_with_overrides, membership_flags
+from marquee.operators.lookups import split_hot_join, lookup_key, lookup_null_safe, lookup_with_overrides, membership_flags
 from marquee.plans import dimensions as D
 
 # Title types recoded to type keys; anything else is a film (key 1).
@@ -122,7 +122,9 @@ def add_person_keys(titles: DataFrame, dim_actor: DataFrame, dim_director: DataF
                 .select("__id", "__p.s", "__p.r", "__p.v")
                 .where(F.col("v").isNotNull() & (F.col("v") != "")))
     people = person_dimension(dim_actor, dim_director, dim_writer)
-    matched = exploded.join(people, (exploded["r"] == people["role"]) & (exploded["v"] == people["nconst"]), "inner")
+    # People credited on a large share of titles are joined through a
+    # broadcast of their own rows; the rest take the shuffle join.
+    matched = split_hot_join(exploded, people, ["r", "v"], ["role", "nconst"], "inner")
     folded = matched.groupBy("__id").agg(*[F.max(F.when(F.col("s") == i, F.col("key"))).alias(n)
                                           for i, n in enumerate(names)])
     out = titles.join(folded, titles["tconst"] == folded["__id"], "left")

@@ -167,3 +167,18 @@ def test_refresh_catalog_example(spark):
                                   "platform string, id int, title string")
     got2 = sorted(tuple(r) for r in refresh_catalog(rerun, pages, {"Netflix": 0}).collect())
     assert got2 == [("Netflix", 1, "A"), ("Netflix", 2, "B"), ("Netflix", 3, "C")]
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from marquee.operators.lookups import hot_keys, split_hot_join
+
+    rnd = random.Random(5)
+    left_rows = [(i, "hot" if i % 5 < 2 else (None if i % 17 == 0 else f"k{rnd.randint(0, 300)}"))
+                 for i in range(4000)]
+    left = spark.createDataFrame(left_rows, "id int, k string")
+    right = spark.createDataFrame([(f"k{i}", i) for i in range(250)] + [("hot", -1)], "rk string, v int")
+    assert ("hot",) in hot_keys(left, ["k"])
+    for how in ("inner", "left"):
+        got = split_hot_join(left, right, ["k"], ["rk"], how).select("id", "k", "v")
+        exp = left.join(right, left["k"] == right["rk"], how).select("id", "k", "v")
+        assert rows_of(got) == rows_of(exp)
