@@ -25,55 +25,66 @@ def _star(spark: SparkSession, folder: str) -> Star:
 # ---- reports over the star -------------------------------------------------
 
 def genre_year_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Title count, titles with a profit and total profit per main genre and release year."""
     s = _star(spark, folder)
     return R.genre_year_profit(s.fact, s.dims["dim_genre"], s.dims["dim_release"])
 
 
 def platform_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, rated titles, mean rating and total votes per platform and title type."""
     s = _star(spark, folder)
     return R.platform_type_counts(s.fact, s.dims["dim_platform"], s.dims["dim_type"])
 
 
 def top_rated_per_genre(spark: SparkSession, folder: str, min_votes: int = 1000) -> DataFrame:
+    """The ten best-rated titles of each main genre among titles with at least ``min_votes`` votes."""
     s = _star(spark, folder)
     return R.top_rated_per_genre(s.fact, s.dims["dim_genre"], min_votes)
 
 
 def company_gross_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Production companies ranked by total worldwide gross in euros (ties share a rank)."""
     s = _star(spark, folder)
     return R.company_gross_ranking(s.fact, s.dims["dim_company"])
 
 
 def season_release_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles and mean rating per release year and season."""
     s = _star(spark, folder)
     return R.season_release_counts(s.fact, s.dims["dim_release"])
 
 
 def actor_title_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per actor: titles featuring them in any cast slot and their mean rating."""
     s = _star(spark, folder)
     return R.actor_title_stats(s.fact, s.dims["dim_actor"])
 
 
 def award_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles per best award and production country."""
     s = _star(spark, folder)
     return R.award_country_counts(s.fact, s.dims["dim_country"], s.dims["dim_award"])
 
 
 def language_profit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Title count, mean profit and loss-making titles per language label."""
     s = _star(spark, folder)
     return R.language_profit_summary(s.fact, s.dims["dim_language"])
 
 
 def unknown_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact foreign key: rows on the reserved unknown member, NULL rows and the unknown share."""
     return R.unknown_key_report(_star(spark, folder).fact)
 
 
 def fact_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys that resolve to no dimension row, and repeated titles or title keys."""
     s = _star(spark, folder)
     return integrity_problems(s.fact, s.dims)
 
 
 def approx_rating_median_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rated count and an approximate median rating per main genre."""
     s = _star(spark, folder)
     return R.approx_rating_median_by_genre(s.fact, s.dims["dim_genre"])
 
@@ -120,49 +131,60 @@ def _load_dim(spark: SparkSession, folder: str, name: str, database: str) -> Dat
 
 
 def load_dim_genre(spark, folder, database="film_warehouse"):
+    """Replace the genre dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_genre", database)
 
 
 def load_dim_language(spark, folder, database="film_warehouse"):
+    """Replace the language dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_language", database)
 
 
 def load_dim_country(spark, folder, database="film_warehouse"):
+    """Replace the production-country dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_country", database)
 
 
 def load_dim_company(spark, folder, database="film_warehouse"):
+    """Replace the production-company dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_company", database)
 
 
 def load_dim_award(spark, folder, database="film_warehouse"):
+    """Replace the award dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_award", database)
 
 
 def load_dim_actor(spark, folder, database="film_warehouse"):
+    """Replace the actor dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_actor", database)
 
 
 def load_dim_director(spark, folder, database="film_warehouse"):
+    """Replace the director dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_director", database)
 
 
 def load_dim_writer(spark, folder, database="film_warehouse"):
+    """Replace the writer dimension table and return its rows."""
     return _load_dim(spark, folder, "dim_writer", database)
 
 
 # ---- fact steps ------------------------------------------------------------
 
 def typed_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Title measures cast to numbers; unreadable text becomes NULL."""
     return FT.typed_measures(Sources(spark, folder).titles)
 
 
 def titles_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title with its rating and vote count (NULL when unrated)."""
     s = Sources(spark, folder)
     return FT.add_ratings(s.titles.select("tconst"), s.ratings)
 
 
 def title_money_in_euros(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget and gross text converted to whole euros, narrowed to INT, and the profit."""
     s = Sources(spark, folder)
     out = FT.add_money(s.titles.select("tconst", "budget", "grossRevenue"), s.currency_rates)
     return out.select("tconst", "budget_eur", "gross_eur", F.col("budget_int").alias("budget"),
@@ -170,16 +192,19 @@ def title_money_in_euros(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_type_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The type dimension key of every title."""
     return FT.add_type_key(Sources(spark, folder).titles.select("tconst", "titleType")).select("tconst", "type_key")
 
 
 def title_platform_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog membership flags and the platform key of every title."""
     s = Sources(spark, folder)
     out = FT.add_platform_key(s.titles.select("tconst"), s.catalog_entries)
     return out.select("tconst", "in_netflix", "in_prime", "in_apple", "platform_key")
 
 
 def title_person_company_country_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Writer, director, country and company keys of every title (1 when unknown)."""
     s = _star(spark, folder)
     t = s.sources.titles.select("tconst", "writer", "director", "country", "productionCompany")
     t = FT.add_person_keys(t, s.dims["dim_actor"], s.dims["dim_director"], s.dims["dim_writer"], with_cast=False)
@@ -189,6 +214,7 @@ def title_person_company_country_keys(spark: SparkSession, folder: str) -> DataF
 
 
 def title_cast_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three cast ids of every title and their actor keys."""
     s = _star(spark, folder)
     t = s.sources.titles.select("tconst", "cast")
     for name, expr in FT.cast_slots().items():
@@ -199,24 +225,28 @@ def title_cast_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_genre_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three genres of every title and their genre keys."""
     s = _star(spark, folder)
     t = FT.add_genre_keys(s.sources.titles.select("tconst", "genres"), s.dims["dim_genre"])
     return t.select("tconst", "genre1", "genre2", "genre3", "genre1_key", "genre2_key", "genre3_key")
 
 
 def title_release_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Release month and year of every title and its calendar key."""
     s = _star(spark, folder)
     t = FT.add_release_key(s.sources.titles.select("tconst", "releaseDate"), s.dims["dim_release"])
     return t.select("tconst", "month", "year", "release_key")
 
 
 def title_language_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The language key of every title, fixed keys for several and unknown languages."""
     s = _star(spark, folder)
     t = FT.add_language_key(s.sources.titles.select("tconst", "languages"), s.dims["dim_language"])
     return t.select("tconst", "language_key")
 
 
 def title_best_award(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-ranked Oscar category of every title and its award key."""
     s = _star(spark, folder)
     t = FT.add_award_key(s.sources.titles.select("tconst", "oscarsWon"), s.sources.award_ranking,
                          s.dims["dim_award"])
@@ -224,15 +254,18 @@ def title_best_award(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free title keys in binary order of tconst."""
     return FT.add_title_key(Sources(spark, folder).titles.select("tconst")).select("tconst", "title_key")
 
 
 def title_award_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The printed Oscar list of every title as an array of names."""
     t = Sources(spark, folder).titles
     return t.select("tconst", printed_list_tokens("oscarsWon").alias("awards"))
 
 
 def genre_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per title and genre token, in list order, trimmed."""
     t = Sources(spark, folder).titles
     return t.select("tconst", F.posexplode(F.split("genres", ",", -1)).alias("p", "g")).select(
         "tconst", (F.col("p") + 1).cast("int").alias("pos"), F.trim("g").alias("genre"))
@@ -241,36 +274,42 @@ def genre_tokens(spark: SparkSession, folder: str) -> DataFrame:
 # ---- people ------------------------------------------------------------------
 
 def people_by_profession(spark: SparkSession, folder: str, wanted: list[str] | None = None) -> DataFrame:
+    """People rows holding a wanted profession token (default director)."""
     from marquee.plans import people as P
 
     return P.people_by_profession(Sources(spark, folder).people, wanted)
 
 
 def person_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Every people row with its age band and reputation band."""
     from marquee.plans import people as P
 
     return P.person_bands(Sources(spark, folder).people)
 
 
 def dedupe_people(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person id: the least of its rows."""
     from marquee.plans import people as P
 
     return P.dedupe_people(Sources(spark, folder).people)
 
 
 def approx_people_by_profession(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people per profession token."""
     from marquee.plans import people as P
 
     return P.approx_people_by_profession(Sources(spark, folder).people)
 
 
 def person_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest numeric person id already processed."""
     from marquee.plans import enrichment as E
 
     return E.person_high_water_mark(Sources(spark, folder).people)
 
 
 def people_after_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Base people whose numeric id is above the processed mark."""
     from marquee.plans import enrichment as E
 
     s = Sources(spark, folder)
@@ -280,24 +319,28 @@ def people_after_mark(spark: SparkSession, folder: str) -> DataFrame:
 # ---- labels ------------------------------------------------------------------
 
 def normalized_title_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Country, language and company labels with missing spellings mapped to one label."""
     from marquee.plans import labels as L
 
     return L.normalized_title_labels(Sources(spark, folder).titles)
 
 
 def fold_text_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct country and language labels folded to lower case without accents."""
     from marquee.plans import labels as L
 
     return L.fold_text_labels(Sources(spark, folder).titles)
 
 
 def proper_case_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct country and language labels capitalised per word."""
     from marquee.plans import labels as L
 
     return L.proper_case_labels(Sources(spark, folder).titles)
 
 
 def translate_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct country and language labels put into English with the label dictionary."""
     from marquee.plans import labels as L
 
     s = Sources(spark, folder)
@@ -305,12 +348,14 @@ def translate_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_company_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Company spellings grouped by a folded match key, with the shortest as canonical."""
     from marquee.plans import labels as L
 
     return L.canonical_company_spellings(Sources(spark, folder).titles)
 
 
 def approx_heavy_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies holding at least one percent of titles, with their counts and shares."""
     from marquee.plans import labels as L
 
     return L.approx_heavy_companies(Sources(spark, folder).titles)
@@ -319,6 +364,7 @@ def approx_heavy_companies(spark: SparkSession, folder: str) -> DataFrame:
 # ---- page extraction ----------------------------------------------------------
 
 def extract_title_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Award counts, money, company, release date, languages and country from title pages."""
     from marquee.operators import extract as X
 
     d = X.title_details(Sources(spark, folder).web_pages)
@@ -327,6 +373,7 @@ def extract_title_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and standardised release dates from title pages."""
     from marquee.operators import extract as X
 
     d = X.title_details(Sources(spark, folder).web_pages)
@@ -334,30 +381,35 @@ def standardize_release_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_title_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three distinct cast ids per title from the credit blocks of title pages."""
     from marquee.operators import extract as X
 
     return X.title_details(Sources(spark, folder).web_pages).select("tconst", "cast_ids", "cast")
 
 
 def extract_title_awards(spark: SparkSession, folder: str) -> DataFrame:
+    """Oscar categories each title won, from its awards page."""
     from marquee.operators import extract as X
 
     return X.title_oscars(Sources(spark, folder).web_pages)
 
 
 def extract_person_bio(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw birth date and birthplace text from biography pages."""
     from marquee.operators import extract as X
 
     return X.person_bio(Sources(spark, folder).web_pages)
 
 
 def standardize_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Spanish birth dates as zero-padded dd/MM/yyyy, invalid dates NULL."""
     from marquee.operators import extract as X
 
     return X.person_bio_fields(X.person_bio(Sources(spark, folder).web_pages)).select("nconst", "birth_date")
 
 
 def split_birth_places(spark: SparkSession, folder: str) -> DataFrame:
+    """City, state and country from birthplace text, counted from the right."""
     from marquee.operators import extract as X
 
     return X.person_bio_fields(X.person_bio(Sources(spark, folder).web_pages)).select(
@@ -365,18 +417,21 @@ def split_birth_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_person_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """Win counts read from the banner of person awards pages."""
     from marquee.operators import extract as X
 
     return X.person_wins(Sources(spark, folder).web_pages)
 
 
 def flag_oscar_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a person's main page links a 'won N Oscar' note."""
     from marquee.operators import extract as X
 
     return X.person_oscar_flags(Sources(spark, folder).web_pages)
 
 
 def extract_listing_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The title cards of each stored listing snapshot, in page order."""
     from marquee.operators import extract as X
 
     return X.listing_cards(Sources(spark, folder).listing_pages)
@@ -385,6 +440,7 @@ def extract_listing_titles(spark: SparkSession, folder: str) -> DataFrame:
 # ---- incremental jobs ------------------------------------------------------------
 
 def pending_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Base titles not yet present in the enriched titles output."""
     from marquee.plans import enrichment as E
 
     s = Sources(spark, folder)
@@ -392,6 +448,7 @@ def pending_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Page URLs still needed for pending titles and people, with stored-page status and attempts."""
     from marquee.plans import enrichment as E
 
     s = Sources(spark, folder)
@@ -433,6 +490,7 @@ def enrich_people(spark: SparkSession, folder: str, output_path: str | None = No
 
 
 def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each platform's catalog list extended with unseen listing titles and renumbered."""
     from marquee.plans import enrichment as E
 
     s = Sources(spark, folder)
