@@ -155,14 +155,18 @@ def split_hot_join(left: DataFrame, right: DataFrame, left_cols: list[str], righ
 
     Rows whose key is hot (see ``hot_keys``) are joined against only the
     right rows of those keys, which are few and broadcast; the other rows
-    take the ordinary shuffle join, where no key is large any more. The
-    result equals ``left.join(right, keys, how)`` for inner and left joins.
+    take the ordinary shuffle join, where no key is large any more. When a
+    count shows ``right`` is small, it is simply broadcast (a broadcast join
+    has no skewed partition). The result equals
+    ``left.join(right, keys, how)`` for inner and left joins.
     """
-    keys = hot_keys(left, left_cols)
 
     def cond(l_df: DataFrame, r_df: DataFrame):
         return reduce(lambda a, b: a & b, [l_df[lc] == r_df[rc] for lc, rc in zip(left_cols, right_cols)])
 
+    if right.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        return left.join(F.broadcast(right), cond(left, right), how)
+    keys = hot_keys(left, left_cols)
     if not keys:
         return left.join(right, cond(left, right), how)
 

@@ -169,9 +169,13 @@ def test_refresh_catalog_example(spark):
     assert got2 == [("Netflix", 1, "A"), ("Netflix", 2, "B"), ("Netflix", 3, "C")]
 
 
-def test_split_hot_join_equals_plain_join(spark):
+def test_split_hot_join_equals_plain_join(spark, monkeypatch):
+    import marquee.operators.lookups as L
     from marquee.operators.lookups import hot_keys, split_hot_join
 
+    # Force the split path: treat every right side as too large to broadcast.
+    monkeypatch.setattr(L, "BROADCAST_MAX_ROWS", 10)
+
     rnd = random.Random(5)
     left_rows = [(i, "hot" if i % 5 < 2 else (None if i % 17 == 0 else f"k{rnd.randint(0, 300)}"))
                  for i in range(4000)]
@@ -182,3 +186,6 @@ def test_split_hot_join_equals_plain_join(spark):
         got = split_hot_join(left, right, ["k"], ["rk"], how).select("id", "k", "v")
         exp = left.join(right, left["k"] == right["rk"], how).select("id", "k", "v")
         assert rows_of(got) == rows_of(exp)
+    monkeypatch.setattr(L, "BROADCAST_MAX_ROWS", 1000)
+    got = split_hot_join(left, right, ["k"], ["rk"], "left").select("id", "k", "v")
+    assert rows_of(got) == rows_of(left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v"))
