@@ -86,7 +86,7 @@ def lookup_roles(df: DataFrame, id_col: str, slots: dict[str, Column], dim: Data
                 .select("__id", F.col("__p.s").alias("__s"), F.col("__p.v").alias("__v"))
                 .where(F.col("__v").isNotNull() & (F.col("__v") != "")))
     d = dim.select(F.col(dim_value).alias("__dv"), F.col(dim_key).alias("__dk"))
-    matched = exploded.join(d, exploded["__v"] == d["__dv"], "inner")
+    matched = split_hot_join(exploded, d, ["__v"], ["__dv"], "inner")
     folded = matched.groupBy("__id").agg(
         *[F.max(F.when(F.col("__s") == i, F.col("__dk"))).alias(n) for i, n in enumerate(names)])
     out = df.join(folded, df[id_col] == folded["__id"], "left").drop("__id")
@@ -149,34 +149,83 @@ def hot_keys(df: DataFrame, cols: list[str], share: float = HOT_KEY_SHARE,
     return [tuple(r[c] for c in cols) for r in hot]
 
 
+def hot_values(df: DataFrame, cols: list[str], share: float = HOT_KEY_SHARE,
+               sample_rows: int = HOT_KEY_SAMPLE_ROWS, seed: int = 7) -> dict[str, list[tuple]]:
+    """Hot values of several single columns, found in one sampled pass.
+
+    Returns, per column, the values holding at least ``share`` of the rows
+    (at most ``1 / share`` each), as one-element key tuples.
+    """
+    if not cols:
+        return {}
+    n = df.count()
+    if n == 0:
+        return {c: [] for c in cols}
+    fraction = min(1.0, sample_rows / n)
+    sample = df.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols]))
+    counts = sample.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).groupBy("c", "v").count()
+    total = max(1.0, fraction * n)
+    hot = counts.where(F.col("count") >= F.lit(share * total)).limit(len(cols) * (int(1 / share) + 1)).collect()
+    out: dict[str, list[tuple]] = {c: [] for c in cols}
+    for r in hot:
+        out[r["c"]].append((r["v"],))
+    return out
+
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when a count shows at most ``max_rows`` rows (broadcastable)."""
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
+
+
 def split_hot_join(left: DataFrame, right: DataFrame, left_cols: list[str], right_cols: list[str],
-                   how: str = "inner") -> DataFrame:
+                   how: str = "inner", hot: list[tuple] | None = None, right_small: bool | None = None) -> DataFrame:
     """Equi-join that sends hot keys of ``left`` through a broadcast.
 
     Rows whose key is hot (see ``hot_keys``) are joined against only the
     right rows of those keys, which are few and broadcast; the other rows
     take the ordinary shuffle join, where no key is large any more. When a
     count shows ``right`` is small, it is simply broadcast (a broadcast join
-    has no skewed partition). The result equals
+    has no skewed partition). The column names of ``right`` must not occur
+    in ``left``. ``hot`` and ``right_small`` may be passed
+    when the caller has already computed them. The result equals
     ``left.join(right, keys, how)`` for inner and left joins.
     """
 
     def cond(l_df: DataFrame, r_df: DataFrame):
         return reduce(lambda a, b: a & b, [l_df[lc] == r_df[rc] for lc, rc in zip(left_cols, right_cols)])
 
-    if right.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+    small = is_small(right) if right_small is None else right_small
+    if small:
         return left.join(F.broadcast(right), cond(left, right), how)
-    keys = hot_keys(left, left_cols)
-    if not keys:
+    keys = hot_keys(left, left_cols) if hot is None else hot
+    types = dict(left.dtypes)
+    salt_col = next((c for c in left_cols if types[c] == "string"), None)
+    if not keys or salt_col is None:
         return left.join(right, cond(left, right), how)
 
     def is_hot(cols: list[str]):
         return reduce(lambda a, b: a | b, [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in zip(cols, k)])
                                            for k in keys])
 
-    hot_left = left.where(is_hot(left_cols))
-    cold_left = left.where(~F.coalesce(is_hot(left_cols), F.lit(False)))
-    hot_right = F.broadcast(right.where(is_hot(right_cols)))
-    hot = hot_left.join(hot_right, cond(hot_left, hot_right), how)
-    cold = cold_left.join(right, cond(cold_left, right), how)
-    return hot.unionByName(cold)
+    # Hot rows find their match in a broadcast of the few right rows of the
+    # hot keys. For the shuffle join their key is replaced by a value that
+    # matches nothing and spreads them over all partitions (a hash of the
+    # row behind a character no stored key starts with), so no partition
+    # receives a hot key. One side matches at most, so coalescing is exact.
+    names = right.columns
+    hot_right = right.where(is_hot(right_cols)).select(*[F.col(c).alias(f"__h_{c}") for c in names])
+    first = left.join(F.broadcast(hot_right), reduce(lambda a, b: a & b, [
+        left[lc] == hot_right[f"__h_{rc}"] for lc, rc in zip(left_cols, right_cols)]), "left")
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    salted = F.when(F.coalesce(is_hot(left_cols), F.lit(False)), spread).otherwise(F.col(salt_col))
+    first = first.withColumn("__salted", salted)
+    cold_cond = reduce(lambda a, b: a & b, [
+        (first["__salted"] if lc == salt_col else first[lc]) == F.col(rc) for lc, rc in zip(left_cols, right_cols)])
+    second = first.join(right, cold_cond, "left")
+    matched = F.col(f"__h_{right_cols[0]}").isNotNull() | F.col(right_cols[0]).isNotNull()
+    if how == "inner":
+        second = second.where(matched)
+    return second.select(*[first[c] for c in left.columns],
+                         *[F.coalesce(F.col(c), F.col(f"__h_{c}")).alias(c) for c in names])

@@ -28,7 +28,7 @@ from marquee.functions.numbers import (
 from marquee.functions.text import RAW_NULL, UNKNOWN, printed_list_tokens, slot
 from marquee.operators.awards import top_priority_label
 from marquee.operators.keys import asc, assign_keys
-from marquee.operators.lookups import split_hot_join, lookup_key, lookup_null_safe, lookup_with_overrides, membership_flags
+from marquee.operators.lookups import hot_values, is_small, split_hot_join, lookup_key, lookup_null_safe, lookup_with_overrides, membership_flags
 from marquee.plans import dimensions as D
 
 # Title types recoded to type keys; anything else is a film (key 1).
@@ -261,11 +261,17 @@ def fact_title(titles: DataFrame, ratings: DataFrame, catalog_entries: DataFrame
         ("genre3_v", dims["dim_genre"], "genre", "genre_key"),
         ("award_v", dims["dim_award"], "award", "award_key"),
     ]
+    # Dimensions a count shows to be small are broadcast. For the others, the
+    # hot values of their probes (a company holding a large share of titles)
+    # are found in one sampled pass and split off the shuffle joins.
+    small = {id(dim): is_small(dim) for _, dim, _, _ in lookups}
+    hot = hot_values(t, [probe for probe, dim, _, _ in lookups if not small[id(dim)]])
     found = {}
     for probe, dim, value_col, key_col in lookups:
         d = dim.select(F.col(value_col).alias(f"__{probe}_d"), F.col(key_col).alias(f"__{probe}_k"))
-        t = t.join(d, t[probe] == d[f"__{probe}_d"], "left")
-        found[probe] = d[f"__{probe}_k"]
+        t = split_hot_join(t, d, [probe], [f"__{probe}_d"], "left", hot=hot.get(probe, []),
+                           right_small=small[id(dim)])
+        found[probe] = F.col(f"__{probe}_k")
     rel = dims["dim_release"].select(F.col("month").alias("__rm"), F.col("year").alias("__ry"),
                                      F.col("release_key").alias("__rk"))
     t = t.join(rel, t["month"].eqNullSafe(rel["__rm"]) & t["year"].eqNullSafe(rel["__ry"]), "left")

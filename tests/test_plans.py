@@ -25,3 +25,17 @@ def test_fact_has_no_python_and_no_unbounded_single_partition(spark, small_dir,
     for block in blocks:
         if block.startswith("Exchange") and "SinglePartition" in block:
             assert "__total" in block
+
+
+def test_fact_with_hot_key_split_matches_sql(spark, odd_dir, monkeypatch):
+    from marquee.operators import lookups
+    from marquee.plans.reference_sql import LOAD_FACT_TITLE
+    from tests.compare import diff, duck_rows
+
+    # Treat every dimension as too large to broadcast, so hot values take
+    # the split path.
+    monkeypatch.setattr(lookups, "BROADCAST_MAX_ROWS", 5)
+    fact = Star.from_folder(spark, odd_dir).fact
+    cols, expected = duck_rows(odd_dir, LOAD_FACT_TITLE)
+    assert fact.columns == cols
+    assert diff(fact.collect(), expected) == []
