@@ -9,6 +9,8 @@ the caller.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,16 +118,14 @@ def _member_values(name: str):
 def title_dimension_members(titles: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Distinct (dim, value) members of the title-derived dimensions.
 
-    One scan of titles feeds every requested dimension; reserved labels are
-    always members.
+    Each dimension is one small projection of its own column (the scans are
+    column-pruned); their union is de-duplicated in one aggregation.
+    Reserved labels are always members.
     """
     names = list(names or TITLE_DIMENSIONS)
-    def tag(name: str):
-        return lambda v: F.struct(F.lit(name).alias("dim"), v.alias("value"))
-
-    tagged = [F.transform(_member_values(n), tag(n)) for n in names]
-    rows = titles.select(F.explode(F.concat(*tagged)).alias("m")).select("m.dim", "m.value")
+    parts = [titles.select(F.lit(n).alias("dim"), F.explode(_member_values(n)).alias("value")) for n in names]
     reserved = [(n, label) for n in names for label in TITLE_DIMENSIONS[n][2]]
+    rows = reduce(lambda a, b: a.unionByName(b), parts)
     fixed = literal_table(titles.sparkSession, reserved, "dim string, value string")
     return rows.unionByName(fixed).distinct()
 
