@@ -96,6 +96,12 @@ def _warehouse(spark: SparkSession, database: str) -> None:
     ensure_database(spark, database, fresh_dir(spark, "warehouse"))
 
 
+def title_genre_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct genre of every title with its title and genre keys (a bridge table)."""
+    s = _star(spark, folder)
+    return R.title_genre_bridge(s.sources.titles, s.fact, s.dims["dim_genre"])
+
+
 def build_star(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:
     """Write all twelve warehouse tables and report their row counts."""
     _warehouse(spark, database)

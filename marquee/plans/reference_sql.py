@@ -509,6 +509,16 @@ FROM web_pages GROUP BY ALL
 """
 
 
+TITLE_GENRE_BRIDGE = f"""WITH {FACT_CTES},
+tokens AS (SELECT tconst, trim(g, ' ') AS genre, pos
+           FROM (SELECT tconst, unnest(string_split(genres, ',')) AS g,
+                        generate_subscripts(string_split(genres, ','), 1) AS pos FROM titles WHERE genres IS NOT NULL)),
+firsts AS (SELECT tconst, genre, CAST(min(pos) AS INTEGER) AS position FROM tokens
+           WHERE genre <> '' AND genre <> '\\N' GROUP BY tconst, genre)
+SELECT f.title_key, x.tconst, g.genre_key, x.genre, x.position
+FROM firsts x JOIN fact_title f ON f.tconst = x.tconst JOIN dim_genre g ON g.genre = x.genre
+"""
+
 APPROX_HEAVY_COMPANIES = f"""
 WITH labels AS (SELECT {_company_label('productionCompany')} AS company FROM titles),
 total AS (SELECT count(*) AS n FROM labels)
@@ -584,6 +594,7 @@ def reference_sql() -> dict[str, str]:
         "crawl_worklist": CRAWL_WORKLIST,
         "crawl_hourly_status": CRAWL_HOURLY_STATUS,
         "approx_heavy_companies": APPROX_HEAVY_COMPANIES,
+        "title_genre_bridge": TITLE_GENRE_BRIDGE,
         "fold_text_labels": FOLD_TEXT_LABELS,
         "canonical_company_spellings": CANONICAL_COMPANY_SPELLINGS,
     }

@@ -155,3 +155,27 @@ def approx_rating_median_by_genre(fact: DataFrame, dim_genre: DataFrame, accurac
     out = _label(pre, dim_genre, "genre1_key", "genre_key", "genre", "genre")
     return out.select("genre", F.col("rated").cast("long").alias("rated"),
                       F.col("median_rating").cast("float").alias("median_rating"))
+
+
+def title_genre_bridge(titles: DataFrame, fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
+    """Every distinct genre of every title, not only the three fact slots.
+
+    One row per title and distinct trimmed genre token (empty and '\\N'
+    tokens skipped): title_key, tconst, genre_key, genre and the token's
+    first position in the list. The hot genre is reduced by a partial
+    aggregate before the shuffle and joined through a checked broadcast or
+    the hot-key split.
+    """
+    from marquee.functions.text import RAW_NULL
+    from marquee.operators.lookups import split_hot_join
+
+    tokens = titles.select("tconst", F.posexplode(F.split("genres", ",", -1)).alias("p", "g")).select(
+        "tconst", F.trim("g").alias("genre"), (F.col("p") + 1).alias("pos"))
+    tokens = tokens.where((F.col("genre") != "") & (F.col("genre") != RAW_NULL))
+    first = tokens.groupBy("tconst", "genre").agg(F.min("pos").cast("int").alias("position"))
+    keys = fact.select(F.col("tconst").alias("__t"), "title_key")
+    with_title = first.join(keys, first["tconst"] == keys["__t"], "inner").drop("__t")
+    genres = dim_genre.select(F.col("genre").alias("__g"), F.col("genre_key").alias("__k"))
+    out = split_hot_join(with_title, genres, ["genre"], ["__g"], "inner")
+    return out.select(F.col("title_key").cast("int").alias("title_key"), "tconst",
+                      F.col("__k").cast("int").alias("genre_key"), "genre", "position")
