@@ -123,3 +123,16 @@ def test_catalog_files_refresh_in_place(spark, odd_dir, scratch):
     assert rows_of(again) == rows_of(second, again.columns)
     ids = again.groupBy("platform").agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).collect()
     assert all(r["m"] == r["n"] for r in ids)
+
+
+def test_crawl_status_with_watermark(spark, odd_dir, scratch):
+    from marquee.sources.tables import stream_table
+
+    exact = S.crawl_hourly_status(spark, odd_dir)
+    wide = S.run_crawl_status(spark, stream_table(spark, odd_dir, "web_pages"), os.path.join(scratch, "l1"),
+                              os.path.join(scratch, "c1"), lateness="3650 days")
+    assert rows_of(wide) == rows_of(exact)
+    tight = S.run_crawl_status(spark, stream_table(spark, odd_dir, "web_pages"), os.path.join(scratch, "l2"),
+                               os.path.join(scratch, "c2"), lateness="1 second")
+    total = tight.agg(F.sum("fetches")).first()[0]
+    assert total <= exact.agg(F.sum("fetches")).first()[0]
