@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.packing import arrow_schema, utf8
+from marquee.llm.packing import arrow_schema, stored, utf8
 
 UNKNOWN = "und"
 # Letters tell the language: A-Z are lower-cased, other ASCII characters become spaces.
@@ -80,9 +80,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    share = rows.groupBy("lang").agg((F.lit(sample_docs) / F.count("*")).alias("share"))
-    chosen = rows.join(share, "lang").where(
-        F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit(1)), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    share = rows.groupBy("lang").agg((F.lit(sample_docs * 1_000_000) / F.count("*")).alias("share"))
+    ids = rows.select("id", "lang").join(share, "lang").where(
+        F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit(1)), F.lit(1_000_000)) < F.col("share"))
+    # The ids are few and their stored size is known, so they travel to the texts, not the texts to them.
+    chosen = rows.join(stored(ids.select("id").distinct(), "sample"), "id", "left_semi")
     schema = arrow_schema("lang string, gram long, n long")
 
     def grams(batches):
@@ -105,7 +107,9 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
 def fit(lang: np.ndarray, gram: np.ndarray, n: np.ndarray, order: int, max_contexts: int) -> Model:
     """The model of counted runs of ``order`` + 1 bytes, packed with the first byte highest."""
     languages = sorted(set(lang))
-    of = np.searchsorted(np.array(languages, object), lang) if languages else np.zeros(0, np.int64)
+    if not languages:
+        return Model([], np.zeros(256, np.uint8), [], np.zeros((0, 0), np.float32))
+    of = np.searchsorted(np.array(languages, object), lang)
     last = gram & 255
     known = np.unique(last)
     symbol = np.zeros(256, np.uint8 if len(known) < 255 else np.int16)
