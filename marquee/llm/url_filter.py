@@ -46,6 +46,8 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
                  F.substring(F.col("rule"), slash, F.length("rule")).alias("start"), F.col("verdict")).alias("fit"))
     by_host = (urls.select("host").distinct().withColumn("suffix", F.explode(suffixes)).join(named, "suffix")
                .groupBy("host").agg(F.array_sort(F.collect_list("fit")).alias("fits")))
+    # Stored, as the planner then knows the size and sends this table to the addresses while it is small.
+    by_host = stored(by_host, "host_rules")
     first = F.get(F.filter("fits", lambda fit: F.startswith(F.col("path"), fit["start"])), F.lit(0))
     return urls.join(by_host, "host", "left").withColumn("fit", first).select(
         *urls.columns, F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("rule_verdict"))
