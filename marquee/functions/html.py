@@ -10,13 +10,20 @@ happens afterwards in native Spark expressions.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content.
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                   "meta", "param", "source", "track", "wbr"})
 # Elements whose text is never shown.
-HIDDEN = frozenset({"script", "style", "template"})
+HIDDEN = frozenset({"script", "style", "template", "iframe", "noembed", "noframes"})
+# Elements whose content is text even where it looks like markup; entities
+# count in the second group only.
+RAW = ("script", "style", "iframe", "noembed", "noframes", "xmp")
+RAW_WITH_ENTITIES = ("title", "textarea")
+COMMENT_END = re.compile(r"--!?>")
 # Start tags that implicitly close an open element of the same kind, within
 # the nearest enclosing container.
 IMPLIED_CLOSE = {
@@ -119,10 +126,39 @@ class Node:
 
 
 class _Builder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = RAW + RAW_WITH_ENTITIES
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.in_text = False  # the last thing read was text, so more text belongs to the same node
+
+    def parse_comment(self, i, report=1):
+        """A comment that never ends takes the rest of the page."""
+        self.in_text = False
+        if self.rawdata.startswith((">", "->"), i + 4):
+            return self.rawdata.index(">", i) + 1
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i, report=1):
+        """``<![...]>`` means nothing in a page and is read like a comment."""
+        self.in_text = False
+        end = self.rawdata.find(">", i)
+        return end + 1 if end != -1 else len(self.rawdata)
+
+    def handle_decl(self, decl):
+        self.in_text = False
+
+    def unknown_decl(self, data):
+        self.in_text = False
+
+    def handle_pi(self, data):
+        self.in_text = False
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
@@ -148,6 +184,7 @@ class _Builder(HTMLParser):
                     return
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         self._implied(tag)
         parent = self.stack[-1]
         node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, parent)
@@ -160,6 +197,7 @@ class _Builder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._close_to(i)
@@ -171,18 +209,23 @@ class _Builder(HTMLParser):
             return
         if any(n.tag in HIDDEN for n in self.stack):
             return
-        top.children.append(data)
+        if top.tag in RAW_WITH_ENTITIES:
+            data = unescape(data)
+        if self.in_text and top.children and isinstance(top.children[-1], str):
+            top.children[-1] += data
+        else:
+            top.children.append(data)
+        self.in_text = True
 
 
 def parse(html: str | None) -> Node | None:
     """Build the tree of a page; None for a missing page."""
     if html is None:
         return None
-    cut = html.rfind("<")
-    if cut != -1 and html.find(">", cut) == -1:
-        html = html[:cut]
     b = _Builder()
     b.feed(html)
+    if re.match(r"</?[A-Za-z]|<[!?]", b.rawdata) and b.cdata_elem is None:
+        return b.root  # what is left is a tag cut off at the end
     b.close()
     return b.root
 

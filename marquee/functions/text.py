@@ -108,7 +108,7 @@ def _fold_one(s: str | None) -> str | None:
     if s is None:
         return None
     decomposed = unicodedata.normalize("NFD", s.lower())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).strip(" ")
+    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M")).strip(" ")
 
 
 @F.pandas_udf(T.StringType())

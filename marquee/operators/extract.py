@@ -136,14 +136,19 @@ TITLE_MAIN_SCHEMA = T.StructType([
 ])
 
 
+def _trimmed(node) -> str | None:
+    """All text below an element with its inner spaces; None without one."""
+    return None if node is None else node.raw_text().strip()
+
+
 def parse_title_awards(doc) -> dict:
     section = doc.find("section", **{"data-ceremony": "academy-awards"}) if doc is not None else None
     rows = []
     if section is not None:
         for li in section.find_all("li", cls="award-row"):
             rows.append({"result": _text_of(li.find("span", cls="result")),
-                         "award": _text_of(li.find("span", cls="award")),
-                         "category": _text_of(li.find("span", cls="category"))})
+                         "award": _trimmed(li.find("span", cls="award")),
+                         "category": _trimmed(li.find("span", cls="category"))})
     return {"rows": rows}
 
 
@@ -157,7 +162,7 @@ def parse_person_bio(doc) -> dict:
     spans = block.find_all("span") if block is not None else []
     place = H.select_one(doc, ("section", None, {"data-field": "personal-details"}),
                          _li("birth-place"), ("a", "value", None))
-    return {"birth_date_text": spans[-1].text() if spans else None, "place_text": _text_of(place)}
+    return {"birth_date_text": spans[-1].text() if spans else None, "place_text": _trimmed(place)}
 
 
 PERSON_BIO_SCHEMA = T.StructType([T.StructField("birth_date_text", T.StringType()),
@@ -206,7 +211,7 @@ def parse_pages(pages: DataFrame, kind: str, keep: list[str]) -> DataFrame:
     """Parse the ``html`` column of ``pages`` with the kind's parser.
 
     Output: the ``keep`` columns plus one struct column ``f`` of extracted
-    fields. A page that cannot be parsed yields no row.
+    fields, one row for every page.
     """
     parser, fields = PARSERS[kind]
     in_schema = pages.select(*keep).schema
@@ -218,10 +223,7 @@ def parse_pages(pages: DataFrame, kind: str, keep: list[str]) -> DataFrame:
             out_rows = []
             for rec in pdf.itertuples(index=False):
                 row = rec._asdict()
-                try:
-                    got = parser(H.parse(row["html"]))
-                except Exception:
-                    continue
+                got = parser(H.parse(row["html"]))
                 item = {k: row[k] for k in keep}
                 item.update({n: got.get(n) for n in names})
                 out_rows.append(item)

@@ -25,7 +25,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     planner's own size check (``spark.sql.autoBroadcastJoinThreshold``, then
     adaptive execution's run-time statistics) already decides.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -176,7 +176,7 @@ def hot_values(df: DataFrame, cols: list[str], share: float = HOT_KEY_SHARE,
 def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when a count shows at most ``max_rows`` rows (broadcastable)."""
     limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, left_cols: list[str], right_cols: list[str],

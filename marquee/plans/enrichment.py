@@ -17,7 +17,7 @@ from marquee.operators import extract as X
 from marquee.operators.incremental import high_water_mark, numeric_id, pending_rows, rows_after_mark
 from marquee.operators.keys import asc, assign_keys, ordered_prefix
 from marquee.session import fresh_dir
-from marquee.sources.files import CSV_OPTIONS, EXACT_NULL, NULL_TOKEN, all_string_schema, append_tsv, export_csv, scan_or_empty, scan_tsv_strings
+from marquee.sources.files import CSV_OPTIONS, EXACT_NULL, NULL_TOKEN, OWN_OUTPUT, all_string_schema, append_tsv, export_csv, scan_or_empty, scan_tsv_strings
 
 BASE_TITLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
                       "runtimeMinutes", "genres"]
@@ -30,9 +30,6 @@ PERSON_OUTPUT_COLUMNS = BASE_PERSON_COLUMNS + ["birthDate", "cityOfBirth", "stat
 TITLE_OUTPUT_SCHEMA = all_string_schema(TITLE_OUTPUT_COLUMNS)
 PERSON_OUTPUT_SCHEMA = all_string_schema(PERSON_OUTPUT_COLUMNS)
 
-# New titles taken per platform and run when refreshing catalogs.
-CATALOG_CAPS = {"Netflix": 500, "PrimeVideo": 1000, "AppleTVPlus": 300}
-
 
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back."""
@@ -54,7 +51,7 @@ def _restrict(pages: DataFrame, kind: str, ids: DataFrame, host: str) -> DataFra
     larger set (a first full run) is not pre-filtered: every usable page of
     the kind is parsed and the small extracted rows are joined afterwards.
     """
-    if ids.limit(RESTRICT_MAX_IDS + 1).count() > RESTRICT_MAX_IDS:
+    if ids.count() > RESTRICT_MAX_IDS:
         return pages
     urls = ids.select(X.page_url(kind, F.col("id"), host).alias("__url"))
     return pages.join(F.broadcast(urls), pages["url"] == urls["__url"], "left_semi")
@@ -226,19 +223,22 @@ def refresh_catalog(catalog_lists: DataFrame, listing_pages: DataFrame,
 
     Existing rows keep their order (id, then title) and repeats; then come
     the new titles in first-seen order (snapshot, page, position), each once
-    and at most the platform's cap; ids are positions from 1. Positions are
+    and at most the platform's cap, all of them where ``caps`` names none; ids
+    are positions from 1. Positions are
     computed per platform with the bucketed numbering, so a large platform
     never lands in one task.
     """
-    caps = dict(caps or CATALOG_CAPS)
     cards = X.listing_cards(listing_pages)
     existing = catalog_lists.select("platform", "id", "title")
     unseen = cards.join(existing.select("platform", "title"), ["platform", "title"], "left_anti")
     first = unseen.groupBy("platform", "title").agg(F.min(F.struct("snapshot", "page_id", "position")).alias("s"))
     ranked = ordered_prefix(first.select("platform", "title", "s.snapshot", "s.page_id", "s.position"),
                             ["snapshot", "page_id", "position"], "rank", partition_by=["platform"])
-    cap = F.create_map(*[x for k, v in caps.items() for x in (F.lit(k), F.lit(v))])
-    new = ranked.where(F.col("rank") <= F.try_element_at(cap, F.col("platform")))
+    new = ranked
+    if caps:
+        cap = F.create_map(*[x for k, v in caps.items() for x in (F.lit(k), F.lit(v))])
+        limit = F.try_element_at(cap, F.col("platform"))
+        new = ranked.where(limit.isNull() | (F.col("rank") <= limit))
     rows = (existing.select("platform", F.lit(0).alias("grp"), F.col("id").cast("long").alias("o1"), "title")
             .unionByName(new.select("platform", F.lit(1).alias("grp"), F.col("rank").cast("long").alias("o1"), "title")))
     numbered = ordered_prefix(rows, ["grp", "o1", "title"], "pos", partition_by=["platform"])
@@ -249,11 +249,10 @@ def export_catalog_csv(spark: SparkSession, catalog: DataFrame, path: str) -> Da
     """Write one CSV file per platform (header ``id,Titulo en Espanol``),
     replacing the previous files, and return the rows read back."""
     out = catalog.select("platform", F.col("id"), F.col("title").alias("Titulo en Espanol"))
-    export_csv(out.sortWithinPartitions("platform", "id"), path, partition_by=["platform"],
-               one_file_per_partition=True)
+    export_csv(out, path, partition_by=["platform"], one_file_per_partition=True, order_by=["id"])
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("Titulo en Espanol", T.StringType()),
                            T.StructField("platform", T.StringType())])
-    back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    back = spark.read.options(**CSV_OPTIONS, **OWN_OUTPUT).schema(schema).csv(path)
     return back.select("platform", "id", F.col("Titulo en Espanol").alias("title"))
 
 
@@ -285,4 +284,4 @@ def tsv_round_trip(spark: SparkSession, titles: DataFrame, path: str) -> DataFra
     r"""Write titles as a TSV folder (``\N`` for NULL) and read them back as
     strings, with ``\N`` read as NULL."""
     append_tsv(titles, path, null_token=NULL_TOKEN)
-    return scan_tsv_strings(spark, path, schema=titles.columns, null_token=NULL_TOKEN)
+    return scan_tsv_strings(spark, path, schema=titles.columns, null_token=NULL_TOKEN, multi_line=True)

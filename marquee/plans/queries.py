@@ -17,6 +17,9 @@ from marquee.plans import reports as R
 from marquee.plans.sources import Sources
 from marquee.plans.star import Star, build_star_schema, integrity_problems
 
+# New titles taken per platform and run when refreshing catalogs.
+NEW_TITLES_PER_RUN = {"Netflix": 500, "PrimeVideo": 1000, "AppleTVPlus": 300}
+
 
 def _star(spark: SparkSession, folder: str) -> Star:
     return Star.shared(spark, folder)
@@ -500,7 +503,7 @@ def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.plans import enrichment as E
 
     s = Sources(spark, folder)
-    return E.refresh_catalog(s.catalog_lists, s.listing_pages)
+    return E.refresh_catalog(s.catalog_lists, s.listing_pages, NEW_TITLES_PER_RUN)
 
 
 def export_catalog_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -508,7 +511,7 @@ def export_catalog_csv(spark: SparkSession, folder: str, path: str | None = None
     from marquee.session import fresh_dir
 
     s = Sources(spark, folder)
-    return E.export_catalog_csv(spark, E.refresh_catalog(s.catalog_lists, s.listing_pages),
+    return E.export_catalog_csv(spark, E.refresh_catalog(s.catalog_lists, s.listing_pages, NEW_TITLES_PER_RUN),
                                 path or fresh_dir(spark, "catalogs"))
 
 

@@ -123,8 +123,7 @@ PERSON_HIGH_WATER_MARK = f"SELECT max({_NUM_ID}) AS mark FROM people"
 PEOPLE_AFTER_MARK = f"""
 WITH m AS (SELECT max({_NUM_ID}) AS mark FROM people)
 SELECT b.* FROM name_basics b, m
-WHERE {_NUM_ID.replace('nconst', 'b.nconst')} IS NOT NULL
-  AND (m.mark IS NULL OR {_NUM_ID.replace('nconst', 'b.nconst')} > m.mark)
+WHERE m.mark IS NULL OR {_NUM_ID.replace('nconst', 'b.nconst')} > m.mark
 """
 
 TITLE_SURROGATE_KEYS = "SELECT tconst, CAST(row_number() OVER (ORDER BY tconst) AS INTEGER) AS title_key FROM titles"

@@ -102,11 +102,14 @@ def build_star_schema(spark: SparkSession, star: "Star", database: str = "film_w
     """Write all twelve warehouse tables from one snapshot of the sources.
 
     The dimensions and the fact come from the same ``Star`` (so every fact
-    key was looked up in exactly the dimension rows written); dimensions are
-    written first, then the fact. The stored fact is validated against the
-    stored dimensions, and the load fails on any dangling key or repeated
-    title. Returns (table_name, row_count) as stored.
+    key was looked up in exactly the dimension rows written). The fact is
+    computed and validated before any table is replaced: a dangling key or a
+    repeated title fails the load and leaves the old tables as they are.
+    Returns (table_name, row_count) as stored.
     """
+    fact = star.fact if star.persist_fact else materialize(star.fact)
+    if not integrity_problems(fact, star.dims).isEmpty():
+        raise ValueError("fact_title has keys that do not resolve or repeated titles")
     ensure_database(spark, database)
     stored = {}
     for name, df in star.dims.items():
@@ -115,11 +118,8 @@ def build_star_schema(spark: SparkSession, star: "Star", database: str = "film_w
         else:
             overwrite_table(df, name, database)
         stored[name] = scan_table(spark, name, database)
-    overwrite_table(star.fact, "fact_title", database)
+    overwrite_table(fact, "fact_title", database)
     stored["fact_title"] = scan_table(spark, "fact_title", database)
-    failures = integrity_problems(stored["fact_title"], stored)
-    if failures.limit(1).count() > 0:
-        raise ValueError("fact_title has keys that do not resolve or repeated titles")
     counts = [stored[n].select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for n in STAR_TABLES]
     out = counts[0]
@@ -132,8 +132,9 @@ def integrity_problems(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     """Fact keys that do not resolve, and repeated titles or title keys.
 
     Columns: tconst, column_name, key_value INT, problem ('dangling' or
-    'duplicate'). All foreign keys are checked with one anti-join against a
-    combined (column, key) table of the dimensions' keys.
+    'duplicate'). The distinct (column, key) pairs of all foreign keys are
+    checked with one anti-join against the dimensions' keys, so a key that
+    most titles share is joined once; only broken keys go back to the titles.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("key_value"))
                       for c in KEY_DIMENSIONS])
@@ -143,7 +144,8 @@ def integrity_problems(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     for col, (dim_name, key_col) in KEY_DIMENSIONS.items():
         v = dims[dim_name].select(F.lit(col).alias("column_name"), F.col(key_col).cast("int").alias("key_value"))
         valid = v if valid is None else valid.unionByName(v)
-    dangling = (refs.join(valid, ["column_name", "key_value"], "left_anti")
+    broken = refs.select("column_name", "key_value").distinct().join(valid, ["column_name", "key_value"], "left_anti")
+    dangling = (refs.join(broken, ["column_name", "key_value"])
                 .withColumn("problem", F.lit("dangling")))
     dup_t = (fact.groupBy("tconst").count().where(F.col("count") > 1)
              .select("tconst", F.lit("tconst").alias("column_name"), F.lit(None).cast("int").alias("key_value"),

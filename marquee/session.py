@@ -22,19 +22,27 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "marquee", extra: dict | None = None,
                   driver_memory: str | None = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    In local mode the driver's heap holds every task, so ``driver_memory``
-    applies when this call starts the JVM.
+    Without ``master`` the job's own configuration decides where it runs, and
+    a plain Python process runs on the local machine. In local mode the
+    driver's heap holds every task, so ``driver_memory`` applies when this call
+    starts the JVM, and 8 shuffle partitions are enough. On a cluster neither
+    is set unless asked for.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
     conf = dict(DEFAULT_CONF)
-    if driver_memory and master.startswith("local"):
-        conf["spark.driver.memory"] = driver_memory
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        shuffle_partitions = shuffle_partitions or 8
+        if driver_memory:
+            conf["spark.driver.memory"] = driver_memory
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -47,8 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a bare local session, a folder under the
-    session's warehouse directory is registered as the checkpoint folder.
+    Only when neither is set in a local session, a folder under the session's
+    warehouse directory is registered as the checkpoint folder. Elsewhere a
+    missing setting is an error, as executors would write to their own disks.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -56,6 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0]
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
