@@ -52,19 +52,27 @@ def membership_flags(df: DataFrame, key: str, members: DataFrame, member_key: st
                          *[F.coalesce(per_key[name], F.lit(False)).alias(name) for name in labels.values()])
 
 
+def spread_missing(df: DataFrame, value: Column) -> Column:
+    """``value``, or where it is NULL a text that matches nothing and differs by row.
+
+    In a left join all NULL keys would meet in one task. The text begins with
+    a character that no stored value starts with.
+    """
+    return F.coalesce(value.cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*[df[c] for c in df.columns]).cast("string")))
+
+
 def lookup_key(df: DataFrame, value: Column, dim: DataFrame, dim_value: str, dim_key: str,
                out_col: str, default: int | None = 1, is_missing: Column | None = None) -> DataFrame:
     """Swap a natural value for a dimension key.
 
     ``value`` is the expression matched exactly against ``dim[dim_value]``;
     unmatched rows get ``default``; rows where ``is_missing`` holds get
-    ``default`` without a match. Missing values are sent to NULL before the
-    join, so no hot NULL key is shuffled into a single partition.
+    ``default`` without a match. Missing values are spread over all tasks.
     """
     probe = value if is_missing is None else F.when(~is_missing, value)
     tmp = f"__lk_{out_col}"
     d = dim.select(F.col(dim_value).alias(f"{tmp}_v"), F.col(dim_key).alias(f"{tmp}_k"))
-    joined = df.join(d, probe == d[f"{tmp}_v"], "left")
+    joined = df.join(d, spread_missing(df, probe) == d[f"{tmp}_v"].cast("string"), "left")
     key = d[f"{tmp}_k"]
     if default is not None:
         key = F.coalesce(key, F.lit(default))
@@ -99,10 +107,12 @@ def lookup_null_safe(df: DataFrame, on: dict[str, str], dim: DataFrame, dim_key:
                      default: int | None = 1) -> DataFrame:
     """Match several columns with NULL equal to NULL (``<=>``).
 
-    ``on`` maps the row's columns to the dimension's columns.
+    ``on`` maps the row's columns to the dimension's columns. A small dimension
+    is broadcast, as rows without any value would meet in one task otherwise.
     """
     ren = {v: f"__ns_{v}" for v in on.values()}
     d = dim.select(*[F.col(v).alias(ren[v]) for v in on.values()], F.col(dim_key).alias("__ns_key"))
+    d = checked_broadcast(d)
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(d[ren[v]]) for k, v in on.items()])
     joined = df.join(d, cond, "left")
     key = d["__ns_key"] if default is None else F.coalesce(d["__ns_key"], F.lit(default))
@@ -115,7 +125,7 @@ def lookup_with_overrides(df: DataFrame, value: Column, dim: DataFrame, dim_valu
     (an unmatched value stays NULL)."""
     fired = reduce(lambda a, b: a | b, [cond for cond, _ in rules])
     d = dim.select(F.col(dim_value).alias("__ov_v"), F.col(dim_key).alias("__ov_k"))
-    joined = df.join(d, F.when(~fired, value) == d["__ov_v"], "left")
+    joined = df.join(d, spread_missing(df, F.when(~fired, value)) == d["__ov_v"], "left")
     expr = None
     for cond, key in rules:
         expr = F.when(cond, F.lit(key)) if expr is None else expr.when(cond, F.lit(key))
@@ -202,8 +212,12 @@ def split_hot_join(left: DataFrame, right: DataFrame, left_cols: list[str], righ
     keys = hot_keys(left, left_cols) if hot is None else hot
     types = dict(left.dtypes)
     salt_col = next((c for c in left_cols if types[c] == "string"), None)
-    if not keys or salt_col is None:
+    if salt_col is None or not keys and how != "left":
         return left.join(right, cond(left, right), how)
+    if not keys:
+        spread_left = left.withColumn("__salted", spread_missing(left, F.col(salt_col)))
+        return spread_left.join(right, reduce(lambda a, b: a & b, [
+            spread_left["__salted" if lc == salt_col else lc] == right[rc] for lc, rc in zip(left_cols, right_cols)]), "left").drop("__salted")
 
     def is_hot(cols: list[str]):
         return reduce(lambda a, b: a | b, [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in zip(cols, k)])
@@ -219,7 +233,7 @@ def split_hot_join(left: DataFrame, right: DataFrame, left_cols: list[str], righ
     first = left.join(F.broadcast(hot_right), reduce(lambda a, b: a & b, [
         left[lc] == hot_right[f"__h_{rc}"] for lc, rc in zip(left_cols, right_cols)]), "left")
     spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
-    salted = F.when(F.coalesce(is_hot(left_cols), F.lit(False)), spread).otherwise(F.col(salt_col))
+    salted = F.when(F.coalesce(is_hot(left_cols), F.lit(False)), spread).otherwise(spread_missing(left, F.col(salt_col)))
     first = first.withColumn("__salted", salted)
     cold_cond = reduce(lambda a, b: a & b, [
         (first["__salted"] if lc == salt_col else first[lc]) == F.col(rc) for lc, rc in zip(left_cols, right_cols)])

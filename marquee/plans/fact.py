@@ -99,14 +99,17 @@ def person_dimension(dim_actor: DataFrame, dim_director: DataFrame, dim_writer:
 
 
 def add_person_keys(titles: DataFrame, dim_actor: DataFrame, dim_director: DataFrame, dim_writer: DataFrame,
-                    with_writer_director: bool = True, with_cast: bool = True) -> DataFrame:
+                    with_writer_director: bool = True, with_cast: bool = True,
+                    references: DataFrame | None = None) -> DataFrame:
     """writer_key, director_key and actor1..3_key with one join.
 
     Each title's person references are exploded into (title, slot, role,
     nconst) rows, empty ones dropped, joined once to the combined person
     dimension on (role, nconst) and folded back per title. Unmatched or
     missing references get key 1. Hot people (credited on many titles) are
-    split by adaptive skew handling; no NULL key is shuffled.
+    split by adaptive skew handling; no NULL key is shuffled. ``references``:
+    a plain read of the same titles to take the references from, when
+    ``titles`` has already been joined.
     """
     slots: dict[str, tuple[str, Column]] = {}
     if with_writer_director:
@@ -118,7 +121,7 @@ def add_person_keys(titles: DataFrame, dim_actor: DataFrame, dim_director: DataF
     names = list(slots)
     refs = F.array(*[F.struct(F.lit(i).alias("s"), F.lit(role).alias("r"), expr.alias("v"))
                      for i, (role, expr) in enumerate(slots.values())])
-    exploded = (titles.select(F.col("tconst").alias("__id"), F.explode(refs).alias("__p"))
+    exploded = ((titles if references is None else references).select(F.col("tconst").alias("__id"), F.explode(refs).alias("__p"))
                 .select("__id", "__p.s", "__p.r", "__p.v")
                 .where(F.col("v").isNotNull() & (F.col("v") != "")))
     people = person_dimension(dim_actor, dim_director, dim_writer)
@@ -239,13 +242,15 @@ def fact_title(titles: DataFrame, ratings: DataFrame, catalog_entries: DataFrame
         t = add_award_key(t.join(titles.select("tconst", "oscarsWon"), "tconst"), ranking, dims["dim_award"])
         t = t.withColumnRenamed("best_award", "award_v").drop("oscarsWon", "award_key")
 
+    narrow = t  # before any join: hot values are looked for here
     # Lookups keyed by tconst: ratings, catalog flags, title numbering.
     keys = add_title_key(titles.select("tconst"))
     t = add_ratings(t, ratings)
     t = add_platform_key(t, catalog_entries)
     k = keys.select(F.col("tconst").alias("__tk"), "title_key")
     t = t.join(k, t["tconst"] == k["__tk"], "left").select(*[t[c] for c in t.columns], k["title_key"])
-    t = add_person_keys(t, dims["dim_actor"], dims["dim_director"], dims["dim_writer"])
+    t = add_person_keys(t, dims["dim_actor"], dims["dim_director"], dims["dim_writer"],
+                        references=titles.select("tconst", "writer", "director", "cast"))
 
     # Small dimensions and rates, each one join on the projected value.
     r = rates.select(F.col("currency").alias("__cur"), F.col("rate").alias("__rate"))
@@ -265,7 +270,7 @@ def fact_title(titles: DataFrame, ratings: DataFrame, catalog_entries: DataFrame
     # hot values of their probes (a company holding a large share of titles)
     # are found in one sampled pass and split off the shuffle joins.
     small = {id(dim): is_small(dim) for _, dim, _, _ in lookups}
-    hot = hot_values(t, [probe for probe, dim, _, _ in lookups if not small[id(dim)]])
+    hot = hot_values(narrow, [probe for probe, dim, _, _ in lookups if not small[id(dim)]])
     found = {}
     for probe, dim, value_col, key_col in lookups:
         d = dim.select(F.col(value_col).alias(f"__{probe}_d"), F.col(key_col).alias(f"__{probe}_k"))
@@ -274,7 +279,8 @@ def fact_title(titles: DataFrame, ratings: DataFrame, catalog_entries: DataFrame
         found[probe] = F.col(f"__{probe}_k")
     rel = dims["dim_release"].select(F.col("month").alias("__rm"), F.col("year").alias("__ry"),
                                      F.col("release_key").alias("__rk"))
-    t = t.join(rel, t["month"].eqNullSafe(rel["__rm"]) & t["year"].eqNullSafe(rel["__ry"]), "left")
+    # The calendar has a fixed number of rows; broadcast, undated titles don't meet in one task.
+    t = t.join(F.broadcast(rel), t["month"].eqNullSafe(rel["__rm"]) & t["year"].eqNullSafe(rel["__ry"]), "left")
 
     budget_eur = euros(F.col("b_amt"), F.col("__br"))
     gross_eur = euros(F.col("g_amt"), F.col("__gr"))
