@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import fold_text, match_key
 from marquee.operators.keys import dedupe_by_key
+from marquee.operators.lookups import spread_missing
 
 # Rankings up to this many entries are applied as a literal map in every row
 # (no join, no shuffle); a count proves the bound first.
@@ -48,7 +49,9 @@ def canonical_spelling(members: DataFrame, col: str) -> DataFrame:
               .groupBy("match_key")
               .agg(F.min(F.struct(F.length(col).alias("len"), F.col(col).alias("name"))).alias("__c"))
               .select("match_key", F.col("__c.name").alias("canonical")))
-    out = keyed.join(choice, "match_key", "left")
+    # Members without a match key are spread over all tasks instead of meeting in one.
+    probe = spread_missing(keyed, F.nullif(F.col("match_key"), F.lit("")))
+    out = keyed.withColumn("__probe", probe).join(choice.withColumnRenamed("match_key", "__probe"), "__probe", "left")
     return out.select(col, "match_key", F.coalesce(F.col("canonical"), F.col(col)).alias("canonical"))
 
 

@@ -175,17 +175,19 @@ def enriched_person_rows(candidates: DataFrame, pages: DataFrame, host: str = X.
 
 
 def enrich_people(spark: SparkSession, name_basics: DataFrame, pages: DataFrame, output_path: str,
-                  done: DataFrame | None = None, host: str = X.DEFAULT_HOST) -> DataFrame:
+                  done: DataFrame | None = None, host: str = X.DEFAULT_HOST, retry_missing: bool = False) -> DataFrame:
     """Append enriched rows for people above the processed mark; return them.
 
     The mark is the largest numeric id in the output (and ``done``); a
-    person skipped below it is not retried. Rows are written in ascending
+    person skipped below it is not retried, unless ``retry_missing`` asks for
+    everyone who is absent from the output, whatever their id. Rows are written in ascending
     numeric id order (a range-partitioned sort, not a single task).
     """
     finished = read_person_output(spark, output_path).select("nconst")
     if done is not None:
         finished = finished.unionByName(done.select("nconst"))
-    new = enriched_person_rows(people_after_mark(name_basics, finished), pages, host)
+    wanted = pending_rows(name_basics, finished, "nconst") if retry_missing else people_after_mark(name_basics, finished)
+    new = enriched_person_rows(wanted, pages, host)
     staged = _stage(spark, new, "enrich_people")
     append_tsv(staged.orderBy(numeric_id("nconst")), output_path)
     return staged

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import fold_text, proper_case
 from marquee.operators.awards import canonical_spelling
-from marquee.plans.dimensions import company_label, country_label, language_class
+from marquee.operators.keys import asc, assign_keys
+from marquee.operators.lookups import checked_broadcast
+from marquee.plans.dimensions import UNKNOWN, company_label, country_label, language_class
+from marquee.session import materialize
 
 # Label used for a blank label, by kind, when translating.
 BLANK_TRANSLATION = {"language": "Unknown", "country": "Desconocido"}
@@ -75,3 +78,21 @@ def approx_heavy_companies(titles: DataFrame, min_share: float = 0.01) -> DataFr
     return counts.where(F.col("n") >= F.lit(min_share) * total).select(
         "company", F.col("n").cast("double").alias("titles_estimate"),
         (F.col("n") / total).cast("double").alias("share"))
+
+
+def merged_companies(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The company dimension with spellings merged, and each title's company and key.
+
+    Spellings that share a match key become the shortest of them; everything
+    that reads 'desconocido' is the reserved member with key 1.
+    """
+    spellings = canonical_company_spellings(titles)
+    company = F.when(F.col("match_key") == UNKNOWN.lower(), F.lit(UNKNOWN)).otherwise(F.col("canonical"))
+    spellings = materialize(spellings.select(F.col("company").alias("company_label"), company.alias("company")))
+    members = spellings.select("company").distinct().where(F.col("company") != UNKNOWN)
+    reserved = titles.sparkSession.createDataFrame([(1, UNKNOWN)], "company_key int, company string")
+    numbered = assign_keys(members, [asc("company")], "company_key", start=2)
+    dim = materialize(reserved.unionByName(numbered.select(F.col("company_key").cast("int"), "company")))
+    keyed = checked_broadcast(spellings.join(dim, "company"))
+    labels = normalized_title_labels(titles).select("tconst", "company_label")
+    return dim, labels.join(keyed, "company_label").select("tconst", "company", "company_key")

@@ -63,6 +63,18 @@ def actor_title_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.actor_title_stats(s.fact, s.dims["dim_actor"])
 
 
+def director_actor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, mean rating and total profit of every director and actor who worked together."""
+    s = _star(spark, folder)
+    return R.director_actor_pairs(s.fact, s.dims["dim_director"], s.dims["dim_actor"])
+
+
+def title_metrics_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """All subtotals of titles, ratings, votes and profit by year, type, genre, platform and country."""
+    s = _star(spark, folder)
+    return R.title_metrics_cube(s.fact, s.dims)
+
+
 def award_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Titles per best award and production country."""
     s = _star(spark, folder)
@@ -123,6 +135,24 @@ def load_fact_title(spark: SparkSession, folder: str, database: str = "film_ware
     return scan_table(spark, "fact_title", database)
 
 
+def load_merged_companies(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:
+    """Each title's company in its canonical spelling, with one key for all spellings.
+
+    Writes ``dim_company_merged``, and ``fact_title_merged``: the fact with
+    these company keys. The tables with companies as written stay.
+    """
+    from marquee.plans import labels as L
+    from marquee.sources.catalog import overwrite_table
+
+    dim, keys = L.merged_companies(Sources(spark, folder).titles)
+    _warehouse(spark, database)
+    overwrite_table(dim, "dim_company_merged", database)
+    fact = _star(spark, folder).fact
+    merged = fact.drop("company_key").join(keys.select("tconst", "company_key"), "tconst").select(fact.columns)
+    overwrite_table(merged, "fact_title_merged", database)
+    return keys
+
+
 # ---- dimension loads ---------------------------------------------------------
 
 def _load_dim(spark: SparkSession, folder: str, name: str, database: str) -> DataFrame:
@@ -498,6 +528,16 @@ def enrich_people(spark: SparkSession, folder: str, output_path: str | None = No
     return E.enrich_people(spark, s.name_basics, s.web_pages, out, done=s.people)
 
 
+def enrich_missing_people(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Enriched rows for everyone absent from the people output, earlier failures included."""
+    from marquee.plans import enrichment as E
+    from marquee.session import fresh_dir
+
+    s = Sources(spark, folder)
+    out = output_path or fresh_dir(spark, "people_output")
+    return E.enrich_people(spark, s.name_basics, s.web_pages, out, done=s.people, retry_missing=True)
+
+
 def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each platform's catalog list extended with unseen listing titles and renumbered."""
     from marquee.plans import enrichment as E

@@ -103,6 +103,51 @@ def actor_title_stats(fact: DataFrame, dim_actor: DataFrame) -> DataFrame:
                       F.col("titles").cast("long").alias("titles"), "avg_rating")
 
 
+def director_actor_pairs(fact: DataFrame, dim_director: DataFrame, dim_actor: DataFrame) -> DataFrame:
+    """Who works together: titles, mean rating and profit per director and actor.
+
+    A title counts once per pair, whatever the number of slots an actor fills.
+    The unknown member makes no pair, nor does a person with themself. Popular
+    actors only raise partial sums; names are attached to finished pairs.
+    """
+    actors = F.array_distinct(F.array("actor1_key", "actor2_key", "actor3_key"))
+    per = (fact.where("director_key <> 1").select("director_key", "rating", "profit", F.explode(actors).alias("actor_key"))
+           .where("actor_key <> 1"))
+    pairs = per.groupBy("director_key", "actor_key").agg(
+        F.count(F.lit(1)).alias("titles"), F.avg(F.col("rating").cast("double")).alias("avg_rating"),
+        F.sum(F.col("profit").cast("long")).alias("total_profit"))
+    d = dim_director.select("director_key", F.col("nconst").alias("director"), F.col("name").alias("director_name"))
+    a = dim_actor.select("actor_key", F.col("nconst").alias("actor"), F.col("name").alias("actor_name"))
+    return pairs.join(d, "director_key").join(a, "actor_key").where("director <> actor").select(
+        "director", "actor", "director_name", "actor_name", "titles", "avg_rating", "total_profit")
+
+
+def title_metrics_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Titles, ratings, votes and profit for every subset of five attributes.
+
+    The fact is summed by its keys once; all 32 groupings are made from those
+    sums. Means come from sums and counts. The yearly change looks at exactly
+    the year before, within the same grouping and other attributes.
+    """
+    keys = {"year": ("release_key", "dim_release", "release_key", "year"), "type": ("type_key", "dim_type", "type_key", "type"),
+            "genre": ("genre1_key", "dim_genre", "genre_key", "genre"), "platform": ("platform_key", "dim_platform", "platform_key", "platform"),
+            "country": ("country_key", "dim_country", "country_key", "country")}
+    sums = fact.groupBy(*[key for key, *_ in keys.values()]).agg(
+        F.count(F.lit(1)).alias("titles"), F.count("rating").alias("rated"), F.sum(F.col("rating").cast("double")).alias("ratings"),
+        F.sum(F.col("votes").cast("long")).alias("total_votes"), F.sum(F.col("profit").cast("long")).alias("total_profit"))
+    for name, (key, dim, dim_key, label) in keys.items():
+        sums = _label(sums, dims[dim], key, dim_key, label, name)
+    cube = sums.cube(*keys).agg(
+        F.grouping_id().alias("left_out"), *[F.sum(c).alias(c) for c in ("titles", "rated", "ratings", "total_votes", "total_profit")])
+    names = [F.when(F.col("left_out").bitwiseAND(1 << (len(keys) - 1 - k)) == 0, F.lit(name)) for k, name in enumerate(keys)]
+    year_before = Window.partitionBy("left_out", *list(keys)[1:]).orderBy("year").rangeBetween(-1, -1)
+    change = F.col("total_profit") - F.sum("total_profit").over(year_before)
+    return cube.select(
+        F.concat_ws(",", *names).alias("grouped_by"), F.col("year").cast("int").alias("year"), *list(keys)[1:], "titles",
+        (F.col("ratings") / F.nullif(F.col("rated"), F.lit(0))).alias("avg_rating"), "total_votes", "total_profit",
+        F.when(F.col("year").isNotNull(), change).alias("profit_change"))
+
+
 def award_country_counts(fact: DataFrame, dim_country: DataFrame, dim_award: DataFrame) -> DataFrame:
     """How many titles won each best award, by production country."""
     pre = fact.where(F.col("award_key") != 1).groupBy("country_key", "award_key").agg(
