@@ -112,36 +112,26 @@ def enrich_titles(spark: SparkSession, title_basics: DataFrame, pages: DataFrame
 
 
 def enrich_titles_in_chunks(spark: SparkSession, title_basics: DataFrame, pages: DataFrame, output_path: str,
-                            stage_path: str | None = None, done: DataFrame | None = None, chunk_size: int = 1000,
+                            done: DataFrame | None = None, chunk_size: int = 1000,
                             max_chunks: int | None = None, host: str = X.DEFAULT_HOST) -> int:
     """Title enrichment in chunks of ``chunk_size`` pending titles.
 
-    Pending titles are numbered in tconst order; all their pages are parsed
-    in one distributed pass into ``stage_path`` (a fresh folder in shared
-    storage, which also cuts the lineage); then the chunks are appended one
-    after another. Stopping after any chunk (``max_chunks``) and running
-    again resumes from the output: finished titles are no longer pending, so
-    no row is appended twice. Returns the number of chunks appended.
+    Pending titles are numbered in tconst order and stored. Each chunk's pages
+    are then parsed and its rows appended before the next chunk begins.
+    Stopping after any chunk (``max_chunks``) and running again resumes from
+    the output: finished titles are no longer pending, so they are neither
+    parsed nor appended again. Returns the number of chunks done.
     """
     finished = read_title_output(spark, output_path).select("tconst")
     if done is not None:
         finished = finished.unionByName(done.select("tconst"))
-    pending = pending_titles(title_basics, finished)
-    numbered = assign_keys(pending.select("tconst"), [asc("tconst")], "__n", start=0)
-    chunks = numbered.select("tconst", (F.col("__n") / chunk_size).cast("int").alias("chunk"))
-    rows = enriched_title_rows(pending, pages, host).join(chunks, "tconst", "inner")
-    stage_path = stage_path or fresh_dir(spark, "enrich_titles_chunks")
-    rows.repartition("chunk").sortWithinPartitions("chunk", "tconst").write.mode("errorifexists") \
-        .partitionBy("chunk").parquet(stage_path)
-    staged = spark.read.schema(rows.schema).parquet(stage_path)
-    ids = [r["chunk"] for r in staged.select("chunk").distinct().orderBy("chunk").collect()]
-    appended = 0
-    for c in ids:
-        if max_chunks is not None and appended >= max_chunks:
-            break
-        append_tsv(staged.where(F.col("chunk") == c).select(*TITLE_OUTPUT_COLUMNS), output_path)
-        appended += 1
-    return appended
+    numbered = assign_keys(pending_titles(title_basics, finished), [asc("tconst")], "__n", start=0)
+    pending = _stage(spark, numbered.withColumn("chunk", F.floor(F.col("__n") / chunk_size)).drop("__n"), "pending_titles")
+    last = pending.agg(F.max("chunk")).first()[0]
+    chunks = range(0 if last is None else last + 1)[:max_chunks]
+    for chunk in chunks:
+        append_tsv(enriched_title_rows(pending.where(F.col("chunk") == chunk), pages, host), output_path)
+    return len(chunks)
 
 
 # ---- people ------------------------------------------------------------------
