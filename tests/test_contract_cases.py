@@ -3,13 +3,15 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.functions import html as H
 from marquee.functions.text import fold_text
 from marquee.operators.extract import parse_pages
 from marquee.operators.incremental import rows_after_mark
 from marquee.plans.enrichment import export_catalog_csv, refresh_catalog
-from marquee.plans.star import integrity_problems
+from marquee.plans.star import Star, build_star_schema, integrity_problems
+from marquee.sources.catalog import ensure_database
 from marquee.sources.files import scan_tsv_strings
 
 
@@ -71,11 +73,9 @@ def test_large_text_files_are_split(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
-def test_broken_star_is_reported_and_not_loaded(spark, small_dir):
-    from marquee.plans.star import Star, build_star_schema
-    from pyspark.sql import functions as F
-
+def test_broken_star_is_reported_and_not_loaded(spark, small_dir, scratch):
     star = Star.from_folder(spark, small_dir)
+    ensure_database(spark, "broken_star_test", scratch + "/warehouse")
     build_star_schema(spark, star, "broken_star_test")
     before = spark.table("broken_star_test.fact_title").count()
     one = star.fact.limit(1)
