@@ -68,12 +68,16 @@ def usable(pages: DataFrame) -> Column:
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
 
-def usable_pages(pages: DataFrame, kind: str, host: str = DEFAULT_HOST) -> DataFrame:
-    """Usable fetches of one kind: (entity_id, fetched_at, page_id, html)."""
-    pattern = kind_pattern(kind, host)
-    prefix = host + PAGE_KINDS[kind].split("{id}")[0]
-    rows = pages.where(usable(pages) & F.col("url").startswith(prefix) & F.col("url").rlike(pattern))
-    return rows.select(F.regexp_extract("url", pattern, 1).alias("entity_id"), "fetched_at", "page_id", "html")
+def usable_pages(pages: DataFrame, kinds: list[str], host: str = DEFAULT_HOST) -> DataFrame:
+    """Usable fetches of ``kinds``: (kind, entity_id, fetched_at, page_id, html)."""
+    url = F.col("url")
+    wanted, entity = F.lit(False), []
+    for kind in kinds:
+        of_kind = url.startswith(host + PAGE_KINDS[kind].split("{id}")[0]) & url.rlike(kind_pattern(kind, host))
+        wanted |= of_kind
+        entity.append(F.when(of_kind, F.regexp_extract("url", kind_pattern(kind, host), 1)))
+    return pages.where(usable(pages) & wanted).select(
+        page_kind(url, host).alias("kind"), F.coalesce(*entity).alias("entity_id"), "fetched_at", "page_id", "html")
 
 
 # ---- per-page parsers (run inside Arrow batches) ---------------------------
@@ -207,37 +211,43 @@ PARSERS: dict[str, tuple[Callable, T.StructType]] = {
 }
 
 
-def parse_pages(pages: DataFrame, kind: str, keep: list[str]) -> DataFrame:
-    """Parse the ``html`` column of ``pages`` with the kind's parser.
+def parse_pages(pages: DataFrame, kinds: list[str], keep: list[str]) -> DataFrame:
+    """Parse the ``html`` column of ``pages`` with the parser that column ``kind`` names.
 
-    Output: the ``keep`` columns plus one struct column ``f`` of extracted
-    fields, one row for every page.
+    Output, one row for every page: the ``keep`` columns plus one struct of
+    extracted fields for each of ``kinds``, NULL where a page is of another.
     """
-    parser, fields = PARSERS[kind]
-    in_schema = pages.select(*keep).schema
-    out_schema = T.StructType(list(in_schema.fields) + list(fields.fields))
-    names = [f.name for f in fields.fields]
+    fields = {kind: [f"{kind}_{f.name}" for f in PARSERS[kind][1]] for kind in kinds}
+    parsed_fields = [T.StructField(f"{kind}_{f.name}", f.dataType) for kind in kinds for f in PARSERS[kind][1]]
+    keep = ["kind", *keep]
+    out_schema = T.StructType([*pages.select(*keep).schema.fields, *parsed_fields])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out_rows = []
-            for rec in pdf.itertuples(index=False):
-                row = rec._asdict()
-                got = parser(H.parse(row["html"]))
-                item = {k: row[k] for k in keep}
-                item.update({n: got.get(n) for n in names})
-                out_rows.append(item)
-            yield pd.DataFrame(out_rows, columns=keep + names)
+            found = []
+            for kind, html in zip(pdf["kind"], pdf["html"], strict=True):
+                found.append({f"{kind}_{name}": value for name, value in PARSERS[kind][0](H.parse(html)).items()})
+            values = pd.DataFrame(found, index=pdf.index, columns=[f.name for f in parsed_fields], dtype=object)
+            yield pd.concat([pdf[keep], values.where(values.notna(), None)], axis=1)
 
     parsed = pages.select(*keep, "html").mapInPandas(run, out_schema)
-    return parsed.select(*keep, F.struct(*names).alias("f"))
+    structs = [F.when(F.col("kind") == kind, F.struct(*[F.col(c).alias(c[len(kind) + 1:]) for c in fields[kind]])).alias(kind)
+               for kind in kinds]
+    return parsed.select(*keep[1:], *structs)
 
 
-def latest_extraction(pages: DataFrame, kind: str, host: str = DEFAULT_HOST) -> DataFrame:
-    """(entity_id, f) from the latest usable fetch of each URL of ``kind``."""
-    parsed = parse_pages(usable_pages(pages, kind, host), kind, ["entity_id", "fetched_at", "page_id"])
-    best = F.max_by(F.col("f"), F.struct("fetched_at", "page_id")).alias("f")
-    return parsed.groupBy("entity_id").agg(best)
+def latest_extractions(pages: DataFrame, kinds: list[str], host: str = DEFAULT_HOST) -> DataFrame:
+    """Per entity, a struct for each of ``kinds``: the fields of its latest usable fetch.
+
+    All kinds come from one scan of ``pages``; a kind without a usable page is NULL.
+    """
+    return latest(parse_pages(usable_pages(pages, kinds, host), kinds, ["entity_id", "fetched_at", "page_id"]), kinds)
+
+
+def latest(parsed: DataFrame, kinds: list[str]) -> DataFrame:
+    """The latest extraction of each kind per entity; also a stream's state."""
+    return parsed.groupBy("entity_id").agg(*[
+        F.max_by(kind, F.when(F.col(kind).isNotNull(), F.struct("fetched_at", "page_id"))).alias(kind) for kind in kinds])
 
 
 # ---- cleaning of extracted values ------------------------------------------
@@ -264,18 +274,18 @@ def cast_ids(hrefs: Column, n: int = 3) -> Column:
 def title_details(pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Award counts, money, company, date, languages and country per title,
     plus the cast ids, from the latest main page of each title."""
-    return clean_title_main(latest_extraction(pages, "title_main", host))
+    return clean_title_main(latest_extractions(pages, ["title_main"], host))
 
 
-def clean_title_main(ex: DataFrame) -> DataFrame:
-    """Cleaned title fields from (entity_id, f) rows of main-page extractions."""
-    f = F.col("f")
+def clean_title_main(found: DataFrame, *more: Column) -> DataFrame:
+    """Cleaned title fields of entities with an extracted main page, and the columns ``more``."""
+    f = F.col("title_main")
 
     def or_unknown(c: Column) -> Column:
         return F.coalesce(c, F.lit(UNKNOWN))
 
     ids = cast_ids(f["cast_hrefs"])
-    return ex.select(
+    return found.where(f.isNotNull()).select(
         F.col("entity_id").alias("tconst"),
         count_before(f["awards_text"], "premio|win").alias("awards"),
         count_before(f["awards_text"], "nominacione|nomination").alias("nominations"),
@@ -288,52 +298,59 @@ def clean_title_main(ex: DataFrame) -> DataFrame:
         or_unknown(f["country"]).alias("country"),
         ids.alias("cast_ids"),
         F.array_join(ids, ", ").alias("cast"),
+        *more,
     )
 
 
+def oscars_won() -> Column:
+    """Oscar categories won, in the order of the extracted awards page; empty without one."""
+    won = F.filter(F.col("title_awards")["rows"],
+                   lambda r: ((F.instr(r["result"], "Winner") > 0) | (F.instr(r["result"], "Ganador") > 0))
+                   & (F.instr(r["award"], "Oscar") > 0) & r["category"].isNotNull())
+    return F.coalesce(F.transform(won, lambda r: r["category"]), F.array().cast("array<string>"))
+
+
 def title_oscars(pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """(tconst, oscars): Oscar categories won, in page order, from the latest
     awards page of each title."""
-    return clean_title_awards(latest_extraction(pages, "title_awards", host))
-
-
-def clean_title_awards(ex: DataFrame) -> DataFrame:
-    """(tconst, oscars) from (entity_id, f) rows of awards-page extractions."""
-    rows = F.col("f")["rows"]
-    won = F.filter(rows, lambda r: ((F.instr(r["result"], "Winner") > 0) | (F.instr(r["result"], "Ganador") > 0))
-                   & (F.instr(r["award"], "Oscar") > 0) & r["category"].isNotNull())
-    return ex.select(F.col("entity_id").alias("tconst"),
-                     F.coalesce(F.transform(won, lambda r: r["category"]),
-                                F.array().cast("array<string>")).alias("oscars"))
+    found = latest_extractions(pages, ["title_awards"], host)
+    return found.select(F.col("entity_id").alias("tconst"), oscars_won().alias("oscars"))
 
 
 def person_bio(pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """(nconst, birth_date_text, place_text) from the latest biography page."""
-    ex = latest_extraction(pages, "person_bio", host)
-    return ex.select(F.col("entity_id").alias("nconst"), F.col("f")["birth_date_text"].alias("birth_date_text"),
-                     F.col("f")["place_text"].alias("place_text"))
+    return latest_extractions(pages, ["person_bio"], host).select(F.col("entity_id").alias("nconst"), "person_bio.*")
 
 
-def person_bio_fields(bio: DataFrame) -> DataFrame:
-    """Standardised birth date and birthplace parts from raw biography text."""
+def person_bio_fields(bio: DataFrame, *more: str) -> DataFrame:
+    """Standardised birth date and birthplace parts from raw biography text, and the columns ``more``."""
     city, state, country = split_places(F.col("place_text"))
     return bio.select("nconst", spanish_long_date(F.col("birth_date_text")).alias("birth_date"),
-                      city.alias("city"), state.alias("state"), country.alias("country"))
+                      city.alias("city"), state.alias("state"), country.alias("country"), *more)
+
+
+def win_count() -> Column:
+    """Wins read from the banner of the extracted awards page; 0 without one."""
+    got = F.regexp_extract(F.coalesce(F.col("person_awards")["banner"], F.lit("")), "(?iU)^([0-9]+)\\s+win", 1)
+    return F.coalesce(F.when(got != "", got.try_cast("int")), F.lit(0))
 
 
 def person_wins(pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """(nconst, wins) from the banner of the latest awards page."""
-    ex = latest_extraction(pages, "person_awards", host)
-    got = F.regexp_extract(F.coalesce(F.col("f")["banner"], F.lit("")), "(?iU)^([0-9]+)\\s+win", 1)
-    return ex.select(F.col("entity_id").alias("nconst"),
-                     F.coalesce(F.when(got != "", got.try_cast("int")), F.lit(0)).alias("wins"))
+    found = latest_extractions(pages, ["person_awards"], host)
+    return found.select(F.col("entity_id").alias("nconst"), win_count().alias("wins"))
+
+
+def links_oscar() -> Column:
+    """Whether a link on the extracted main page reads 'won N oscar'; false without a page."""
+    flag = F.exists(F.col("person_main")["link_texts"], lambda t: t.rlike("(?i)won [0-9]+ oscar"))
+    return F.coalesce(flag, F.lit(False))
 
 
 def person_oscar_flags(pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """(nconst, won_oscar): a link on the latest main page reads 'won N oscar'."""
-    ex = latest_extraction(pages, "person_main", host)
-    flag = F.exists(F.col("f")["link_texts"], lambda t: t.rlike("(?i)won [0-9]+ oscar"))
-    return ex.select(F.col("entity_id").alias("nconst"), F.coalesce(flag, F.lit(False)).alias("won_oscar"))
+    found = latest_extractions(pages, ["person_main"], host)
+    return found.select(F.col("entity_id").alias("nconst"), links_oscar().alias("won_oscar"))
 
 
 def listing_cards(listing_pages: DataFrame) -> DataFrame:
@@ -341,8 +358,8 @@ def listing_cards(listing_pages: DataFrame) -> DataFrame:
 
     Columns: page_id, platform, snapshot, position (1-based), title.
     """
-    rows = listing_pages.where(F.col("html").isNotNull())
-    parsed = parse_pages(rows, "listing", ["page_id", "platform", "snapshot"])
+    rows = listing_pages.where(F.col("html").isNotNull()).withColumn("kind", F.lit("listing"))
+    parsed = parse_pages(rows, ["listing"], ["page_id", "platform", "snapshot"])
     return parsed.select("page_id", "platform", "snapshot",
-                         F.posexplode(F.col("f")["titles"]).alias("p", "title")).select(
+                         F.posexplode(F.col("listing")["titles"]).alias("p", "title")).select(
         "page_id", "platform", "snapshot", (F.col("p") + 1).cast("int").alias("position"), "title")

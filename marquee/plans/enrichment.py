@@ -8,11 +8,12 @@ pending.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.text import printed_list
+from marquee.functions.numbers import digits_int, strict_int
+from marquee.functions.text import UNKNOWN, fold_text, printed_list
 from marquee.operators import extract as X
 from marquee.operators.incremental import high_water_mark, numeric_id, pending_rows, rows_after_mark
 from marquee.operators.keys import asc, assign_keys, ordered_prefix
@@ -31,7 +32,7 @@ TITLE_OUTPUT_SCHEMA = all_string_schema(TITLE_OUTPUT_COLUMNS)
 PERSON_OUTPUT_SCHEMA = all_string_schema(PERSON_OUTPUT_COLUMNS)
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back."""
     path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
@@ -42,18 +43,18 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 RESTRICT_MAX_IDS = 200_000
 
 
-def _restrict(pages: DataFrame, kind: str, ids: DataFrame, host: str) -> DataFrame:
-    """Only the fetches of ``kind`` that belong to ``ids`` (column ``id``).
+def _restrict(pages: DataFrame, kinds: list[str], ids: DataFrame, host: str) -> DataFrame:
+    """Only the fetches of ``kinds`` that belong to ``ids`` (column ``id``).
 
     When a count shows the wanted ids are few (the usual incremental run),
     their page URLs are broadcast and semi-joined before any page is parsed,
     so finished work is not parsed again and HTML is never shuffled. A
     larger set (a first full run) is not pre-filtered: every usable page of
-    the kind is parsed and the small extracted rows are joined afterwards.
+    these kinds is parsed and the small extracted rows are joined afterwards.
     """
     if ids.count() > RESTRICT_MAX_IDS:
         return pages
-    urls = ids.select(X.page_url(kind, F.col("id"), host).alias("__url"))
+    urls = ids.select(F.explode(F.array(*[X.page_url(kind, F.col("id"), host) for kind in kinds])).alias("__url"))
     return pages.join(F.broadcast(urls), pages["url"] == urls["__url"], "left_semi")
 
 
@@ -71,16 +72,19 @@ def enriched_title_rows(pending: DataFrame, pages: DataFrame, host: str = X.DEFA
     gives the Oscar list (printed like ``['Best Sound']``, ``[]`` when
     missing). Writer and director are not on the pages and stay NULL.
     """
-    ids = pending.select(F.col("tconst").alias("id"))
-    main = X.title_details(_restrict(pages, "title_main", ids, host), host)
-    oscars = X.title_oscars(_restrict(pages, "title_awards", ids, host), host)
-    rows = pending.select(*BASE_TITLE_COLUMNS).join(main, "tconst", "inner").join(oscars, "tconst", "left")
-    return title_output_columns(rows)
+    kinds = ["title_main", "title_awards"]
+    wanted = _restrict(pages, kinds, pending.select(F.col("tconst").alias("id")), host)
+    return title_rows(pending, X.latest_extractions(wanted, kinds, host))
+
+
+def title_rows(pending: DataFrame, found: DataFrame) -> DataFrame:
+    """Output rows for those of ``pending`` whose main page is among the extractions ``found``."""
+    details = X.clean_title_main(found, X.oscars_won().alias("oscars"))
+    return title_output_columns(pending.select(*BASE_TITLE_COLUMNS).join(details, "tconst"))
 
 
 def title_output_columns(rows: DataFrame) -> DataFrame:
-    """The titles output columns from base columns, cleaned main-page fields
-    and the (possibly missing) Oscar list."""
+    """The titles output columns from base columns, cleaned main-page fields and the Oscar list."""
     return rows.select(
         *BASE_TITLE_COLUMNS,
         F.col("awards").cast("string").alias("awards"), F.col("nominations").cast("string").alias("nominations"),
@@ -106,7 +110,7 @@ def enrich_titles(spark: SparkSession, title_basics: DataFrame, pages: DataFrame
     if done is not None:
         finished = finished.unionByName(done.select("tconst"))
     new = enriched_title_rows(pending_titles(title_basics, finished), pages, host)
-    staged = _stage(spark, new, "enrich_titles")
+    staged = stage(spark, new, "enrich_titles")
     append_tsv(staged, output_path)
     return staged
 
@@ -126,7 +130,7 @@ def enrich_titles_in_chunks(spark: SparkSession, title_basics: DataFrame, pages:
     if done is not None:
         finished = finished.unionByName(done.select("tconst"))
     numbered = assign_keys(pending_titles(title_basics, finished), [asc("tconst")], "__n", start=0)
-    pending = _stage(spark, numbered.withColumn("chunk", F.floor(F.col("__n") / chunk_size)).drop("__n"), "pending_titles")
+    pending = stage(spark, numbered.withColumn("chunk", F.floor(F.col("__n") / chunk_size)).drop("__n"), "pending_titles")
     last = pending.agg(F.max("chunk")).first()[0]
     chunks = range(0 if last is None else last + 1)[:max_chunks]
     for chunk in chunks:
@@ -134,6 +138,32 @@ def enrich_titles_in_chunks(spark: SparkSession, title_basics: DataFrame, pages:
     return len(chunks)
 
 
+# Fields that a title's main page can renew. Counts are compared as numbers.
+COUNT_FIELDS = ["awards", "nominations"]
+PAGE_FIELDS = [*COUNT_FIELDS, "budget", "grossRevenue", "productionCompany", "releaseDate", "languages", "country"]
+
+
+def stale_title_fields(titles: DataFrame, pages: DataFrame, host: str = X.DEFAULT_HOST) -> DataFrame:
+    """(tconst, field, stored, on_page) where a finished title differs from its latest stored main page.
+
+    What a page doesn't tell (NULL, 'Desconocido', a count of 0) is no
+    difference. Texts are compared without the spaces around them.
+    """
+    page = X.title_details(pages, host).select(F.col("tconst").alias("__id"), *[F.col(c).cast("string").alias(f"__{c}") for c in PAGE_FIELDS])
+    both = titles.select("tconst", *PAGE_FIELDS).join(page, F.col("tconst") == F.col("__id"))
+
+    def field(name: str) -> Column:
+        stored, seen = F.col(name), F.col(f"__{name}")
+        if name in COUNT_FIELDS:
+            differs = (seen != "0") & ~strict_int(stored).eqNullSafe(seen.cast("int"))
+        else:
+            differs = (seen != UNKNOWN) & ~F.trim(stored).eqNullSafe(F.trim(seen))
+        return F.when(differs, F.struct(F.lit(name).alias("field"), stored.alias("stored"), seen.alias("on_page")))
+
+    found = F.filter(F.array(*map(field, PAGE_FIELDS)), lambda x: x.isNotNull())
+    return both.select("tconst", F.inline(found))
+
+
 # ---- people ------------------------------------------------------------------
 
 def read_person_output(spark: SparkSession, output_path: str) -> DataFrame:
@@ -151,17 +181,16 @@ def people_after_mark(name_basics: DataFrame, done: DataFrame) -> DataFrame:
 
 def enriched_person_rows(candidates: DataFrame, pages: DataFrame, host: str = X.DEFAULT_HOST) -> DataFrame:
     """Output rows for candidates with a stored biography page."""
-    ids = candidates.select(F.col("nconst").alias("id"))
-    bio = X.person_bio_fields(X.person_bio(_restrict(pages, "person_bio", ids, host), host))
-    wins = X.person_wins(_restrict(pages, "person_awards", ids, host), host)
-    oscar = X.person_oscar_flags(_restrict(pages, "person_main", ids, host), host)
-    rows = (candidates.select(*BASE_PERSON_COLUMNS).join(bio, "nconst", "inner")
-            .join(wins, "nconst", "left").join(oscar, "nconst", "left"))
+    kinds = ["person_bio", "person_awards", "person_main"]
+    wanted = _restrict(pages, kinds, candidates.select(F.col("nconst").alias("id")), host)
+    found = X.latest_extractions(wanted, kinds, host).where(F.col("person_bio").isNotNull())
+    bio = found.select(F.col("entity_id").alias("nconst"), "person_bio.*", X.win_count().alias("wins"), X.links_oscar().alias("won_oscar"))
+    rows = candidates.select(*BASE_PERSON_COLUMNS).join(X.person_bio_fields(bio, "wins", "won_oscar"), "nconst")
     return rows.select(
         *BASE_PERSON_COLUMNS, F.col("birth_date").alias("birthDate"), F.col("city").alias("cityOfBirth"),
         F.col("state").alias("stateOfBirth"), F.col("country").alias("countryOfBirth"),
-        F.coalesce(F.col("wins"), F.lit(0)).cast("string").alias("awardsCount"),
-        F.when(F.coalesce(F.col("won_oscar"), F.lit(False)), F.lit("True")).otherwise(F.lit("False")).alias("wonOscar"))
+        F.col("wins").cast("string").alias("awardsCount"),
+        F.when(F.col("won_oscar"), F.lit("True")).otherwise(F.lit("False")).alias("wonOscar"))
 
 
 def enrich_people(spark: SparkSession, name_basics: DataFrame, pages: DataFrame, output_path: str,
@@ -178,7 +207,7 @@ def enrich_people(spark: SparkSession, name_basics: DataFrame, pages: DataFrame,
         finished = finished.unionByName(done.select("nconst"))
     wanted = pending_rows(name_basics, finished, "nconst") if retry_missing else people_after_mark(name_basics, finished)
     new = enriched_person_rows(wanted, pages, host)
-    staged = _stage(spark, new, "enrich_people")
+    staged = stage(spark, new, "enrich_people")
     append_tsv(staged.orderBy(numeric_id("nconst")), output_path)
     return staged
 
@@ -237,6 +266,25 @@ def refresh_catalog(catalog_lists: DataFrame, listing_pages: DataFrame,
     return numbered.select("platform", F.col("pos").cast("int").alias("id"), "title")
 
 
+def match_catalog_titles(listed: DataFrame, title_basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The title id behind each distinct (platform, title) of ``listed``.
+
+    Titles match if they are equal but for case, accents and spacing. Of
+    several candidates the one with most votes is taken, then the least id.
+    A title's names are reduced to one row per folded name before they meet
+    the lists, so a name that many titles bear costs one row in the join.
+    """
+    fold = lambda c: F.trim(F.regexp_replace(fold_text(c), "(?U)\\s+", " "))
+    names = title_basics.select("tconst", F.explode(F.array_distinct(F.array("primaryTitle", "originalTitle"))).alias("name"))
+    names = names.where(F.col("name").isNotNull()).select("tconst", fold("name").alias("name")).where(F.col("name") != "").distinct()
+    votes = ratings.groupBy("tconst").agg(F.max(digits_int("numVotes")).alias("votes"))
+    best = names.join(votes, "tconst", "left").groupBy("name").agg(
+        F.count("*").alias("candidates"), F.min(F.struct((-F.coalesce("votes", F.lit(-1))).alias("order"), "tconst")).alias("best"))
+    wanted = listed.select("platform", "title").distinct().withColumn("name", fold("title"))
+    return wanted.join(best, "name", "left").select(
+        "platform", "title", F.col("best.tconst").alias("tconst"), F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"))
+
+
 def export_catalog_csv(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
     """Write one CSV file per platform (header ``id,Titulo en Espanol``),
     replacing the previous files, and return the rows read back."""
@@ -268,7 +316,7 @@ def refresh_catalog_files(spark: SparkSession, listing_pages: DataFrame, path: s
     files are overwritten, so the new lists never read the files they
     replace.
     """
-    existing = _stage(spark, read_catalog_csv(spark, path), "catalog_lists")
+    existing = stage(spark, read_catalog_csv(spark, path), "catalog_lists")
     return export_catalog_csv(spark, refresh_catalog(existing, listing_pages, caps), path)
 
 

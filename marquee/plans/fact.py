@@ -203,9 +203,12 @@ def best_award_expr(tokens: Column, ranking: DataFrame) -> Column | None:
 
 
 def fact_title(titles: DataFrame, ratings: DataFrame, catalog_entries: DataFrame, rates: DataFrame,
-               ranking: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+               ranking: DataFrame, dims: dict[str, DataFrame], title_keys: DataFrame | None = None) -> DataFrame:
     """The 26-column fact: one row per title, no title dropped.
 
+    ``title_keys``: (tconst, title_key) of all titles where keys were given
+    before; otherwise titles are numbered from 1.
+
     Row-local work (casts, money parsing, slots, date parts, the best award)
     happens in one projection; the lookups follow as left joins whose keys
     are those projected values, and a final projection applies the
@@ -244,7 +247,7 @@ def fact_title(titles: DataFrame, ratings: DataFrame, catalog_entries: DataFrame
 
     narrow = t  # before any join: hot values are looked for here
     # Lookups keyed by tconst: ratings, catalog flags, title numbering.
-    keys = add_title_key(titles.select("tconst"))
+    keys = add_title_key(titles.select("tconst")) if title_keys is None else title_keys
     t = add_ratings(t, ratings)
     t = add_platform_key(t, catalog_entries)
     k = keys.select(F.col("tconst").alias("__tk"), "title_key")

@@ -15,7 +15,7 @@ from marquee.plans import dimensions as D
 from marquee.plans import fact as FT
 from marquee.plans import reports as R
 from marquee.plans.sources import Sources
-from marquee.plans.star import Star, build_star_schema, integrity_problems
+from marquee.plans.star import Star, build_star_schema, extend_star_schema, integrity_problems
 
 # New titles taken per platform and run when refreshing catalogs.
 NEW_TITLES_PER_RUN = {"Netflix": 500, "PrimeVideo": 1000, "AppleTVPlus": 300}
@@ -123,6 +123,14 @@ def build_star(spark: SparkSession, folder: str, database: str = "film_warehouse
     return build_star_schema(spark, _star(spark, folder), database)
 
 
+def extend_star(spark: SparkSession, folder: str, database: str = "growing_warehouse") -> DataFrame:
+    """Load the star, enrich pending titles and people, and add them without changing any key; the fact afterwards."""
+    build_star(spark, folder, database)
+    s = Sources(spark, folder)
+    return extend_star_schema(spark, s.titles.unionByName(enrich_titles(spark, folder)),
+                              s.people.unionByName(enrich_people(spark, folder)), s, database)
+
+
 def load_fact_title(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:
     """Compute the fact and replace the rows of table ``fact_title``.
 
@@ -546,6 +554,24 @@ def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return E.refresh_catalog(s.catalog_lists, s.listing_pages, NEW_TITLES_PER_RUN)
 
 
+def match_catalog_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The title id behind every title of the catalog lists and listing pages."""
+    from marquee.operators import extract as X
+    from marquee.plans import enrichment as E
+
+    s = Sources(spark, folder)
+    listed = s.catalog_lists.select("platform", "title").unionByName(X.listing_cards(s.listing_pages).select("platform", "title"))
+    return E.match_catalog_titles(listed, s.title_basics, s.ratings)
+
+
+def stale_title_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored title fields that no longer agree with the title's latest stored page."""
+    from marquee.plans import enrichment as E
+
+    s = Sources(spark, folder)
+    return E.stale_title_fields(s.titles, s.web_pages)
+
+
 def export_catalog_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     from marquee.plans import enrichment as E
     from marquee.session import fresh_dir

@@ -7,11 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.keys import asc, assign_keys, ordered_prefix
+from marquee.plans import dimensions as D
 from marquee.plans.fact import build_dimensions, fact_title
 from marquee.plans.sources import Sources
 from marquee.session import materialize
 from marquee.sources.tables import table_path
-from marquee.sources.catalog import ensure_database, overwrite_table, scan_table, save_table
+from marquee.sources.catalog import append_rows, ensure_database, overwrite_table, scan_table, save_table
 
 STAR_TABLES = ["dim_type", "dim_platform", "dim_genre", "dim_release", "dim_language", "dim_country",
                "dim_company", "dim_award", "dim_actor", "dim_director", "dim_writer", "fact_title"]
@@ -128,6 +130,64 @@ def build_star_schema(spark: SparkSession, star: "Star", database: str = "film_w
     return out
 
 
+def new_members(stored: dict[str, DataFrame], titles: DataFrame, people: DataFrame) -> dict[str, DataFrame]:
+    """By dimension, the members that ``titles`` and ``people`` add to the stored ones.
+
+    Their keys follow the highest stored key without gaps, in the order in
+    which a first load would number them.
+    """
+    labels = {name: (key, value) for name, (value, key, _) in D.TITLE_DIMENSIONS.items()}
+    persons = {f"dim_{role}": (f"{role}_key", "nconst") for role in D.ROLES}
+    found = {}
+    for columns, rows in ((labels, D.title_dimension_members(titles)),
+                          (persons, D.person_role_rows(people).select(F.concat(F.lit("dim_"), "role").alias("dim"),
+                                                                      F.col("nconst").alias("value"), *D.PERSON_COLUMNS))):
+        known = None
+        for name, (key, value) in columns.items():
+            part = stored[name].select(F.lit(name).alias("dim"), F.col(value).alias("value"), F.col(key).alias("last"))
+            known = part if known is None else known.unionByName(part)
+        last = {row.dim: row.last for row in known.groupBy("dim").agg(F.max("last").alias("last")).collect()}
+        fresh = rows.join(known, ["dim", "value"], "left_anti")
+        highest = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("dim")]
+        numbered = ordered_prefix(fresh, [asc("value")], "position", partition_by=["dim"])
+        numbered = materialize(numbered.withColumn("key", (highest + F.col("position")).cast("int")))
+        fresh.unpersist()
+        for name, (key, value) in columns.items():
+            own = numbered.where(F.col("dim") == name)
+            own = own.select(F.col("key").alias(key), *(D.PERSON_COLUMNS if value == "nconst" else [F.col("value").alias(value)]))
+            found[name] = own.select(*stored[name].columns)
+    return found
+
+
+def extend_star_schema(spark: SparkSession, titles: DataFrame, people: DataFrame, sources: Sources,
+                       database: str = "film_warehouse") -> DataFrame:
+    """Bring the stored star up to date with grown ``titles`` and ``people``; return its fact.
+
+    Both hold the earlier rows too. Titles and dimension members keep their
+    keys and new ones follow; measures and foreign keys of all titles are
+    computed anew, so a title gets the key of a person who has become known.
+    Nothing is written if a key wouldn't resolve or a title repeats. New
+    members are stored before the fact that refers to them; after a stop
+    between the two, running again completes the load.
+    """
+    stored = {name: scan_table(spark, name, database) for name in STAR_TABLES}
+    added = new_members(stored, titles, people)
+    dims = {name: stored[name].unionByName(added[name]) if name in added else stored[name] for name in STAR_TABLES[:-1]}
+    given = stored["fact_title"].select("tconst", "title_key")
+    last = given.agg(F.max("title_key")).first()[0] or 0
+    fresh = titles.select("tconst").join(given, "tconst", "left_anti")
+    keys = given.unionByName(assign_keys(fresh, [asc("tconst")], "title_key", start=last + 1))
+    fact = materialize(fact_title(titles, sources.ratings, sources.catalog_entries, sources.currency_rates,
+                                  sources.award_ranking, dims, keys))
+    fresh.unpersist()
+    if not integrity_problems(fact, dims).isEmpty():
+        raise ValueError("the extended fact_title has keys that do not resolve or repeated titles")
+    for name, rows in added.items():
+        append_rows(rows, name, database)
+    overwrite_table(fact, "fact_title", database)
+    return scan_table(spark, "fact_title", database)
+
+
 def integrity_problems(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact keys that do not resolve, and repeated titles or title keys.
 

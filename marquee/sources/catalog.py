@@ -33,6 +33,11 @@ def overwrite_table(df: DataFrame, name: str, database: str | None = None, fmt:
     df.write.insertInto(target, overwrite=True)
 
 
+def append_rows(df: DataFrame, name: str, database: str | None = None) -> None:
+    """Add rows to an existing table, binding columns by position."""
+    df.write.insertInto(qualified(name, database))
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` when the catalog does not know it.
 

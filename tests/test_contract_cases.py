@@ -16,8 +16,9 @@ from marquee.sources.files import scan_tsv_strings
 
 
 def test_unknown_sections_are_comments(spark):
-    pages = spark.createDataFrame([(1, '<![foo]><div data-title="A">'), (2, '<div data-title="B">')], "page_id long, html string")
-    got = parse_pages(pages, "listing", ["page_id"]).select("page_id", "f.titles").collect()
+    pages = spark.createDataFrame([(1, "listing", '<![foo]><div data-title="A">'), (2, "listing", '<div data-title="B">')],
+                                  "page_id long, kind string, html string")
+    got = parse_pages(pages, ["listing"], ["page_id"]).select("page_id", "listing.titles").collect()
     assert sorted(map(tuple, got)) == [(1, ["A"]), (2, ["B"])]
 
 
