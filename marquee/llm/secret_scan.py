@@ -3,8 +3,9 @@
 The patterns find secrets of known forms. Every other candidate, a long run of
 the characters that keys are made of, is judged by a character convolutional
 network that sees it in its surroundings. The network learns from findings
-labelled by the patterns; its threshold is set on findings kept out of
-training, so that it reaches a stated recall there.
+labelled by the patterns, also without the keyword that gave them away, so
+that it knows secrets of other forms by their characters. Its threshold is set
+on findings kept out of training, so that it reaches a stated recall there.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 KINDS = ("assign", "access", "hex", "model")
+SWITCH = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")  # frequent in keys, rare in words and names
 
 BEFORE, LENGTH = 16, 64  # characters before a candidate, and in all, that the network sees
 CODES = 98  # printable ASCII, padding and everything else
 KERNEL, FILTERS = 5, 24
+# Which sort of character a code stands for: lower case, upper case, digit, other; those inside a candidate apart.
+SORTS = np.kron(np.eye(2), np.array([[c.islower(), c.isupper(), c.isdigit(), not c.isalnum()] for c in [" ", *map(chr, range(32, 127)), " ", " "]]))
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -46,6 +50,11 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text)]
 
 
+def key_like(text: str) -> bool:
+    """Whether letters, digits and cases alternate as often as in a random key."""
+    return 6 * len(SWITCH.findall(text)) >= len(text)
+
+
 def view(text: str, start: int, end: int) -> np.ndarray:
     """Codes of a candidate and its surroundings; those inside have their own range."""
     out = np.zeros(LENGTH, np.uint8)
@@ -77,6 +86,24 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]) + self.bias, -30, 30)))
 
 
+def examples(text: str, secret: bool) -> list[np.ndarray]:
+    """Views of the secrets of known forms in a text, or of the candidates that are none.
+
+    A secret after a keyword is also shown without it. Candidates that look
+    like keys but have no known form may be secrets, so they are neither.
+    """
+    known = known_spans(text)
+    if not secret:
+        return [view(text, a, b) for a, b in candidates(text)
+                if not any(a < end and b > start for start, end, _ in known) and not key_like(text[a:b])]
+    found = [view(text, a, b) for a, b in candidates(text) if any(a < end and b > start for start, end, _ in known)] if known else []
+    for start, end, kind in known:
+        if kind == "assign":
+            value, before = ASSIGN.match(text, start).start(2), text[max(0, start - BEFORE):start]
+            found.append(view(before + text[value:end + LENGTH], len(before), len(before) + end - value))
+    return found
+
+
 def fit(views: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 12, seed: int = 7) -> Network | None:
     """Train on three quarters of the findings and set the threshold on the rest.
 
@@ -90,27 +117,31 @@ def fit(views: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int
     order = draw.permutation(len(labels))
     views, labels = views[order], labels[order].astype(float)
     held = np.arange(len(labels)) % 4 == 0
-    net = Network(draw.normal(0, 0.1, (KERNEL, 2 * CODES, FILTERS)), np.zeros(FILTERS), draw.normal(0, 0.3, FILTERS))
+    # What holds for a sort of characters is learned once for all of them, also for those that no known secret has.
+    own, shared = draw.normal(0, 0.1, (KERNEL, 2 * CODES, FILTERS)), np.zeros((KERNEL, SORTS.shape[1], FILTERS))
+    net = Network(own, np.zeros(FILTERS), draw.normal(0, 0.3, FILTERS))
     train, truth = views[~held], labels[~held]
     weight = np.where(truth == 1, 0.5 / truth.mean(), 0.5 / (1 - truth.mean()))
-    values = [net.kernel, net.shift, net.weights, np.zeros(1)]
+    values = [own, shared, net.shift, net.weights, np.zeros(1)]
     means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
     for _ in range(epochs):
         for part in np.array_split(draw.permutation(len(train)), -(-len(train) // 128)):
             x, step = train[part], step + 1
+            net.kernel = own + SORTS @ shared
             active = net.activations(x)
             at = active.argmax(axis=1)
             top = np.maximum(np.take_along_axis(active, at[:, None], 1)[:, 0], 0)
-            error = (1 / (1 + np.exp(-np.clip(top @ net.weights + values[3][0], -30, 30))) - truth[part]) * weight[part] / len(part)
+            error = (1 / (1 + np.exp(-np.clip(top @ net.weights + values[-1][0], -30, 30))) - truth[part]) * weight[part] / len(part)
             back = error[:, None] * net.weights * (top > 0)
             kernel = np.zeros_like(net.kernel)
             for k in range(KERNEL):
                 np.add.at(kernel[k], (np.take_along_axis(x, at + k, 1), np.arange(FILTERS)), back)
-            for value, slope, mean, square in zip(values, (kernel, back.sum(0), top.T @ error, error.sum(keepdims=True)), means, squares, strict=True):
+            for value, slope, mean, square in zip(values, (kernel, SORTS.T @ kernel, back.sum(0), top.T @ error, error.sum(keepdims=True)), means, squares, strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 value -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    net.bias = float(values[3][0])
+    net.kernel = own + SORTS @ shared
+    net.bias = float(values[-1][0])
     _calibrate(net, views[held], labels[held])
     scores, secret = net.scores(views[held]), labels[held] == 1
     highest = np.sort(scores[secret])[int((1 - recall) * secret.sum())] if secret.any() else 1.0
@@ -136,7 +167,7 @@ def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       per_class: int = 3_000) -> tuple[np.ndarray, np.ndarray]:
     """Views and labels of candidates in a sample of about ``sample_docs`` documents.
 
-    A candidate is labelled a secret if it lies in a span of a known form. At
+    A candidate is labelled as ``examples`` does. At
     most ``per_class`` of each label come back, chosen by hash.
     """
     share = int(min(1, sample_docs / max(1, docs.count())) * 1_000_000)
@@ -144,11 +175,8 @@ def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def label(batches):
         for batch in batches:
-            rows = []
-            for text in batch["text"].to_pylist():
-                known = known_spans(text)
-                rows += [{"view": view(text, a, b).tobytes(), "secret": any(a < end and b > start for start, end, _ in known)}
-                         for a, b in candidates(text)]
+            rows = [{"view": seen.tobytes(), "secret": secret} for text in batch["text"].to_pylist()
+                    for secret in (True, False) for seen in examples(text, secret)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     rows = docs.where(F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit(2)), F.lit(1_000_000)) < share)

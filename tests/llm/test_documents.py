@@ -187,6 +187,34 @@ def test_secrets_of_known_and_unknown_forms(spark):
     assert cleaned[3] == "the word [secret]\" and theothionandthewordsthere3x é" and cleaned[200] is None
 
 
+def corpus_with_keys(n_keys, n_others=600):
+    """Made-up texts; the first ones hold invented keys of known forms."""
+    draw = random.Random(8)
+    prose = lambda n: " ".join("".join(draw.choices(["the", "ing", "er", "on", "ea", "st"], k=draw.randrange(1, 9))) for _ in range(n))
+    forms = [lambda: 'token = "' + "".join(draw.choices("0123456789abcdef", k=40)) + '"', lambda: "AKIA" + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16)),
+             lambda: "password=" + "".join(draw.choices("0123456789abcdef", k=18))]
+    rows = [f"{prose(12)} {forms[k % 3]()} {prose(9)}" for k in range(n_keys)]
+    return rows + [f"{prose(20)} {prose(1)}.{k}@mail{k % 9}.example.com {prose(5)}" for k in range(n_others)]
+
+
+def invented(form, seed):
+    """A made-up secret: each x in ``form`` becomes a random letter or digit."""
+    draw = random.Random(seed)
+    return re.sub("x", lambda _: draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"), form)
+
+
+def test_network_finds_forms_kept_out_of_training(spark):
+    # All secrets here are made up for the test. Some of the new forms also stand in the training texts, unlabelled.
+    forms = ["ghp_" + "x" * 36, "eyJ" + "x" * 17 + ".eyJ" + "x" * 30 + "." + "x" * 43, "x" * 43 + "="]
+    new = [f"the station uses {invented(forms[k % 3], k)} for the onest" for k in range(90)]
+    docs = spark.createDataFrame(list(enumerate(corpus_with_keys(300) + new[:60])), "doc_id long, text string")
+    net = secret_scan.train(docs)
+    found = secret_scan.all_spans(new[60:], net)
+    assert sum(any(kind == "model" and start == 17 for start, _, kind in own) for own in found) >= 27
+    plain = secret_scan.all_spans(corpus_with_keys(0, 900)[600:], net)
+    assert sum(map(bool, plain)) <= 6
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(2)
     rows = [(k, draw.choice("aaaab"), draw.choice(["x", "x", "y", None]), draw.randrange(0, 30)) for k in range(4000)]
