@@ -18,8 +18,12 @@ KINDS = {
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
-    "card": r"(?<![0-9A-Za-z+.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
 }
+# All digit groups in a row, as a card may stand next to other numbers; what begins a value of another kind ends the row.
+KINDS["card"] = (r"(?<![0-9A-Za-z+.-])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])"
+                 rf"(?:[ -](?!{KINDS['email']}|{KINDS['date']}|{KINDS['address']})[0-9]++(?![A-Za-z]))*+")
+# How card numbers are grouped, the most usual first.
+CARD_GROUPS = ["4-4-4-4", "4-6-5", *map(str, range(19, 12, -1)), "4-4-4-4-3", "4-6-4", "8-8", "6-13", "4-4-5", "4-3-3-3"]
 ROUNDS = 8
 ERA_DAYS = 270 * 270  # dates stay within their span of so many days, about 200 years, from 1900 on
 EPOCH = "1900-01-01"
@@ -94,14 +98,60 @@ def _doubled(digit: Column, doubles: Column) -> Column:
     return F.when(doubles, digit * 2 - F.when(digit > 4, 9).otherwise(0)).otherwise(digit)
 
 
+def _payload(digits: Column) -> Column:
+    return F.substring(digits, F.lit(1), F.length(digits) - 1)
+
+
 def _card(text: Column, key: str) -> Column:
+    new = _with(_permute_digits(_payload(_digits(text)), key, "card"), lambda new: F.concat(new, _luhn(new)))
+    return _refill(text, new)
+
+
+def _cards(text: Column, key: str) -> Column:
+    """(new, n): digit groups in a row with each card number among them replaced, and how many there are.
+
+    A card is some of the groups, in a usual grouping and with a right check
+    digit, or else as many groups from the first one on as a card can have.
+    """
+    usual = F.array(*map(F.lit, CARD_GROUPS))
+    most = F.size(F.split(F.regexp_extract(text, r"^[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", 0), "[ -]"))
+
+    def found(groups: Column) -> Column:
+        """(rank, first, last) of all valid numbers."""
+
+        def stretch(first: Column, n: Column) -> Column:
+            own = F.slice(groups, first, n)
+            rank = F.array_position(usual, F.array_join(F.transform(own, lambda group: F.length(_digits(group)).cast("string")), "-"))
+            rank = F.when(rank > 0, rank).when((first == 1) & (n == most), len(CARD_GROUPS) + 1)
+            return F.struct(rank.alias("rank"), first.alias("first"), (first + n - 1).alias("last"))
+
+        def valid(at: Column) -> Column:
+            digits = _digits(F.array_join(F.slice(groups, at["first"], at["last"] - at["first"] + 1), ""))
+            return at["rank"].isNotNull() & F.when(at["rank"].isNotNull(), _with(digits, lambda digits: F.length(digits).between(13, 19) & (
+                F.right(digits, F.lit(1)) == _luhn(_payload(digits)))))
+
+        sizes = F.array_distinct(F.array(*map(F.lit, range(1, 6)), most))
+        every = F.transform(F.sequence(F.lit(1), F.size(groups)), lambda first: F.transform(
+            F.filter(sizes, lambda n: first + n - 1 <= F.size(groups)), lambda n: stretch(first, n)))
+        return F.array_sort(F.filter(F.flatten(every), valid))
+
+    def apart(cards: Column) -> Column:
+        """Those that share no group with a better one."""
+        return F.aggregate(cards, F.slice(cards, 1, 0), lambda kept, card: F.when(
+            F.exists(kept, lambda other: (other["first"] <= card["last"]) & (card["first"] <= other["last"])), kept).otherwise(
+            F.concat(kept, F.array(card))))
+
+    def replaced(groups: Column, cards: Column) -> Column:
+        def piece(group: Column, at: Column) -> Column:
+            own = F.get(F.filter(cards, lambda card: (at + 1).between(card["first"], card["last"])), F.lit(0))
+            return _with(own, lambda own: F.when(own.isNull(), group).when(
+                own["first"] == at + 1, _card(F.array_join(F.slice(groups, own["first"], own["last"] - own["first"] + 1), ""), key)).otherwise(""))
 
-    def replaced(digits: Column) -> Column:
-        payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        new = _with(_permute_digits(payload, key, "card"), lambda new: F.concat(new, _luhn(new)))
-        return F.when(F.right(digits, F.lit(1)) == _luhn(payload), _refill(text, new)).otherwise(text)
+        new = F.when(F.size(cards) > 0, F.array_join(F.transform(groups, piece), "")).otherwise(text)
+        return F.struct(new.alias("new"), F.size(cards).alias("n"))
 
-    return _with(_digits(text), replaced)
+    groups = F.regexp_extract_all(text, F.lit("[0-9]+[ -]?"), F.lit(0))
+    return _with(groups, lambda groups: _with(apart(found(groups)), lambda cards: replaced(groups, cards)))
 
 
 def _phone(text: Column, key: str) -> Column:
@@ -141,12 +191,13 @@ def _email(text: Column, key: str) -> Column:
 
 
 def pseudonym(text: Column, key: str) -> Column:
-    """The pseudonym of one found value; the value itself if it isn't valid in its format."""
-    return (F.when(F.contains(text, F.lit("@")), _email(text, key))
-            .when(F.startswith(text, F.lit("+")), _phone(text, key))
-            .when(text.rlike(f"^(?:{KINDS['date']})$"), _date(text, key))
-            .when(text.rlike(f"^(?:{KINDS['address']})$"), _address(text, key))
-            .otherwise(_card(text, key)))
+    """(new, n): one found value with pseudonyms, and how many; the value itself if it isn't valid in its format."""
+    new = (F.when(F.contains(text, F.lit("@")), _email(text, key))
+           .when(F.startswith(text, F.lit("+")), _phone(text, key))
+           .when(text.rlike(f"^(?:{KINDS['date']})$"), _date(text, key))
+           .when(text.rlike(f"^(?:{KINDS['address']})$"), _address(text, key)))
+    return _with(new, lambda new: F.when(new.isNotNull(), F.struct(new.alias("new"), (new != text).cast("int").alias("n")))
+                 .otherwise(_cards(text, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_pseudonyms") -> DataFrame:
@@ -161,9 +212,9 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     text = F.col(text_col)
     some = text.rlike("[0-9@]")
     found = F.when(some, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    values = F.transform(found, lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
+    values = F.transform(found, lambda value: pseudonym(value, key))
     rows = docs.withColumn(count_col, values)
     pieces = F.zip_with(F.split(text, pattern, -1), F.col(count_col), lambda piece, value: F.concat(piece, F.coalesce(value["new"], F.lit(""))))
     replaced = F.when(F.size(F.col(count_col)) > 0, F.array_join(pieces, "")).otherwise(text)
-    changed = F.size(F.filter(F.col(count_col), lambda value: value["old"] != value["new"]))
+    changed = F.aggregate(F.col(count_col), F.lit(0), lambda total, value: total + value["n"])
     return rows.withColumns({text_col: replaced, count_col: F.greatest(changed, F.lit(0)).cast("long")})

@@ -166,6 +166,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(form, got[1].text)
 
 
+def test_cards_next_to_other_numbers(spark):
+    # All numbers here are made up for the test or known as examples.
+    card, other = "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [card, other, f"{card} 12/26", f"{card} 123", f"no 7 {card}", f"2024 {card} 2025", f"12345678 {card}", f"{card} {other} 1234",
+             f"{card} 2024-02-29", f"{card} 10.1.2.3", f"{card} 12th", f"{card} 5.a@example.com", "4111 1111 1111 1112 12/26", "41111 11111 111111",
+             "1 2 3 4 5 6 7 8 9 " * 3000]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    new, new_other = rows[0].text, rows[1].text
+    assert new != card and new_other != other
+    for text, row in zip(texts[:8] + texts[10:11], rows[:8] + rows[10:11], strict=True):
+        assert row.text == text.replace(card, new).replace(other, new_other)
+    assert all(row.text.startswith(f"{new} ") and row.n_pseudonyms == 2 for row in (rows[8], rows[9], rows[11]))
+    assert [row.n_pseudonyms for row in rows[:8]] == [1] * 7 + [2]
+    assert rows[12].text == texts[12] and rows[13].n_pseudonyms == 1 and rows[14].n_pseudonyms == 0
+
+
 def test_permutation_is_one_to_one(spark):
     new = spark.range(91).select(pseudonyms.permute(F.col("id"), F.lit(7), F.lit(13), "k", "x").alias("v")).collect()
     assert sorted(row.v for row in new) == list(range(91))
