@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,12 @@ NAMES = ("password", "passwd", "secret", "token", "api")  # one of them stands i
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+OUTSIDE = re.compile(r"[^A-Za-z0-9+/_.=-]")  # no part of a candidate
 KINDS = ("assign", "access", "hex", "model")
 SWITCH = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")  # frequent in keys, rare in words and names
 
-BEFORE, LENGTH = 16, 64  # characters before a candidate, and in all, that the network sees
+BEFORE, AFTER, LENGTH = 16, 8, 64  # characters before and after a candidate, and in all, that the network sees at once
+STEP = 32  # characters between the views of a long candidate
 CODES = 98  # printable ASCII, padding and everything else
 KERNEL, FILTERS = 5, 24
 # Which sort of character a code stands for: lower case, upper case, digit, other; those inside a candidate apart.
@@ -55,14 +58,20 @@ def key_like(text: str) -> bool:
     return 6 * len(SWITCH.findall(text)) >= len(text)
 
 
-def view(text: str, start: int, end: int) -> np.ndarray:
-    """Codes of a candidate and its surroundings; those inside have their own range."""
+def places(start: int, end: int) -> list[int]:
+    """Where the views of a candidate begin; together they show all of it and the text on both sides."""
+    first = start - BEFORE
+    last = max(first, end + AFTER - LENGTH)
+    return [*range(first, last, STEP), last]
+
+
+def view(text: str, start: int, end: int, place: int) -> np.ndarray:
+    """Codes of the characters from ``place`` on; those inside the candidate have their own range."""
     out = np.zeros(LENGTH, np.uint8)
-    low = max(0, start - BEFORE)
-    codes = np.array([ord(c) - 31 if " " <= c <= "~" else 97 for c in text[low:start - BEFORE + LENGTH]], np.uint8)
-    at = low - (start - BEFORE)
-    out[at:at + len(codes)] = codes
-    out[BEFORE:BEFORE + end - start] += CODES
+    low = max(0, place)
+    codes = np.array([ord(c) - 31 if " " <= c <= "~" else 97 for c in text[low:place + LENGTH]], np.uint8)
+    out[low - place:low - place + len(codes)] = codes
+    out[max(0, start - place):end - place] += CODES
     return out
 
 
@@ -89,18 +98,23 @@ class Network:
 def examples(text: str, secret: bool) -> list[np.ndarray]:
     """Views of the secrets of known forms in a text, or of the candidates that are none.
 
-    A secret after a keyword is also shown without it. Candidates that look
-    like keys but have no known form may be secrets, so they are neither.
+    Each is shown without its keyword, and also as the end of a longer
+    candidate, like a token that closes an address. Candidates that look like
+    keys but have no known form may be secrets, so they are neither.
     """
     known = known_spans(text)
-    if not secret:
-        return [view(text, a, b) for a, b in candidates(text)
-                if not any(a < end and b > start for start, end, _ in known) and not key_like(text[a:b])]
-    found = [view(text, a, b) for a, b in candidates(text) if any(a < end and b > start for start, end, _ in known)] if known else []
-    for start, end, kind in known:
-        if kind == "assign":
-            value, before = ASSIGN.match(text, start).start(2), text[max(0, start - BEFORE):start]
-            found.append(view(before + text[value:end + LENGTH], len(before), len(before) + end - value))
+    if secret:
+        shown = [(start, ASSIGN.match(text, start).start(2) if kind == "assign" else start, end) for start, end, kind in known]
+    else:
+        shown = [(a, a, b) for a, b in candidates(text) if not any(a - STEP < end and b > start for start, end, _ in known)
+                 and not any(key_like(text[max(a, at):min(b, at + LENGTH)]) for at in places(a, b))]
+    found = []
+    for start, value, end in shown:
+        before = text[max(0, start - STEP):start]
+        whole, high = before + text[value:end + LENGTH], len(before) + end - value
+        joined = OUTSIDE.sub("/", before) + whole[len(before):]
+        found += [view(part, low, high, at) for part, low in ((whole, len(before)), (joined, 0)) for at in places(low, high)
+                  if min(high, at + LENGTH) - max(len(before), at) >= 12]
     return found
 
 
@@ -199,11 +213,14 @@ def all_spans(texts: list[str], net: Network | None) -> list[list[tuple[int, int
         return spans
     asked = [(k, a, b) for k, text in enumerate(texts) for a, b in candidates(text)
              if not any(a < end and b > start for start, end, _ in spans[k])]
-    for low in range(0, len(asked), 4096):
-        part = asked[low:low + 4096]
-        for (k, a, b), score in zip(part, net.scores(np.stack([view(texts[k], a, b) for k, a, b in part])), strict=True):
-            if score >= net.threshold:
-                spans[k].append((a, b, "model"))
+    highest = np.zeros(len(asked))
+    views = ((n, view(texts[k], a, b, at)) for n, (k, a, b) in enumerate(asked) for at in places(a, b))
+    while part := list(islice(views, 4096)):
+        owners, seen = zip(*part, strict=True)
+        np.maximum.at(highest, list(owners), net.scores(np.stack(seen)))
+    for (k, a, b), score in zip(asked, highest, strict=True):
+        if score >= net.threshold:
+            spans[k].append((a, b, "model"))
     return [sorted(own, key=lambda span: (span[0], KINDS.index(span[2]))) for own in spans]
 
 

@@ -231,6 +231,15 @@ def test_network_finds_forms_kept_out_of_training(spark):
     assert sum(map(bool, plain)) <= 6
 
 
+def test_secret_at_the_end_of_a_long_candidate(spark):
+    # The addresses and their closing secrets are made up for the test.
+    path = "//hooks.example.com/services/incoming/messages/of/the/station/" + "another/onest/" * 4
+    net = secret_scan.train(spark.createDataFrame(list(enumerate(corpus_with_keys(300) + [f"see {path}{'er' * k} there" for k in range(60)])), "doc_id long, text string"))
+    found = secret_scan.all_spans([f"see {path}{invented('x' * 32, k)} there" for k in range(30)], net)
+    assert sum([kind for *_, kind in own] == ["model"] for own in found) >= 27
+    assert sum(map(bool, secret_scan.all_spans([f"see {path}{'st' * k}ing there" for k in range(30)], net))) <= 1
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(2)
     rows = [(k, draw.choice("aaaab"), draw.choice(["x", "x", "y", None]), draw.randrange(0, 30)) for k in range(4000)]
