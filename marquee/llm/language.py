@@ -160,6 +160,45 @@ def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen, counts / np.maximum(total + kinds, 1), rest * spread)
 
 
+def tell(texts: list[bytes], model: Model) -> tuple[list[str], np.ndarray]:
+    """Each text's language and its chance; ``und`` with 0 without a letter or under a model without languages."""
+    names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    asked = [k for k, text in enumerate(texts) if has_letter(text)] if model.languages else []
+    while asked:
+        size, part = 0, []
+        while asked and size < 8 * CHUNK_BYTES:
+            part.append(asked.pop())
+            size += len(texts[part[-1]])
+        bits = model.code_lengths([letters(texts[k]) for k in part])
+        best = bits.argmin(axis=1)
+        scores[part] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+        for k, at in zip(part, best, strict=True):
+            names[k] = model.languages[at]
+    return names, scores
+
+
+def complete(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, with a missing language predicted.
+
+    Under a model without languages it stays missing.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def completed(batches):
+        for batch in batches:
+            texts = utf8(batch[text_col])
+            rows = [k for k, text in enumerate(texts) if has_letter(text)]
+            batch = batch.take(pa.array(rows, pa.int64()))
+            at = batch.schema.get_field_index(lang_col)
+            names = batch.column(at).to_pylist()
+            missing = [k for k, name in enumerate(names) if name is None]
+            for k, name in zip(missing, tell([texts[rows[k]] for k in missing], shared.value)[0], strict=True):
+                names[k] = None if name == UNKNOWN else name
+            yield batch.set_column(at, batch.schema.field(at), pa.array(names, batch.schema.field(at).type))
+
+    return docs.mapInArrow(completed, docs.schema)
+
+
 def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, lang, score) per row: the predicted language, and its chance given the text.
 
@@ -173,19 +212,7 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
 
     def predicted(batches):
         for batch in batches:
-            texts = utf8(batch["text"])
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            asked = [k for k, text in enumerate(texts) if has_letter(text)] if shared.value.languages else []
-            while asked:
-                size, part = 0, []
-                while asked and size < 8 * CHUNK_BYTES:
-                    part.append(asked.pop())
-                    size += len(texts[part[-1]])
-                bits = shared.value.code_lengths([letters(texts[k]) for k in part])
-                best = bits.argmin(axis=1)
-                scores[part] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-                for k, at in zip(part, best, strict=True):
-                    names[k] = shared.value.languages[at]
+            names, scores = tell(utf8(batch["text"]), shared.value)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.string()), scores], schema=schema)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
