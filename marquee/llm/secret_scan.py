@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import islice
 
 import numpy as np
@@ -179,24 +180,33 @@ def _calibrate(net: Network, views: np.ndarray, labels: np.ndarray) -> None:
 
 def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 40_000,
                       per_class: int = 3_000) -> tuple[np.ndarray, np.ndarray]:
-    """Views and labels of candidates in a sample of about ``sample_docs`` documents.
+    """Views and labels of findings, labelled as ``examples`` does.
 
-    A candidate is labelled as ``examples`` does. At
-    most ``per_class`` of each label come back, chosen by hash.
+    Secrets come from all documents, as they may be rare; candidates that are
+    none come from a sample of about ``sample_docs`` documents. At most
+    ``per_class`` of each label come back, chosen by hash.
     """
     share = int(min(1, sample_docs / max(1, docs.count())) * 1_000_000)
-    schema = arrow_schema("view binary, secret boolean")
+    columns = "rank binary, view binary, secret boolean"
+    schema = arrow_schema(columns)
 
-    def label(batches):
-        for batch in batches:
-            rows = [{"view": seen.tobytes(), "secret": secret} for text in batch["text"].to_pylist()
-                    for secret in (True, False) for seen in examples(text, secret)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    rows = docs.where(F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit(2)), F.lit(1_000_000)) < share)
-    found = rows.select(F.col(text_col).cast("string").alias("text")).where("text is not null").mapInArrow(label, "view binary, secret boolean").distinct()
-    chosen = [found.where(F.col("secret") == secret).orderBy(F.xxhash64("view"), "view").limit(per_class) for secret in (True, False)]
-    got = chosen[0].unionByName(chosen[1]).collect()
+    def chosen(rows: DataFrame, secret: bool) -> DataFrame:
+        def label(batches):
+            # A task passes on no more than can be chosen of its own.
+            kept = {}
+            for batch in batches:
+                for text in batch["text"].to_pylist():
+                    for seen in examples(text, secret):
+                        kept[blake2b(seen, digest_size=16).digest()] = seen.tobytes()
+                    if len(kept) > 4 * per_class:
+                        kept = dict(sorted(kept.items())[:per_class])
+            yield pa.RecordBatch.from_pylist([{"rank": rank, "view": seen, "secret": secret} for rank, seen in sorted(kept.items())[:per_class]], schema)
+
+        texts = rows.select(F.col(text_col).cast("string").alias("text")).where("text is not null")
+        return texts.mapInArrow(label, columns).distinct().orderBy("rank").limit(per_class)
+
+    sampled = docs.where(F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.col(text_col).cast("string"), F.lit(2)), F.lit(1_000_000)) < share)
+    got = chosen(docs, True).unionByName(chosen(sampled, False)).collect()
     got.sort(key=lambda row: bytes(row.view))
     views = np.frombuffer(b"".join(bytes(row.view) for row in got), np.uint8).reshape(-1, LENGTH)
     return views, np.array([row.secret for row in got], bool)

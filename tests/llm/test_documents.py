@@ -240,6 +240,15 @@ def test_secret_at_the_end_of_a_long_candidate(spark):
     assert sum(map(bool, secret_scan.all_spans([f"see {path}{'st' * k}ing there" for k in range(30)], net))) <= 1
 
 
+def test_rare_secrets_are_all_learned_from(spark):
+    docs = spark.createDataFrame(list(enumerate(corpus_with_keys(12, 3000))), "doc_id long, text string")
+    _, secret = secret_scan.labelled_findings(docs, sample_docs=100, per_class=10**6)
+    _, every = secret_scan.labelled_findings(docs, per_class=10**6)
+    assert secret.sum() == every.sum() >= 12 and 0 < (~secret).sum() < (~every).sum() / 10
+    _, secret = secret_scan.labelled_findings(docs, sample_docs=100, per_class=5)
+    assert secret.sum() == (~secret).sum() == 5
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(2)
     rows = [(k, draw.choice("aaaab"), draw.choice(["x", "x", "y", None]), draw.randrange(0, 30)) for k in range(4000)]
