@@ -59,7 +59,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
 
 
 def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, exponents: dict[str, float], share: float,
-           id_col: str = "doc_id", seed: int = 0) -> DataFrame:
+           id_col: str = "doc_id", seed: int = 0, text_col: str = "text") -> DataFrame:
     """Draw documents so that about ``share`` of all tokens remain, in the target mix.
 
     ``names``: the attributes and how they are computed; ``exponents``: how
@@ -69,7 +69,8 @@ def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, exponents:
     documents stay, and ``repeats`` above 1 says how often to train on them.
     Weighted by ``repeats``, the expected tokens meet the targets. A missing
     attribute counts as a value of its own. The draw depends on id and seed
-    only, so repeated rows stay or go together. Rows without tokens go.
+    only, so repeated rows stay or go together; where the id is missing, the
+    text takes its place if ``docs`` has one. Rows without tokens go.
     Columns of ``docs`` with the names of new ones are replaced.
     """
     rows = docs.withColumns({name: F.coalesce(value.cast("string"), F.lit(NONE)) for name, value in names.items()})
@@ -78,6 +79,9 @@ def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, exponents:
     weights = rake(cells, {name: smoothed_shares(cells, name, exponents[name]) for name in names})
     asked = (F.col("weight") * share).alias("asked")
     rows = rows.drop("asked").join(weights.select(*names, asked), list(names)).where("n_tokens > 0 and asked > 0")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col).cast("string")), 11) / F.lit(float(1 << 53))
+    digest = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
+    if text_col in docs.columns:
+        digest = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), F.col(text_col))).otherwise(digest)
+    draw = F.shiftrightunsigned(digest, 11) / F.lit(float(1 << 53))
     rows = rows.withColumns({"chance": F.least("asked", F.lit(1.0)), "repeats": F.greatest("asked", F.lit(1.0))})
     return rows.where(draw < F.col("chance")).drop("asked")

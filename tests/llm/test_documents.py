@@ -260,6 +260,12 @@ def test_mix_meets_targets(spark):
     assert mass["a"] == pytest.approx(0.25, abs=0.03) and mass["b"] == pytest.approx(0.25, abs=0.03)
 
 
+def test_documents_without_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {k}", "ab"[k % 2]) for k in range(2000)], "doc_id long, text string, source string")
+    got = mixing.sample(docs, {"source": F.col("source")}, F.lit(2), {"source": 1.0}, 0.5).groupBy("source").count().collect()
+    assert {row.source: row["count"] for row in got} == {"a": pytest.approx(500, abs=80), "b": pytest.approx(500, abs=80)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     phrases = spark.createDataFrame([], "item_id long, text string")
