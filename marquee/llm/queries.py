@@ -6,10 +6,14 @@ Every function takes (spark, folder), where ``folder`` holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, language, mixing, pseudonyms, quality, repeats, secret_scan, simhash, url_filter, warc
+from marquee.llm import (
+    alignment, decontaminate, filter_audit, language, mixing, pseudonyms, quality, repeats, secret_scan, sequences, simhash, url_filter, warc)
+from marquee.llm.packing import stored
 from marquee.session import fresh_dir
 
 # Host and path rules for page addresses.
@@ -115,3 +119,26 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents drawn for training, each with its chance and how often to repeat it."""
     return mixed_sample(table(spark, folder, "documents")).select(
         "doc_id", "source", "language", "topic", "n_tokens", "chance", "repeats")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers, from the folder ``tokenizers`` (default: TOKENIZER_DIR), match in every document."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    right = f"{tokenizers}/piece_bpe_32k.model"
+    found = stored(alignment.align(table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", right), "aligned")
+    counts = alignment.pair_counts(found, len(alignment.PieceTokenizer(right).spelling))
+    return alignment.weigh(found, counts).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4096 tokens."""
+    tokenizer = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    packed = sequences.pack(sequences.pieces(table(spark, folder, "documents"), tokenizer, limit=4096), limit=4096)
+    return packed.withColumnRenamed("id", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and how much of it is labelled good or toxic."""
+    failed = filter_audit.failures(table(spark, folder, "documents"))
+    return filter_audit.interactions(filter_audit.tally(failed, table(spark, folder, "labels")), "".join(filter_audit.TEXT_FILTERS) + "E")
