@@ -9,41 +9,62 @@ same windows return all over a corpus, so each is aligned once.
 from __future__ import annotations
 
 import hashlib
-import os
-import re
+import json
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.memo import Memo, totals
-from marquee.llm.packing import arrow_schema, stored, word_blocks
+from marquee.llm.packing import MIX, arrow_schema, join_hashes, stored, utf8
 
-BLOCK_WORDS = 100_000
+BLOCK_BYTES = 2_000_000
 PAIRS_AT_ONCE = 2_000_000
-# A space, and all up to the next space that follows a character other than white space.
-CHUNK = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
+# How byte-level tokenizers split texts before they merge bytes: contractions, words, numbers, symbols, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer file of the ``tokenizers`` library; special tokens in texts are plain text."""
+    """The byte-level vocabulary of a tokenizer file, whose ids follow the order of its merges.
+
+    Special tokens in texts are plain text.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
         # Printable bytes stand for themselves in the vocabulary, the others for characters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.spelling = [bytes(byte_of.get(c, 0) for c in name) for name in names]
+        special = {token["id"]: token["content"] for token in content["added_tokens"]}
+        spelled = {k: bytes(map(byte_of.__getitem__, name)) for name, k in content["model"]["vocab"].items() if k not in special}
+        merged = [content["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in content["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"the merges of {path} are not in the order of their ids")
+        self.spelling = [spelled.get(k, b"") for k in range(1 + max([*spelled, *special]))]
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks={word: k for k, word in spelled.items()}, special_tokens={})
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text after a space."""
+        return [self._encode_one(f" {text}") for text in texts]
 
-    def encode(self, chunks: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast([f" {chunk}" for chunk in chunks], add_special_tokens=False)]
+    def _encode_one(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        except ValueError:  # its patterns fail on white space of millions of characters, those of this slower library don't
+            from tokenizers import Tokenizer
+
+            whole = Tokenizer.from_file(self.path)
+            whole.encode_special_tokens = True
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.int32)
 
 
 class PieceTokenizer:
@@ -56,112 +77,108 @@ class PieceTokenizer:
         pieces = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
         self.spelling = [bytes([int(piece[3:-1], 16)]) if self.model.is_byte(k) else piece.replace("▁", " ").encode()
                          for k, piece in enumerate(pieces)]
-        self.space = [self.model.piece_to_id("▁")]
-
-    def encode(self, chunks: list[str]) -> list[list[int]]:
-        return [ids if chunk else self.space for chunk, ids in zip(chunks, self.model.encode(chunks, num_threads=1), strict=True)]
 
-
-def chunks(text: bytes) -> list[str]:
-    """The parts of a text that both tokenizers encode alone as within it, without their leading space.
-
-    No token of either continues from a character into a space after it, and
-    white space before a space stays with it.
-    """
-    spaced = f" {text.decode()}"
-    return [chunk[1:] for chunk in CHUNK.findall(spaced)] if text else []
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
 
 
 class Aligner:
     """Aligns texts in blocks; ids are linked where the bytes of their tokens overlap."""
 
     def __init__(self, left: ByteTokenizer | PieceTokenizer, right: ByteTokenizer | PieceTokenizer):
-        self.left, self.right = left, right
-        self.ids = [Memo(lambda new, t=t: (t.encode(new), [])) for t in (left, right)]
-        self.sizes = [np.array([len(s) for s in t.spelling]) for t in (left, right)]
-        self.marked = [np.array([s[:1] == b" " for s in t.spelling]) for t in (left, right)]
-        self.size_lists = [s.tolist() for s in self.sizes]
+        self.tokenizers = (left, right)
+        self.sizes = [np.array([len(s) for s in t.spelling]) for t in self.tokenizers]
+        self.marked = [np.array([s[:1] == b" " for s in t.spelling]) for t in self.tokenizers]
+        self.n_ids = max(map(len, self.sizes))
+        # Every id as text, after each mark that can stand before it.
+        self.names = [f"{mark}{k}" for mark in "\n;|," for k in range(self.n_ids)]
         self.windows = Memo(self._align)
 
-    def block(self, texts: list[bytes], n_chunks: np.ndarray, found: list[str]) -> dict[str, list | np.ndarray]:
-        """Per text: n_a, n_b, n_links, the text of its groups, and its linked pairs end to end."""
-        ids, counts = zip(*(self._encoded(k, n_chunks, found) for k in (0, 1)), strict=True)
-        usable = np.array([self._spelled(texts, ids, counts, row) for row in self._rows(counts)], bool)
-        ids = [own[np.repeat(usable, n)] for own, n in zip(ids, counts, strict=True)]
-        counts = [np.where(usable, n, 0) for n in counts]
-        if not usable.any():
-            none = np.zeros(len(texts), np.int64)
-            return {"n_a": none, "n_b": none, "n_links": none, "groups": [""] * len(texts), "links": np.zeros(0, np.int64)}
+    def block(self, texts: list[bytes]) -> dict[str, list | np.ndarray]:
+        """Per text: n_a, n_b, n_links, its groups as text, and its linked pairs end to end."""
+        own = [t.encode([text.decode() for text in texts]) for t in self.tokenizers]
+        usable = [self._spelled(text, *both) for text, *both in zip(texts, *own, strict=True)]
+        own = [[ids if good else ids[:0] for ids, good in zip(side, usable, strict=True)] for side in own]
+        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in own]
+        ids = [np.concatenate(side) for side in own]
         begins, n_windows = self._anchors(ids, counts)
-        keys = self._keys(ids, begins)
-        places = self.windows.places(keys)
+        first, places = _distinct(ids, begins)
+        places = self.windows.places(_runs(ids, begins, first))[places]
         links, n_links = self.windows.rows(places)
-        at, ends, notes = places.tolist(), np.cumsum(n_windows).tolist(), self.windows.notes
-        groups = [";".join([notes[k] for k in at[end - n:end]]) for end, n in zip(ends, n_windows.tolist(), strict=True)]
+        notes = [self.windows.notes[k] for k in places.tolist()]
+        ends = np.cumsum(n_windows).tolist()
+        groups = [";".join(notes[low:high]) for low, high in zip([0, *ends[:-1]], ends, strict=True)]
         return {"n_a": counts[0], "n_b": counts[1], "n_links": totals(n_links, n_windows), "groups": groups, "links": links}
 
-    def _encoded(self, side: int, n_chunks: np.ndarray, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        memo = self.ids[side]
-        ids, lengths = memo.rows(memo.places(found))
-        return ids, totals(lengths, n_chunks)
-
-    @staticmethod
-    def _rows(counts):
-        ends = [np.cumsum(n) for n in counts]
-        return zip(range(len(counts[0])), *((end - n).tolist() for end, n in zip(ends, counts, strict=True)), *(end.tolist() for end in ends), strict=True)
-
-    def _spelled(self, texts, ids, counts, row) -> bool:
+    def _spelled(self, text: bytes, *both: np.ndarray) -> bool:
         """Whether the tokens of both spell the text after a space."""
-        k, a, b, end_a, end_b = row
-        text = b" " + texts[k]
-        return end_a > a and all(b"".join(map(t.spelling.__getitem__, own[low:high].tolist())) == text
-                                 for t, own, low, high in ((self.left, ids[0], a, end_a), (self.right, ids[1], b, end_b)))
-
-    def _anchors(self, ids, counts) -> tuple[list[np.ndarray], np.ndarray]:
-        """The first tokens of all windows on both sides, and each text's number of windows."""
-        offsets = [np.cumsum(size[own]) - size[own] for size, own in zip(self.sizes, ids, strict=True)]
+        spaced = b" " + text
+        return text != b"" and all(b"".join(map(t.spelling.__getitem__, ids.tolist())) == spaced
+                                   for t, ids in zip(self.tokenizers, both, strict=True))
+
+    def _anchors(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The first token of every window on each side, and each text's number of windows."""
+        begins = [np.cumsum(size[own]) - size[own] for size, own in zip(self.sizes, ids, strict=True)]
         marks = [np.flatnonzero(marked[own]) for marked, own in zip(self.marked, ids, strict=True)]
-        length = int(offsets[0][-1]) + 1
-        shared = np.zeros(length, np.int8)
-        for offset, mark in zip(offsets, marks, strict=True):
-            shared[offset[mark]] += 1
-        begins = [mark[shared[offset[mark]] == 2] for offset, mark in zip(offsets, marks, strict=True)]
+        met = np.zeros(max((int(b[-1]) + 1 for b in begins if len(b)), default=0), np.int8)
+        for begin, mark in zip(begins, marks, strict=True):
+            met[begin[mark]] += 1
+        first = [mark[met[begin[mark]] == 2] for begin, mark in zip(begins, marks, strict=True)]
         ends = np.cumsum(counts[0])
-        return begins, np.searchsorted(begins[0], ends) - np.searchsorted(begins[0], ends - counts[0])
-
-    @staticmethod
-    def _keys(ids, begins) -> list[tuple[bytes, bytes]]:
-        """The token ids of each window on both sides, as 32-bit numbers."""
-        runs = []
-        for own, begin in zip(ids, begins, strict=True):
-            raw, bounds = own.astype(np.int32).tobytes(), (4 * np.append(begin, len(own))).tolist()
-            runs.append([raw[low:high] for low, high in zip(bounds[:-1], bounds[1:], strict=True)])
-        return list(zip(*runs, strict=True))
-
-    def _align(self, windows: list[tuple[bytes, bytes]]) -> tuple[list[list[int]], list[str]]:
-        """The linked pairs of each window, as left id times right vocabulary plus right id, and its groups."""
-        links, groups = [], []
-        (size_a, size_b), n_right = self.size_lists, len(self.right.spelling)
-        for window in windows:
-            a, b = (np.frombuffer(own, np.int32).tolist() for own in window)
-            i = j = first_a = first_b = 0
-            end_a, end_b, pairs, own = size_a[a[0]], size_b[b[0]], [], []
-            while True:
-                pairs.append(a[i] * n_right + b[j])
-                step_a, step_b = end_a <= end_b, end_b <= end_a
-                i, j = i + step_a, j + step_b
-                if step_a and step_b:
-                    own.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                    first_a, first_b = i, j
-                    if i == len(a):
-                        break
-                if step_a:
-                    end_a += size_a[a[i]]
-                if step_b:
-                    end_b += size_b[b[j]]
-            links.append(pairs)
-            groups.append(";".join(own))
-        return links, groups
+        return first, np.searchsorted(first[0], ends) - np.searchsorted(first[0], ends - counts[0])
+
+    def _align(self, windows: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The linked pairs of each window, as left id times the right vocabulary plus right id, and its groups as text."""
+        raw = [b"".join(side) for side in zip(*windows, strict=True)]
+        a, b = (np.frombuffer(side, np.int32).astype(np.int64) for side in raw)
+        last = np.cumsum([len(window[0]) // 4 for window in windows]) - 1
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        ends = np.union1d(end_a, end_b)  # between two of these lies one token of each side
+        links = a[np.searchsorted(end_a, ends)] * len(self.sizes[1]) + b[np.searchsorted(end_b, ends)]
+        shared = np.intersect1d(end_a, end_b, assume_unique=True)
+        group = np.concatenate([2 * np.searchsorted(shared, end_a), 2 * np.searchsorted(shared, end_b) + 1])
+        opens = np.zeros(len(group), bool)
+        opens[np.append(0, last[:-1] + 1)] = True
+        order = np.argsort(group, kind="stable")
+        new = np.diff(group[order], prepend=-1) != 0
+        mark = np.where(opens[order], 0, np.where(new, 1 + group[order] % 2, 3))
+        text = "".join(map(self.names.__getitem__, (mark * self.n_ids + np.concatenate([a, b])[order]).tolist()))
+        return links, np.diff(np.searchsorted(ends, end_a[last], "right"), prepend=0), text[1:].split("\n")
+
+
+@lru_cache(maxsize=1)
+def aligner(left: str, right: str) -> Aligner:
+    """A worker process keeps the vocabularies and aligned windows from task to task."""
+    return Aligner(ByteTokenizer(left), PieceTokenizer(right))
+
+
+def _distinct(ids: list[np.ndarray], begins: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One window of each kind in the block, and for each window which of these it equals, told by a 64-bit hash."""
+    if not len(begins[0]):
+        return begins[0], begins[0]
+    hashes = np.zeros(len(begins[0]), np.uint64)
+    for side, (own, begin) in enumerate(zip(ids, begins, strict=True)):
+        place = np.arange(len(own)) - np.repeat(begin, np.diff(begin, append=len(own)))
+        hashes += np.add.reduceat(join_hashes(own.astype(np.uint64) + np.uint64(1), (2 * place + side).astype(np.uint64) * MIX), begin)
+    _, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+    return first, places
+
+
+def _runs(ids: list[np.ndarray], begins: list[np.ndarray], chosen: np.ndarray) -> list[tuple[bytes, bytes]]:
+    """The token ids of the chosen windows on both sides, as 32-bit numbers."""
+    sides = []
+    for own, begin in zip(ids, begins, strict=True):
+        raw, bounds = own.tobytes(), 4 * np.append(begin, len(own))
+        sides.append([raw[low:high] for low, high in zip(bounds[chosen].tolist(), bounds[chosen + 1].tolist(), strict=True)])
+    return list(zip(*sides, strict=True))
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of about ``size`` bytes of text, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(low, high - low) for low, high in zip(cuts[:-1], cuts[1:], strict=True) if high > low)
 
 
 def align(docs: DataFrame, left: str, right: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,13 +197,11 @@ def align(docs: DataFrame, left: str, right: str, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def pairs(batches):
-        aligner = Aligner(ByteTokenizer(left), PieceTokenizer(right))
-        for block, n_chunks, found in word_blocks(batches, chunks, "text", BLOCK_WORDS):
-            texts = [text or b"" for text in block["text"].cast(pa.binary()).to_pylist()]
-            got = aligner.block(texts, n_chunks, found)
+        for block in text_blocks(batches):
+            got = aligner(left, right).block(utf8(block["text"]))
             ends = (8 * np.cumsum(got["n_links"])).tolist()
             raw = got["links"].tobytes()
-            out = [block["id"].combine_chunks(), got["n_a"], got["n_b"], got["n_a"] + got["n_b"] - got["n_links"], got["n_links"],
+            out = [block["id"], got["n_a"], got["n_b"], got["n_a"] + got["n_b"] - got["n_links"], got["n_links"],
                    [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in got["groups"]],
                    [raw[low:high] for low, high in zip([0, *ends[:-1]], ends, strict=True)]]
             yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(out, schema, strict=True)], schema=schema)

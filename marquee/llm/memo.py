@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Sequence
+from itertools import repeat
 
 import numpy as np
 
@@ -16,11 +17,12 @@ def ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class Memo:
     """A row of numbers for every key seen, and a note beside it.
 
-    ``compute`` gets the new keys of a block and returns their rows and notes.
+    ``compute`` gets new keys and returns their rows end to end, the rows'
+    lengths, and the notes.
     With over ``most`` keys in memory the next block starts afresh.
     """
 
-    def __init__(self, compute: Callable[[list], tuple[list[Sequence[int]], list]], most: int = 300_000):
+    def __init__(self, compute: Callable[[list], tuple[Sequence[int], Sequence[int], list]], most: int = 300_000):
         self.compute, self.most = compute, most
         self._clear()
 
@@ -33,14 +35,18 @@ class Memo:
         """Where each key's row is, until the next call."""
         if len(self.place) > self.most:
             self._clear()
-        if new := list(set(keys) - self.place.keys()):
-            rows, notes = self.compute(new)
+        at = np.fromiter(map(self.place.get, keys, repeat(-1)), np.int64, len(keys))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            missing = [keys[k] for k in unknown.tolist()]
+            new = list(dict.fromkeys(missing))
+            values, lengths, notes = self.compute(new)
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
             self.notes += notes
-            lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-            self.values = np.concatenate([self.values, *(np.asarray(row, np.int64) for row in rows)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        return np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))
+            self.values = np.concatenate([self.values, values])
+            at[unknown] = np.fromiter(map(self.place.__getitem__, missing), np.int64, len(missing))
+        return at
 
     def rows(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows at ``places`` end to end, and their lengths."""

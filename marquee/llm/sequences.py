@@ -9,7 +9,10 @@ which costs at most one loosely filled sequence a group.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from marquee.llm.memo import Memo, totals
 from marquee.llm.packing import arrow_schema, stored, word_blocks
 
 BLOCK_WORDS = 200_000
+STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r])")
 GROUP_PIECES = 10_000
 
 
@@ -39,8 +43,8 @@ def pieces(docs: DataFrame, tokenizer: str, limit: int = 4096, end: int = 1, id_
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def cut(batches):
-        words = Memo(word_encoder(tokenizer))
-        for block, n_words, found in word_blocks(batches, bytes.split, "text", BLOCK_WORDS):
+        words = encoded_words(tokenizer)
+        for block, n_words, found in word_blocks(batches, split_words, "text", BLOCK_WORDS):
             ids, lengths = words.rows(words.places(found))
             n_ids = totals(lengths, n_words)
             with_end = np.full(len(ids) + len(n_words), end, "<u4")
@@ -60,17 +64,28 @@ def pieces(docs: DataFrame, tokenizer: str, limit: int = 4096, end: int = 1, id_
     return rows.mapInArrow(cut, columns)
 
 
-def word_encoder(tokenizer: str):
-    """A function from words (UTF-8) to the rows of their token ids, for ``Memo``."""
+def split_words(text: bytes) -> list[bytes]:
+    """Words in lower case, with a full stop or comma after a letter as a word of its own.
+
+    The tokenizer does the same, so the ids stay as they are and fewer words differ.
+    Texts that may hold special tokens keep their case, which tells those apart.
+    """
+    return STOP.sub(rb" \1 ", text if b"<|" in text else text.lower()).split()
+
+
+@lru_cache(maxsize=1)
+def encoded_words(tokenizer: str) -> Memo:
+    """The token ids of words in UTF-8. A worker process keeps them from task to task."""
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     encoder = Tokenizer.from_file(tokenizer)
 
-    def encode(words: list[bytes]) -> tuple[list, list]:
-        return [found.ids for found in encoder.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)], []
+    def encode(words: list[bytes]) -> tuple[list, list, list]:
+        ids = [found.ids for found in encoder.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        return list(chain.from_iterable(ids)), list(map(len, ids)), []
 
-    return encode
+    return Memo(encode, most=600_000)
 
 
 class OpenSequences:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from marquee.llm import alignment, filter_audit, queries, sequences
 
@@ -40,16 +41,19 @@ def folder(spark, texts, tmp_path_factory):
     return tables(spark, str(tmp_path_factory.mktemp("tokens")), texts, labels)
 
 
-def encoded(tokenizer, text):
-    """The ids of the whole text, encoded at once."""
-    return tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+@pytest.fixture(scope="module")
+def whole():
+    """The library's own encoding of whole texts."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def brute_alignment(texts, left, right):
+def brute_alignment(texts, whole, left, right):
     per_text = []
     for _, text in texts:
         full = (" " + (text or "")).encode()
-        a = encoded(left, " " + text) if text else []
+        a = whole(" " + text) if text else []
         b = right.model.encode(text) if text else []
         spans = []
         for ids, tokenizer in ((a, left), (b, right)):
@@ -65,11 +69,11 @@ def brute_alignment(texts, left, right):
     return per_text
 
 
-def test_alignment_equals_brute_force(spark, tmp_path, texts):
+def test_alignment_equals_brute_force(spark, tmp_path, texts, whole):
     short = [(k, text) for k, text in texts if len(text or "") < 4000]
     got = queries.aligned_tokens(spark, tables(spark, str(tmp_path), short)).collect()
     folder = os.environ["TOKENIZER_DIR"]
-    want = brute_alignment(short, alignment.ByteTokenizer(f"{folder}/byte_bpe_50k.json"), alignment.PieceTokenizer(f"{folder}/piece_bpe_32k.model"))
+    want = brute_alignment(short, whole, alignment.ByteTokenizer(f"{folder}/byte_bpe_50k.json"), alignment.PieceTokenizer(f"{folder}/piece_bpe_32k.model"))
     counts = Counter(link for found in want if found for link in found[3])
     most = Counter()
     for (_, right), n in counts.items():
@@ -86,6 +90,12 @@ def test_alignment_equals_brute_force(spark, tmp_path, texts):
     assert sum(found is None for found in want) > 5 and sum(row[1] for row in rows) > 10_000
 
 
+def test_long_white_space_is_encoded(whole):
+    text = "a" + " " * 2_000_000 + "b"
+    ids, = alignment.ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode([text])
+    assert ids.tolist() == whole(f" {text}")
+
+
 def test_pair_counts_in_several_blocks_give_the_same(spark, folder):
     path = os.environ["TOKENIZER_DIR"]
     right = f"{path}/piece_bpe_32k.model"
@@ -97,8 +107,6 @@ def test_pair_counts_in_several_blocks_give_the_same(spark, folder):
 
 
 def test_packed_pieces_hold_every_token_once(spark, folder, texts):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     got = queries.packed_sequences(spark, folder).collect()
     want = Counter()
