@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from marquee.llm.memo import Memo, totals
 from marquee.llm.packing import MIX, arrow_schema, join_hashes, stored, utf8
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 PAIRS_AT_ONCE = 2_000_000
+ROWS_AT_ONCE = 500
 # How byte-level tokenizers split texts before they merge bytes: contractions, words, numbers, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -92,7 +93,7 @@ class Aligner:
         self.n_ids = max(map(len, self.sizes))
         # Every id as text, after each mark that can stand before it.
         self.names = [f"{mark}{k}" for mark in "\n;|," for k in range(self.n_ids)]
-        self.windows = Memo(self._align)
+        self.windows = Memo(self._align, most=200_000)
 
     def block(self, texts: list[bytes]) -> dict[str, list | np.ndarray]:
         """Per text: n_a, n_b, n_links, its groups as text, and its linked pairs end to end."""
@@ -187,8 +188,8 @@ def align(docs: DataFrame, left: str, right: str, id_col: str = "doc_id", text_c
     ``left`` is the path of a byte-level tokenizer file, ``right`` that of a
     piece model. A group is a shortest run of tokens between places where
     tokens of both end; links are the pairs of tokens that overlap, written as
-    left id times the size of the right vocabulary plus right id, in 64 bits
-    each. A null or empty text, and one that either tokenizer can't spell, has
+    left id times the size of the right vocabulary plus right id, in 32 bits
+    each, or in 64 for large vocabularies. A null or empty text, and one that either tokenizer can't spell, has
     no tokens: its numbers are 0 and its groups ''. Rows with null or repeated ids stay apart.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -198,9 +199,11 @@ def align(docs: DataFrame, left: str, right: str, id_col: str = "doc_id", text_c
 
     def pairs(batches):
         for block in text_blocks(batches):
-            got = aligner(left, right).block(utf8(block["text"]))
-            ends = (8 * np.cumsum(got["n_links"])).tolist()
-            raw = got["links"].tobytes()
+            found = aligner(left, right)
+            got = found.block(utf8(block["text"]))
+            width = 4 if len(found.sizes[0]) * len(found.sizes[1]) <= 1 << 32 else 8
+            ends = (width * np.cumsum(got["n_links"])).tolist()
+            raw = got["links"].astype(f"u{width}").tobytes()
             out = [block["id"], got["n_a"], got["n_b"], got["n_a"] + got["n_b"] - got["n_links"], got["n_links"],
                    [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in got["groups"]],
                    [raw[low:high] for low, high in zip([0, *ends[:-1]], ends, strict=True)]]
@@ -209,13 +212,21 @@ def align(docs: DataFrame, left: str, right: str, id_col: str = "doc_id", text_c
     return rows.mapInArrow(pairs, columns)
 
 
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows at a time, and the linked pairs of all of them."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
+            some = batch.slice(begin, ROWS_AT_ONCE)
+            raw, n = b"".join(some["links"].to_pylist()), pc.sum(some["n_links"]).as_py()
+            yield some, np.frombuffer(raw, f"u{len(raw) // n if n else 8}").astype(np.int64)
+
+
 def pair_counts(aligned: DataFrame, n_right: int) -> DataFrame:
     """(pair, n, best): how many links of all texts hold each pair, and whether no pair with its right id has more."""
 
     def count(batches):
         pairs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            links = np.frombuffer(b"".join(batch["links"].to_pylist()), np.int64)
+        for _, links in _linked(batches):
             own, times = np.unique(links, return_counts=True)
             pairs, at = np.unique(np.concatenate([pairs, own]), return_inverse=True)
             n = np.bincount(at, np.concatenate([n, times]), len(pairs)).astype(np.int64)
@@ -224,7 +235,7 @@ def pair_counts(aligned: DataFrame, n_right: int) -> DataFrame:
                 pairs, n = pairs[:0], n[:0]
         yield pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
 
-    counts = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select("n_links", "links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = stored(counts, "pair_counts")
     most = counts.groupBy((F.col("pair") % n_right).alias("right")).agg(F.max("n").alias("most"))
     return counts.withColumn("right", F.col("pair") % n_right).join(most, "right").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -252,10 +263,8 @@ def weigh(aligned: DataFrame, counts: DataFrame, at_once: int = PAIRS_AT_ONCE) -
 def _adder(table):
     def add(batches):
         pairs, n, best = table.value
-        for batch in batches:
-            links = batch["links"].to_pylist()
-            lengths = np.fromiter(map(len, links), np.int64, len(links)) // 8
-            own = np.frombuffer(b"".join(links), np.int64)
+        for batch, own in _linked(batches):
+            lengths = batch["n_links"].to_numpy()
             at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
             known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
             for name, values in (("n_best", best), ("count_sum", n)):
