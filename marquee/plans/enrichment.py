@@ -43,7 +43,7 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 RESTRICT_MAX_IDS = 200_000
 
 
-def _restrict(pages: DataFrame, kinds: list[str], ids: DataFrame, host: str) -> DataFrame:
+def restrict_pages(pages: DataFrame, kinds: list[str], ids: DataFrame, host: str) -> DataFrame:
     """Only the fetches of ``kinds`` that belong to ``ids`` (column ``id``).
 
     When a count shows the wanted ids are few (the usual incremental run),
@@ -73,7 +73,7 @@ def enriched_title_rows(pending: DataFrame, pages: DataFrame, host: str = X.DEFA
     missing). Writer and director are not on the pages and stay NULL.
     """
     kinds = ["title_main", "title_awards"]
-    wanted = _restrict(pages, kinds, pending.select(F.col("tconst").alias("id")), host)
+    wanted = restrict_pages(pages, kinds, pending.select(F.col("tconst").alias("id")), host)
     return title_rows(pending, X.latest_extractions(wanted, kinds, host))
 
 
@@ -182,7 +182,7 @@ def people_after_mark(name_basics: DataFrame, done: DataFrame) -> DataFrame:
 def enriched_person_rows(candidates: DataFrame, pages: DataFrame, host: str = X.DEFAULT_HOST) -> DataFrame:
     """Output rows for candidates with a stored biography page."""
     kinds = ["person_bio", "person_awards", "person_main"]
-    wanted = _restrict(pages, kinds, candidates.select(F.col("nconst").alias("id")), host)
+    wanted = restrict_pages(pages, kinds, candidates.select(F.col("nconst").alias("id")), host)
     found = X.latest_extractions(wanted, kinds, host).where(F.col("person_bio").isNotNull())
     bio = found.select(F.col("entity_id").alias("nconst"), "person_bio.*", X.win_count().alias("wins"), X.links_oscar().alias("won_oscar"))
     rows = candidates.select(*BASE_PERSON_COLUMNS).join(X.person_bio_fields(bio, "wins", "won_oscar"), "nconst")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from marquee.functions.text import fold_text, proper_case
 from marquee.operators.awards import canonical_spelling
 from marquee.operators.keys import asc, assign_keys
-from marquee.operators.lookups import checked_broadcast
+from marquee.operators.lookups import split_hot_join
+from marquee.operators.similar import near_texts
 from marquee.plans.dimensions import UNKNOWN, company_label, country_label, language_class
 from marquee.session import materialize
 
@@ -93,6 +94,25 @@ def merged_companies(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
     reserved = titles.sparkSession.createDataFrame([(1, UNKNOWN)], "company_key int, company string")
     numbered = assign_keys(members, [asc("company")], "company_key", start=2)
     dim = materialize(reserved.unionByName(numbered.select(F.col("company_key").cast("int"), "company")))
-    keyed = checked_broadcast(spellings.join(dim, "company"))
+    keyed = materialize(spellings.join(dim, "company").withColumnRenamed("company_label", "spelling"))
     labels = normalized_title_labels(titles).select("tconst", "company_label")
-    return dim, labels.join(keyed, "company_label").select("tconst", "company", "company_key")
+    return dim, split_hot_join(labels, keyed, ["company_label"], ["spelling"], "inner").select("tconst", "company", "company_key")
+
+
+# How long the longer of two company keys must be for one or two edits to count as a typing error.
+TYPING_ERRORS = {1: 5, 2: 10}
+
+
+def misspelt_companies(titles: DataFrame, min_length: dict[int, int] = TYPING_ERRORS) -> DataFrame:
+    """Pairs of companies whose match keys differ by a typing error, with the titles of each.
+
+    ``company`` is the one with the lesser match key. Spellings that share a
+    match key are one company already and no pair.
+    """
+    counts = normalized_title_labels(titles).groupBy(F.col("company_label").alias("company")).agg(F.count("*").alias("n"))
+    spellings = canonical_company_spellings(titles).where(~F.col("match_key").isin("", UNKNOWN.lower()))
+    companies = materialize(spellings.join(counts, "company").groupBy("match_key").agg(F.first("canonical").alias("name"), F.sum("n").alias("titles")))
+    pairs = near_texts(companies, "match_key", min_length)
+    for side, name, n in (("left", "company", "company_titles"), ("right", "other", "other_titles")):
+        pairs = pairs.join(companies.select(F.col("match_key").alias(side), F.col("name").alias(name), F.col("titles").alias(n)), side)
+    return pairs.select("company", "other", "distance", "company_titles", "other_titles")

@@ -401,6 +401,13 @@ def canonical_company_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return L.canonical_company_spellings(Sources(spark, folder).titles)
 
 
+def misspelt_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that are probably one company with a typing error, and how many titles each has."""
+    from marquee.plans import labels as L
+
+    return L.misspelt_companies(Sources(spark, folder).titles)
+
+
 def approx_heavy_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Companies holding at least one percent of titles, with their counts and shares."""
     from marquee.plans import labels as L
@@ -484,6 +491,21 @@ def extract_listing_titles(spark: SparkSession, folder: str) -> DataFrame:
     return X.listing_cards(Sources(spark, folder).listing_pages)
 
 
+def title_field_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which awards, money and details each title's pages gave, and from when to when."""
+    from marquee.plans import history as H
+
+    return H.title_field_history(Sources(spark, folder).web_pages)
+
+
+def listing_details_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed title with the details that its page gave when the listing was taken."""
+    from marquee.plans import history as H
+
+    s = Sources(spark, folder)
+    return H.listing_details_as_of(s.listing_pages, s.title_basics, s.ratings, s.web_pages)
+
+
 # ---- incremental jobs ------------------------------------------------------------
 
 def pending_titles(spark: SparkSession, folder: str) -> DataFrame:
