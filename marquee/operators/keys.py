@@ -23,10 +23,11 @@ import math
 from dataclasses import dataclass
 from functools import cmp_to_key, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
 # Inputs up to this many rows are numbered in one bucket; a count proves the
 # bound before that choice is made.
 SINGLE_BUCKET_ROWS = 1000
@@ -166,10 +167,9 @@ def ordered_prefix(df: DataFrame, order_by, out_col: str, partition_by: list[str
     ``start`` plus the sum of ``weight`` over the rows strictly before.
     Groups may be heavily skewed: a hot group is spread over many buckets.
     The input is read three times (count, sample, numbering), so it is
-    persisted (memory and disk) and computed once; a lost block is recomputed
-    from lineage.
+    computed once into the shared checkpoint folder.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
     orders = _as_orders(order_by)
     groups = list(partition_by or [])
     all_orders = [asc(g) for g in groups] + orders
@@ -229,7 +229,7 @@ def competition_rank(df: DataFrame, order_by, rank_col: str) -> DataFrame:
     by many rows costs one row in the numbering."""
     orders = _as_orders(order_by)
     cols = [o.col for o in orders]
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     ranked = ordered_prefix(distinct, orders, rank_col, weight="__n", start=1).drop("__n")
     # Join back on the ranked values; NULL is encoded as a flag so that a

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,7 +134,7 @@ def number_title_dimensions(titles: DataFrame, names: list[str] | None = None) -
     members in binary order, numbered per dimension without gaps, in one
     grouped numbering pass over all requested dimensions."""
     names = list(names or TITLE_DIMENSIONS)
-    members = title_dimension_members(titles, names).persist(StorageLevel.MEMORY_AND_DISK)
+    members = title_dimension_members(titles, names)
     pin = None
     for n in names:
         labels = TITLE_DIMENSIONS[n][2]
@@ -147,9 +146,7 @@ def number_title_dimensions(titles: DataFrame, names: list[str] | None = None) -
     numbered = ordered_prefix(ranked, [asc("pin"), asc("value")], "key", partition_by=["dim"], start=1)
     # Checkpointed: the many lookups and labels that read the dimensions scan
     # the stored rows instead of repeating the numbering.
-    out = materialize(numbered.select("dim", "value", F.col("key").cast("int").alias("key")))
-    members.unpersist()
-    return out
+    return materialize(numbered.select("dim", "value", F.col("key").cast("int").alias("key")))
 
 
 def title_dimensions(titles: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
@@ -218,15 +215,13 @@ def number_person_dimensions(people: DataFrame, roles: list[str] | None = None,
     people follow from 2 in binary nconst order; one grouped numbering pass
     covers all roles."""
     roles = list(roles or ROLES)
-    rows = person_role_rows(people, roles, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = person_role_rows(people, roles, as_of)
     none = literal_table(people.sparkSession, [(r, "n/a", ROLES[r][1]) for r in roles],
                          "role string, nconst string, name string")
     all_rows = (rows.withColumn("pin", F.lit(1))
                 .unionByName(none.withColumn("pin", F.lit(0)), allowMissingColumns=True))
     numbered = ordered_prefix(all_rows, [asc("pin"), asc("nconst")], "key", partition_by=["role"], start=1)
-    out = materialize(numbered.select("role", F.col("key").cast("int").alias("key"), *PERSON_COLUMNS))
-    rows.unpersist()
-    return out
+    return materialize(numbered.select("role", F.col("key").cast("int").alias("key"), *PERSON_COLUMNS))
 
 
 def person_dimensions(people: DataFrame, roles: list[str] | None = None,

@@ -120,11 +120,12 @@ def enrich_titles_in_chunks(spark: SparkSession, title_basics: DataFrame, pages:
                             max_chunks: int | None = None, host: str = X.DEFAULT_HOST) -> int:
     """Title enrichment in chunks of ``chunk_size`` pending titles.
 
-    Pending titles are numbered in tconst order and stored. Each chunk's pages
-    are then parsed and its rows appended before the next chunk begins.
-    Stopping after any chunk (``max_chunks``) and running again resumes from
-    the output: finished titles are no longer pending, so they are neither
-    parsed nor appended again. Returns the number of chunks done.
+    Pending titles are numbered in tconst order. All their pages are read and
+    parsed once, and the rows found stored by chunk; each chunk is then appended
+    before the next begins. Stopping after any chunk (``max_chunks``) and
+    running again resumes from the output: finished titles are no longer
+    pending, so they are neither parsed nor appended again. Returns the number
+    of chunks done.
     """
     finished = read_title_output(spark, output_path).select("tconst")
     if done is not None:
@@ -133,8 +134,13 @@ def enrich_titles_in_chunks(spark: SparkSession, title_basics: DataFrame, pages:
     pending = stage(spark, numbered.withColumn("chunk", F.floor(F.col("__n") / chunk_size)).drop("__n"), "pending_titles")
     last = pending.agg(F.max("chunk")).first()[0]
     chunks = range(0 if last is None else last + 1)[:max_chunks]
+    first = pending.where(F.col("chunk") < len(chunks))
+    rows = enriched_title_rows(first, pages, host).join(first.select("tconst", "chunk"), "tconst")
+    path = fresh_dir(spark, "enriched_chunks")
+    rows.select(*TITLE_OUTPUT_COLUMNS, "chunk").repartition("chunk").write.partitionBy("chunk").parquet(path)
     for chunk in chunks:
-        append_tsv(enriched_title_rows(pending.where(F.col("chunk") == chunk), pages, host), output_path)
+        own = scan_or_empty(spark, f"{path}/chunk={chunk}", TITLE_OUTPUT_SCHEMA, fmt="parquet")
+        append_tsv(own, output_path)
     return len(chunks)
 
 

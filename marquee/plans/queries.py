@@ -132,14 +132,18 @@ def extend_star(spark: SparkSession, folder: str, database: str = "growing_wareh
 
 
 def load_fact_title(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:
-    """Compute the fact and replace the rows of table ``fact_title``.
+    """Compute the fact, check its keys and titles, and replace the rows of table ``fact_title``.
 
     The table is replaced by position; the returned rows are those stored.
+    With a key that doesn't resolve or a repeated title the old rows stay.
     """
-    from marquee.sources.catalog import overwrite_table, scan_table
+    from marquee.plans.star import check_fact
+    from marquee.sources.catalog import publish_tables, scan_table
 
+    star = _star(spark, folder)
+    check_fact(star.fact, star.dims)
     _warehouse(spark, database)
-    overwrite_table(_star(spark, folder).fact, "fact_title", database)
+    publish_tables(spark, {"fact_title": star.fact}, database)
     return scan_table(spark, "fact_title", database)
 
 
@@ -150,11 +154,11 @@ def load_merged_companies(spark: SparkSession, folder: str, database: str = "fil
     these company keys. The tables with companies as written stay.
     """
     from marquee.plans import labels as L
-    from marquee.sources.catalog import overwrite_table
+    from marquee.sources.catalog import overwrite_table, save_table
 
     dim, keys = L.merged_companies(Sources(spark, folder).titles)
     _warehouse(spark, database)
-    overwrite_table(dim, "dim_company_merged", database)
+    save_table(dim, "dim_company_merged", database)
     fact = _star(spark, folder).fact
     merged = fact.drop("company_key").join(keys.select("tconst", "company_key"), "tconst").select(fact.columns)
     overwrite_table(merged, "fact_title_merged", database)
@@ -164,7 +168,7 @@ def load_merged_companies(spark: SparkSession, folder: str, database: str = "fil
 # ---- dimension loads ---------------------------------------------------------
 
 def _load_dim(spark: SparkSession, folder: str, name: str, database: str) -> DataFrame:
-    from marquee.sources.catalog import overwrite_table, scan_table
+    from marquee.sources.catalog import publish_tables, scan_table
 
     src = Sources(spark, folder)
     if name in D.TITLE_DIMENSIONS:
@@ -173,7 +177,7 @@ def _load_dim(spark: SparkSession, folder: str, name: str, database: str) -> Dat
         role = name[len("dim_"):]
         dim = D.person_dimensions(src.people, [role])[name]
     _warehouse(spark, database)
-    overwrite_table(dim, name, database)
+    publish_tables(spark, {name: dim}, database)
     return scan_table(spark, name, database)
 
 
@@ -568,12 +572,14 @@ def enrich_missing_people(spark: SparkSession, folder: str, output_path: str | N
     return E.enrich_people(spark, s.name_basics, s.web_pages, out, done=s.people, retry_missing=True)
 
 
-def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Each platform's catalog list extended with unseen listing titles and renumbered."""
-    from marquee.plans import enrichment as E
+def refresh_catalog(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Each platform's catalog list extended with unseen listing titles and renumbered.
 
-    s = Sources(spark, folder)
-    return E.refresh_catalog(s.catalog_lists, s.listing_pages, NEW_TITLES_PER_RUN)
+    Writes one CSV file per platform to ``path`` (a fresh shared folder when
+    not given) and returns its rows. Running again on the lists written adds
+    only titles that the cap on new titles had left out.
+    """
+    return export_catalog_csv(spark, folder, path)
 
 
 def match_catalog_titles(spark: SparkSession, folder: str) -> DataFrame:

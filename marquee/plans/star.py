@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,10 @@ from marquee.plans.fact import build_dimensions, fact_title
 from marquee.plans.sources import Sources
 from marquee.session import materialize
 from marquee.sources.tables import table_path
-from marquee.sources.catalog import append_rows, ensure_database, overwrite_table, scan_table, save_table
+from marquee.sources.catalog import ensure_database, publish_tables, scan_table
 
 STAR_TABLES = ["dim_type", "dim_platform", "dim_genre", "dim_release", "dim_language", "dim_country",
                "dim_company", "dim_award", "dim_actor", "dim_director", "dim_writer", "fact_title"]
-# Tables written with create-or-replace; the others replace their rows.
-REPLACED_WITH_SCHEMA = {"dim_platform"}
 # Which dimension each fact foreign key points at.
 KEY_DIMENSIONS = {
     "writer_key": ("dim_writer", "writer_key"), "director_key": ("dim_director", "director_key"),
@@ -107,27 +105,21 @@ def build_star_schema(spark: SparkSession, star: "Star", database: str = "film_w
     key was looked up in exactly the dimension rows written). The fact is
     computed and validated before any table is replaced: a dangling key or a
     repeated title fails the load and leaves the old tables as they are.
+    Readers get all twelve new tables at once.
     Returns (table_name, row_count) as stored.
     """
     fact = star.fact if star.persist_fact else materialize(star.fact)
-    if not integrity_problems(fact, star.dims).isEmpty():
-        raise ValueError("fact_title has keys that do not resolve or repeated titles")
+    check_fact(fact, star.dims)
     ensure_database(spark, database)
-    stored = {}
-    for name, df in star.dims.items():
-        if name in REPLACED_WITH_SCHEMA:
-            save_table(df, name, database)
-        else:
-            overwrite_table(df, name, database)
-        stored[name] = scan_table(spark, name, database)
-    overwrite_table(fact, "fact_title", database)
-    stored["fact_title"] = scan_table(spark, "fact_title", database)
-    counts = [stored[n].select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-              for n in STAR_TABLES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    publish_tables(spark, {**star.dims, "fact_title": fact}, database)
+    return reduce(DataFrame.unionByName, [
+        scan_table(spark, name, database).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name in STAR_TABLES])
+
+
+def check_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
+    """Raise an error if a key of ``fact`` doesn't resolve or a title repeats."""
+    if not integrity_problems(fact, dims).isEmpty():
+        raise ValueError("fact_title has keys that do not resolve or repeated titles")
 
 
 def new_members(stored: dict[str, DataFrame], titles: DataFrame, people: DataFrame) -> dict[str, DataFrame]:
@@ -151,7 +143,6 @@ def new_members(stored: dict[str, DataFrame], titles: DataFrame, people: DataFra
         highest = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("dim")]
         numbered = ordered_prefix(fresh, [asc("value")], "position", partition_by=["dim"])
         numbered = materialize(numbered.withColumn("key", (highest + F.col("position")).cast("int")))
-        fresh.unpersist()
         for name, (key, value) in columns.items():
             own = numbered.where(F.col("dim") == name)
             own = own.select(F.col("key").alias(key), *(D.PERSON_COLUMNS if value == "nconst" else [F.col("value").alias(value)]))
@@ -166,9 +157,8 @@ def extend_star_schema(spark: SparkSession, titles: DataFrame, people: DataFrame
     Both hold the earlier rows too. Titles and dimension members keep their
     keys and new ones follow; measures and foreign keys of all titles are
     computed anew, so a title gets the key of a person who has become known.
-    Nothing is written if a key wouldn't resolve or a title repeats. New
-    members are stored before the fact that refers to them; after a stop
-    between the two, running again completes the load.
+    Nothing is written if a key wouldn't resolve or a title repeats. Readers
+    get the grown dimensions and the fact that refers to them at once.
     """
     stored = {name: scan_table(spark, name, database) for name in STAR_TABLES}
     added = new_members(stored, titles, people)
@@ -179,12 +169,8 @@ def extend_star_schema(spark: SparkSession, titles: DataFrame, people: DataFrame
     keys = given.unionByName(assign_keys(fresh, [asc("tconst")], "title_key", start=last + 1))
     fact = materialize(fact_title(titles, sources.ratings, sources.catalog_entries, sources.currency_rates,
                                   sources.award_ranking, dims, keys))
-    fresh.unpersist()
-    if not integrity_problems(fact, dims).isEmpty():
-        raise ValueError("the extended fact_title has keys that do not resolve or repeated titles")
-    for name, rows in added.items():
-        append_rows(rows, name, database)
-    overwrite_table(fact, "fact_title", database)
+    check_fact(fact, dims)
+    publish_tables(spark, {name: dims[name] for name in added} | {"fact_title": fact}, database)
     return scan_table(spark, "fact_title", database)
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PUBLISHED = "published_loads"
 
 
 def qualified(name: str, database: str | None = None) -> str:
@@ -33,9 +38,30 @@ def overwrite_table(df: DataFrame, name: str, database: str | None = None, fmt:
     df.write.insertInto(target, overwrite=True)
 
 
-def append_rows(df: DataFrame, name: str, database: str | None = None) -> None:
-    """Add rows to an existing table, binding columns by position."""
-    df.write.insertInto(qualified(name, database))
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> None:
+    """Replace the rows of several tables at once, binding columns by position.
+
+    Readers use ``database.name``, a view. The rows of every load lie in
+    partitions of their own in ``name_loads``, and the view shows the newest load that
+    ``published_loads`` names. All names of a load are added there by one
+    commit, after all rows are written. So readers get all old or all new
+    tables; a load that stopped before leaves partitions that nobody reads.
+    Older loads stay until their owner drops them.
+    """
+    load = time.time_ns()
+    for name, rows in tables.items():
+        target = qualified(f"{name}_loads", database)
+        if spark.catalog.tableExists(f"{database}.{name}_loads"):
+            rows.withColumn("load", F.lit(load)).write.insertInto(target)
+        else:
+            rows.withColumn("load", F.lit(load)).write.partitionBy("load").saveAsTable(target)
+    names = spark.createDataFrame([(name, load) for name in tables], "table_name string, load long").coalesce(1)
+    names.write.mode("append").saveAsTable(qualified(PUBLISHED, database))
+    for name, rows in tables.items():
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            columns = ", ".join(f"`{c}`" for c in rows.columns)
+            newest = f"SELECT max(load) FROM {qualified(PUBLISHED, database)} WHERE table_name = '{name}'"
+            spark.sql(f"CREATE VIEW {qualified(name, database)} AS SELECT {columns} FROM {qualified(f'{name}_loads', database)} WHERE load = ({newest})")
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
