@@ -40,6 +40,8 @@ PAGE_KINDS = {
 
 # Credit block labels that mark the cast.
 CAST_LABELS = ["Reparto", "Stars", "Cast", "Star"]
+# And those that mark the writer and the director.
+CREW_LABELS = {"writer": "Writer", "director": "Director"}
 
 
 def kind_pattern(kind: str, host: str = DEFAULT_HOST) -> str:
@@ -100,23 +102,28 @@ def _unique(nodes) -> list:
     return out
 
 
-def parse_title_main(doc) -> dict:
-    fields = H.by_attribute(doc, "data-field")
-
-    def items(name: str) -> list:
-        return [n for n in fields.get(name, []) if n.tag == "li"]
-
-    awards = fields.get("awards-summary", [None])[0]
+def credit_links(fields: dict, labels: list[str]) -> list[str]:
+    """Link targets in the first list of each credit block whose label contains one of ``labels``."""
     hrefs = []
     blocks = _unique(b for section in fields.get("credits", []) if section.tag == "section"
                      for b in section.find_all("div", cls="credit"))
     for block in blocks:
         label = block.find("span", cls="label")
-        if label is None or not any(k in label.text() for k in CAST_LABELS):
+        if label is None or not any(k in label.text() for k in labels):
             continue
         ul = block.find("ul")
         if ul is not None:
             hrefs.extend(a.get("href") for a in ul.find_all("a") if a.get("href"))
+    return hrefs
+
+
+def parse_title_main(doc) -> dict:
+    fields = H.by_attribute(doc, "data-field")
+
+    def items(name: str) -> list:
+        return [n for n in fields.get(name, []) if n.tag == "li"]
+
+    awards = fields.get("awards-summary", [None])[0]
     links = _unique(a for li in items("languages") for a in li.find_all("a", cls="value"))
     languages = [a.text() for a in links]
     return {
@@ -127,7 +134,7 @@ def parse_title_main(doc) -> dict:
         "country": _text_of(H.first_below(items("origin"), "a", "value")),
         "release_raw": _text_of(H.first_below(items("release-date"), "a", "value")),
         "languages": languages,
-        "cast_hrefs": hrefs,
+        "cast_hrefs": credit_links(fields, CAST_LABELS),
     }
 
 
@@ -140,6 +147,14 @@ TITLE_MAIN_SCHEMA = T.StructType([
 ])
 
 
+def parse_title_crew(doc) -> dict:
+    fields = H.by_attribute(doc, "data-field")
+    return {role: credit_links(fields, [label]) for role, label in CREW_LABELS.items()}
+
+
+TITLE_CREW_SCHEMA = T.StructType([T.StructField(role, T.ArrayType(T.StringType())) for role in CREW_LABELS])
+
+
 def _trimmed(node) -> str | None:
     """All text below an element with its inner spaces; None without one."""
     return None if node is None else node.raw_text().strip()
@@ -204,6 +219,7 @@ LISTING_SCHEMA = T.StructType([T.StructField("titles", T.ArrayType(T.StringType(
 PARSERS: dict[str, tuple[Callable, T.StructType]] = {
     "title_main": (parse_title_main, TITLE_MAIN_SCHEMA),
     "title_awards": (parse_title_awards, TITLE_AWARDS_SCHEMA),
+    "title_crew": (parse_title_crew, TITLE_CREW_SCHEMA),  # read from main pages too
     "person_bio": (parse_person_bio, PERSON_BIO_SCHEMA),
     "person_awards": (parse_person_awards, PERSON_AWARDS_SCHEMA),
     "person_main": (parse_person_main, PERSON_MAIN_SCHEMA),
@@ -277,6 +293,13 @@ def title_details(pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     return clean_title_main(latest_extractions(pages, ["title_main"], host))
 
 
+def title_crew(pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """(tconst, writer, director): the first person linked in each role on the title's latest main page."""
+    mains = usable_pages(pages, ["title_main"], host).withColumn("kind", F.lit("title_crew"))
+    found = latest(parse_pages(mains, ["title_crew"], ["entity_id", "fetched_at", "page_id"]), ["title_crew"])
+    return found.select(F.col("entity_id").alias("tconst"), *[F.get(cast_ids(F.col("title_crew")[role], 1), F.lit(0)).alias(role) for role in CREW_LABELS])
+
+
 def clean_title_main(found: DataFrame, *more: Column) -> DataFrame:
     """Cleaned title fields of entities with an extracted main page, and the columns ``more``."""
     f = F.col("title_main")

@@ -11,7 +11,7 @@ from marquee.operators.awards import canonical_spelling
 from marquee.operators.keys import asc, assign_keys
 from marquee.operators.lookups import split_hot_join
 from marquee.operators.similar import near_texts
-from marquee.plans.dimensions import UNKNOWN, company_label, country_label, language_class
+from marquee.plans.dimensions import SEVERAL_LANGUAGES, UNKNOWN, company_label, country_label, language_class
 from marquee.session import materialize
 
 # Label used for a blank label, by kind, when translating.
@@ -116,3 +116,33 @@ def misspelt_companies(titles: DataFrame, min_length: dict[int, int] = TYPING_ER
     for side, name, n in (("left", "company", "company_titles"), ("right", "other", "other_titles")):
         pairs = pairs.join(companies.select(F.col("match_key").alias(side), F.col("name").alias(name), F.col("titles").alias(n)), side)
     return pairs.select("company", "other", "distance", "company_titles", "other_titles")
+
+
+def english_labels(labels: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(label, english) for distinct ``labels``, compared in lower case and without accents.
+
+    The words for unknown and several come first, then a label's translation,
+    then a translation that the label already is; of several the least. Others stay.
+    """
+    entries = F.array(F.struct(F.lit(0).alias("rank"), F.col("label")), F.struct(F.lit(1).alias("rank"), F.col("translation").alias("label")))
+    known = dictionary.select("translation", F.inline(entries)).select("rank", "translation", fold_text("label").alias("folded"))
+    fixed = labels.sparkSession.createDataFrame([(-1, word, word.lower()) for word in (UNKNOWN, SEVERAL_LANGUAGES)], known.schema)
+    best = known.unionByName(fixed).groupBy("folded").agg(F.min(F.struct("rank", "translation"))["translation"].alias("translation"))
+    return labels.withColumn("folded", fold_text("label")).join(best, "folded", "left").select("label", F.coalesce("translation", "label").alias("english"))
+
+
+def english_dimensions(titles: DataFrame, dictionary: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The country and language dimensions in English, and each title's labels and keys in them."""
+    spark = titles.sparkSession
+    labels = normalized_title_labels(titles).select("tconst", "country_label", "language_class")
+    both = F.array(*[F.col(c) for c in ("country_label", "language_class")])
+    english = materialize(english_labels(labels.select(F.explode(both).alias("label")).distinct(), dictionary))
+    dims, keyed = {}, labels
+    for kind, column, reserved in (("country", "country_label", [UNKNOWN]), ("language", "language_class", [SEVERAL_LANGUAGES, UNKNOWN])):
+        own = labels.select(F.col(column).alias("label")).distinct().join(english, "label")
+        members = own.select(F.col("english").alias(kind)).distinct().where(~F.col(kind).isin(reserved))
+        first = spark.createDataFrame(list(enumerate(reserved, 1)), f"{kind}_key int, {kind} string")
+        dims[f"dim_{kind}"] = dim = materialize(first.unionByName(assign_keys(members, [asc(kind)], f"{kind}_key", start=len(reserved) + 1).select(f"{kind}_key", kind)))
+        matched = materialize(own.withColumnRenamed("english", kind).join(dim, kind).withColumnRenamed("label", f"{kind}_written"))
+        keyed = split_hot_join(keyed, matched, [column], [f"{kind}_written"], "inner").drop(f"{kind}_written")
+    return dims, keyed.select("tconst", "country", "country_key", "language", "language_key")

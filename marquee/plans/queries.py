@@ -165,6 +165,32 @@ def load_merged_companies(spark: SparkSession, folder: str, database: str = "fil
     return keys
 
 
+def publish_daily_star(spark: SparkSession, folder: str, database: str = "daily_warehouse") -> DataFrame:
+    """Load the star, then publish one with all that stored pages add, and report what changed in each table."""
+    from marquee.plans import daily
+    from marquee.session import fresh_dir
+
+    build_star(spark, folder, database)
+    return daily.publish_daily_star(Sources(spark, folder), fresh_dir(spark, "titles_output"), fresh_dir(spark, "people_output"), database)
+
+
+def load_english_dimensions(spark: SparkSession, folder: str, database: str = "film_warehouse") -> DataFrame:
+    """Each title's country and language in English, with their keys.
+
+    Writes ``dim_country_english``, ``dim_language_english`` and
+    ``fact_title_english``, the fact with these keys. The tables with labels as written stay.
+    """
+    from marquee.plans import labels as L
+    from marquee.sources.catalog import publish_tables
+
+    s = _star(spark, folder)
+    dims, keys = L.english_dimensions(s.sources.titles, Sources(spark, folder).label_translations)
+    fact = s.fact.drop("country_key", "language_key").join(keys.select("tconst", "country_key", "language_key"), "tconst").select(s.fact.columns)
+    _warehouse(spark, database)
+    publish_tables(spark, {f"{name}_english": dim for name, dim in dims.items()} | {"fact_title_english": fact}, database)
+    return keys
+
+
 # ---- dimension loads ---------------------------------------------------------
 
 def _load_dim(spark: SparkSession, folder: str, name: str, database: str) -> DataFrame:
@@ -367,6 +393,37 @@ def people_after_mark(spark: SparkSession, folder: str) -> DataFrame:
     return E.people_after_mark(s.name_basics, s.people)
 
 
+def fill_title_crew(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Writer and director of every title, enriched ones included, and where each was found.
+
+    The titles with these ids are written to ``output_path`` (a fresh shared folder when not given).
+    """
+    from marquee.plans import credits as C
+    from marquee.session import fresh_dir
+
+    s = Sources(spark, folder)
+    titles = s.titles.unionByName(enrich_titles(spark, folder))
+    return C.store_title_crew(titles, s.catalog_entries, s.web_pages, output_path or fresh_dir(spark, "titles_output"))
+
+
+def approx_people_by_year(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Estimated different people per role and year, and so far; ``store`` keeps a summary of each load."""
+    from marquee.plans import credits as C
+    from marquee.session import fresh_dir
+
+    store = store or fresh_dir(spark, "people_summaries")
+    C.add_people_summaries(Sources(spark, folder).titles, store)
+    return C.people_by_year(spark, store)
+
+
+def collaboration_distance(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """How many steps of working together separate a person from everyone else."""
+    from marquee.plans import credits as C
+
+    s = Sources(spark, folder)
+    return C.collaboration_distance(s.titles, s.name_basics, start)
+
+
 # ---- labels ------------------------------------------------------------------
 
 def normalized_title_labels(spark: SparkSession, folder: str) -> DataFrame:
