@@ -110,9 +110,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sample(docs: DataFrame) -> DataFrame:
     """Half of the tokens of ``docs``, with sources, languages and topics evened out."""
     topic = F.coalesce(*(F.when(F.col("text").rlike(pattern), name) for name, pattern in TOPICS.items()), F.lit("general"))
-    words = F.size(F.split(F.trim("text"), "[ \\t\\n]+"))
+    words = F.nullif(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     return mixing.sample(docs, {"source": F.col("source"), "language": F.col("lang"), "topic": topic},
-                         F.when(F.trim("text") != "", words), MIX, share=0.5)
+                         words, MIX, share=0.5)
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,27 +54,49 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def address_key(url: Column) -> Column:
-    """The address without fragment, its scheme and host in lower case."""
+    """The address in the form that aliases share.
+
+    Scheme and host are in lower case, the fragment is gone, an empty path is
+    ``/``, and the steps ``.`` and ``..`` are taken.
+    """
     bare = F.regexp_replace(url, r"(?s)#.*", "")
     origin = F.regexp_extract(bare, r"^[^/?#]*://[^/?#]*", 0)
-    return F.concat(F.translate(origin, string.ascii_uppercase, string.ascii_lowercase), F.substring(bare, F.length(origin) + 1, F.length(bare)))
+    rest = F.substring(bare, F.length(origin) + 1, F.length(bare))
+    path = F.regexp_extract(rest, r"^[^?]*", 0)
+    full_path = F.when((path == "") & (origin != ""), "/").when(path.rlike(r"/\.\.?(/|$)"), _without_dots(path)).otherwise(path)
+    return F.concat(F.translate(origin, string.ascii_uppercase, string.ascii_lowercase), full_path, F.substring(rest, F.length(path) + 1, F.length(rest)))
+
+
+def _without_dots(path: Column) -> Column:
+    """``/a/./b/../c`` as ``/a/c``; steps above the top stay there."""
+    def step(taken: Column, part: Column) -> Column:
+        back = F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(part == "..", back).when(part == ".", taken).otherwise(F.concat(taken, F.array(part)))
+
+    taken = F.aggregate(F.split(path, "/", -1), F.array().cast("array<string>"), step)
+    return F.concat(F.array_join(taken, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """(a, b): the keys of each page's address and of its redirect and canonical targets.
 
-    Targets relative to the host or to the page's folder are made absolute.
+    Targets relative to the scheme, the host, the page or its folder are made
+    absolute. Links in HTML comments don't count.
     """
     url = F.col("url")
     origin = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0)
+    page = F.regexp_extract(url, r"^[^?#]*", 0)
+    folder = F.coalesce(F.nullif(F.regexp_extract(F.substring(page, F.length(origin) + 1, F.length(page)), r"^/(?:.*/)?", 0), F.lit("")), F.lit("/"))
     target = F.col("target")
     full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(url, r"^[^/?#]*:", 0), target))
             .when(F.startswith(target, F.lit("/")), F.concat(origin, target))
-            .otherwise(F.concat(origin, F.coalesce(F.nullif(F.regexp_extract(
-                F.substring(url, F.length(origin) + 1, F.length(url)), r"^/(?:[^?#]*/)?", 0), F.lit("")), F.lit("/")), target)))
-    found = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
+            .when(F.startswith(target, F.lit("?")), F.concat(page, target))
+            .when(F.startswith(target, F.lit("#")), url)
+            .otherwise(F.concat(origin, folder, target)))
     linked = pages.where(F.col("html").rlike("(?i)canonical|http-equiv") & (F.instr("url", "://") > 0))
+    shown = F.regexp_replace("html", r"(?s)<!--.*?(?:-->|\z)", "")
+    found = F.array(F.regexp_extract(shown, CANONICAL, 1), F.regexp_extract(shown, REFRESH, 1))
     links = linked.select("url", F.explode(found).alias("target")).where("target <> ''")
     return links.select(address_key(url).alias("a"), address_key(F.replace(full, F.lit("&amp;"), F.lit("&"))).alias("b"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import struct
 import uuid
 from urllib.parse import quote, unquote
@@ -28,6 +29,7 @@ INDEX = "record string, archive string, frame int, begin long, length long"
 RECORD = ("record string, type string, refers_to string, url string, payload_bytes long, payload_digest string, "
           "payload binary")
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seekable Zstandard format
+AS_WRITTEN = "Page-Address"  # a field for addresses with characters that no URI may hold
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -122,7 +124,9 @@ def _record(row: dict, date: str) -> bytes:
     payload = row["payload"]
     fields = {"WARC-Date": date, "WARC-Payload-Digest": f"sha1:{_digest(payload)}", "Content-Type": "application/http; msgtype=response"}
     if row["url"] is not None:
-        fields["WARC-Target-URI"] = quote(row["url"], safe="!#$%&'()*+,/:;=?@[]~")
+        fields["WARC-Target-URI"] = address = quote(row["url"], safe="!#$%&'()*+,/:;=?@[]~")
+        if address != row["url"]:
+            fields[AS_WRITTEN] = json.dumps(row["url"])
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     if row["refers_to"] is None:
         return _head("response", row["id"], fields, http + payload)
@@ -183,5 +187,5 @@ def _parse(record: bytes, payloads: bool) -> dict:
     name = lambda field: unquote(fields[field][1:-1].removeprefix("urn:page:")) if field in fields and fields[field].startswith("<urn:page:") else None
     length = len(payload) if whole else int(http.rpartition(b"Content-Length: ")[2])
     return {"record": name("WARC-Record-ID"), "type": fields["WARC-Type"], "refers_to": name("WARC-Refers-To"),
-            "url": unquote(fields["WARC-Target-URI"]) if "WARC-Target-URI" in fields else None,
+            "url": json.loads(fields[AS_WRITTEN]) if AS_WRITTEN in fields else fields.get("WARC-Target-URI"),
             "payload_bytes": length, "payload_digest": said, "payload": payload if whole and payloads else None}

@@ -8,7 +8,7 @@ import re
 import pytest
 import xxhash
 
-from marquee.llm import components, decontaminate, language, mixing, pseudonyms, quality, repeats, secret_scan, simhash
+from marquee.llm import components, decontaminate, language, mixing, pseudonyms, quality, queries, repeats, secret_scan, simhash
 from pyspark.sql import functions as F
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -274,3 +274,9 @@ def test_empty_tables(spark):
              pseudonyms.pseudonymize(docs, "k"), secret_scan.scan(docs, secret_scan.train(docs)),
              mixing.sample(docs, {"source": F.col("source")}, F.lit(1), {"source": 1.0}, 0.5)]
     assert [df.count() for df in found] == [0] * 8
+
+
+def test_white_space_is_no_token_of_the_mix(spark):
+    rows = [(k, text, "a", "b") for k, text in enumerate(["\n", " \t\n ", "", None, "one", " two\r\nwords\n"] * 3)]
+    mixed = queries.mixed_sample(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).collect()
+    assert mixed and {(row.text, row.n_tokens) for row in mixed} <= {("one", 1), (" two\r\nwords\n", 2)}

@@ -67,3 +67,25 @@ def test_redirects_and_empty_pages(spark):
     assert [row.verdict for row in url_filter.judge(pages, rules, moved).collect()] == ["block"]
     assert url_filter.judge(pages.limit(0), rules).count() == 0
     assert warc.read_records(warc.write_archives(pages.limit(0), fresh_dir(spark, "test"), "2025-01-01T00:00:00Z")).count() == 0
+
+
+@pytest.mark.parametrize(("target", "alias"), [
+    ("https://bad.org", "https://bad.org/"), ("https://bad.org?q=1", "https://bad.org/?q=1"), ("../c", "http://a.net/c"), ("./c/.", "http://a.net/d/c/"), ("../../../c", "http://a.net/c"),
+    ("?p=2", "http://a.net/d/page?p=2"), ("e/..", "http://a.net/d/"), ("//B.net/x", "http://b.net/x"), ("c?u=/../x", "http://a.net/d/c?u=/../x")])
+def test_link_targets(spark, target, alias):
+    page = spark.createDataFrame([("http://A.net/d/page?p=1#x", f'<!-- <link rel="canonical" href="/no"> --><link rel="canonical" href="{target}">')], "url string, html string")
+    assert [tuple(row) for row in url_filter.alias_links(page).collect()] == [("http://a.net/d/page?p=1", alias)]
+
+
+def test_an_alias_without_a_path_is_blocked(spark):
+    pages = spark.createDataFrame([(1, "http://m.net/1", '<link rel=canonical href="https://bad.org">'), (2, "http://m.net/2", '<!--<link rel=canonical href="https://bad.org/">')],
+                                  "page_id long, url string, html string")
+    rules = spark.createDataFrame(RULES, "rule string, verdict string")
+    assert {row.id: row.verdict for row in url_filter.judge(pages, rules).collect()} == {1: "block", 2: "allow"}
+
+
+def test_archived_addresses_come_back_unchanged(spark):
+    urls = ["http://x.org/a%2Fb%20c", "http://x.org/a b", "http://x.org/é%C3%A9", " \r\nx: y ", "", "%", '"\\u0041"']
+    pages = spark.createDataFrame([(k, url, "x") for k, url in enumerate(urls)], "page_id long, url string, html string")
+    records = warc.read_records(warc.write_archives(pages, fresh_dir(spark, "test"), "2025-01-01T00:00:00Z")).collect()
+    assert {int(r.record): r.url for r in records} == dict(enumerate(urls))
