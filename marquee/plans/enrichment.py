@@ -18,6 +18,7 @@ from marquee.operators import extract as X
 from marquee.operators.incremental import high_water_mark, numeric_id, pending_rows, rows_after_mark
 from marquee.operators.keys import asc, assign_keys, ordered_prefix
 from marquee.session import fresh_dir
+from marquee.sources.catalog import save_bucketed
 from marquee.sources.files import CSV_OPTIONS, EXACT_NULL, NULL_TOKEN, OWN_OUTPUT, all_string_schema, append_tsv, export_csv, scan_or_empty, scan_tsv_strings
 
 BASE_TITLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
@@ -43,6 +44,15 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 RESTRICT_MAX_IDS = 200_000
 
 
+def keep_finished(rows: DataFrame, name: str, database: str | None = None, buckets: int = 200) -> None:
+    """Add the ids of enriched titles to the table of finished ones, for daily runs.
+
+    It lies in buckets by id. So each day's ``pending_titles`` moves only the
+    base titles, and what was finished long ago stays in place.
+    """
+    save_bucketed(rows.select("tconst").distinct(), name, "tconst", buckets, database)
+
+
 def restrict_pages(pages: DataFrame, kinds: list[str], ids: DataFrame, host: str) -> DataFrame:
     """Only the fetches of ``kinds`` that belong to ``ids`` (column ``id``).
 

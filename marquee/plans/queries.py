@@ -569,12 +569,15 @@ def listing_details_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- incremental jobs ------------------------------------------------------------
 
-def pending_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Base titles not yet present in the enriched titles output."""
+def pending_titles(spark: SparkSession, folder: str, finished: str | None = None) -> DataFrame:
+    """Base titles not yet present in the enriched titles output.
+
+    Daily runs pass the table of ``finished`` titles that ``keep_finished`` maintains, which is then not shuffled.
+    """
     from marquee.plans import enrichment as E
 
     s = Sources(spark, folder)
-    return E.pending_titles(s.title_basics, s.titles)
+    return E.pending_titles(s.title_basics, spark.table(finished) if finished else s.titles)
 
 
 def crawl_worklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,14 @@ def overwrite_table(df: DataFrame, name: str, database: str | None = None, fmt:
     df.write.insertInto(target, overwrite=True)
 
 
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int, database: str | None = None) -> None:
+    """Create a table whose rows lie in ``buckets`` by ``key``, or append to it.
+
+    Joins and groupings by ``key`` then read it without a shuffle.
+    """
+    df.repartition(buckets, key).write.mode("append").bucketBy(buckets, key).sortBy(key).saveAsTable(qualified(name, database))
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> None:
     """Replace the rows of several tables at once, binding columns by position.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marquee.plans import enrichment as E
 from marquee.plans import queries as Q
 from marquee.plans.sources import Sources
+from marquee.sources.catalog import ensure_database
 from marquee.streaming import jobs as S
 from tests.test_operators import rows_of
 
@@ -136,3 +137,20 @@ def test_crawl_status_with_watermark(spark, odd_dir, scratch):
                                os.path.join(scratch, "c2"), lateness="1 second")
     total = tight.agg(F.sum("fetches")).first()[0]
     assert total <= exact.agg(F.sum("fetches")).first()[0]
+
+
+def test_finished_titles_are_not_shuffled(spark, odd_dir, scratch):
+    s = Sources(spark, odd_dir)
+    ensure_database(spark, "bucket_test", f"{scratch}/db")
+    half = s.titles.where("tconst < 'tt2'")
+    E.keep_finished(half, "finished", "bucket_test", buckets=4)
+    E.keep_finished(s.titles.join(half, "tconst", "left_anti"), "finished", "bucket_test", buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pending = Q.pending_titles(spark, odd_dir, "bucket_test.finished")
+        plan = pending._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+        assert sorted(map(str, pending.collect())) == sorted(map(str, Q.pending_titles(spark, odd_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
