@@ -110,7 +110,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sample(docs: DataFrame) -> DataFrame:
     """Half of the tokens of ``docs``, with sources, languages and topics evened out."""
     topic = F.coalesce(*(F.when(F.col("text").rlike(pattern), name) for name, pattern in TOPICS.items()), F.lit("general"))
-    words = F.nullif(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    trimmed = F.btrim("text", F.lit(" \t\n\v\f\r"))
+    words = F.when(trimmed != "", F.size(F.split(trimmed, r"[\x20\x09-\x0D]+")))
     return mixing.sample(docs, {"source": F.col("source"), "language": F.col("lang"), "topic": topic},
                          words, MIX, share=0.5)
 
