@@ -1,42 +1,16 @@
-"""Small DataFrame-level operators built from the column functions.
-
-Each is one projection, filter or generator that Catalyst folds into the
-surrounding stage; none of them shuffles except ``distinct_values``.
-"""
+"""Lenient conversion of text columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import bool_text, decimal_float, flag_01, narrow_to_int, strict_int
-from marquee.functions.text import RAW_NULL, UNKNOWN, has_token, slot, split_list
-from marquee.operators.incremental import numeric_id
+from marquee.functions.numbers import bool_text, decimal_float, flag_01, strict_int
 
 # Lenient conversions by target name.
 LENIENT_CASTS = {"int": strict_int, "float": decimal_float, "boolean01": flag_01, "boolean": bool_text}
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str], trim: tuple[str, ...] = ()) -> DataFrame:
-    """Select and rename columns in one projection (names may hold spaces);
-    columns named in ``trim`` (output names) are trimmed of spaces."""
-    cols = []
-    for src, dst in mapping.items():
-        c = F.col(f"`{src}`")
-        cols.append((F.trim(c) if dst in trim else c).alias(dst))
-    return df.select(*cols)
-
-
-def filter_by_token(df: DataFrame, col: str, any_of: list[str], sep: str = ",") -> DataFrame:
-    """Rows whose untrimmed, case-sensitive token list holds a wanted token."""
-    return df.where(has_token(col, any_of, sep))
-
-
-def drop_missing(df: DataFrame, col: str, markers: tuple[str, ...] = (RAW_NULL,)) -> DataFrame:
-    """Drop NULL and marker values; the empty string is kept."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*markers))
-
-
 def cast_lenient(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Convert text columns in place; unreadable values become NULL.
 
@@ -44,51 +18,3 @@ def cast_lenient(df: DataFrame, types: dict[str, str]) -> DataFrame:
     'boolean' ('true'/'false' in any case).
     """
     return df.select(*[LENIENT_CASTS[types[c]](c).alias(c) if c in types else F.col(c) for c in df.columns])
-
-
-def derive_profit(df: DataFrame, gross: str, budget: str, out: str = "profit") -> DataFrame:
-    """``gross - budget`` as INT after narrowing both; NULL if either is NULL
-    or the difference leaves the 32-bit range."""
-    g, b = narrow_to_int(gross).cast("long"), narrow_to_int(budget).cast("long")
-    return df.withColumn(out, (g - b).try_cast("int"))
-
-
-def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct members, case-sensitive (a partial and a final aggregate)."""
-    return df.select(*cols).distinct()
-
-
-def sort_rows(df: DataFrame, keys: list[str], pinned: dict[str, list[str]] | None = None,
-              numeric_ids: tuple[str, ...] = ()) -> DataFrame:
-    """Order rows by ``keys``; pinned labels of a key come first in the given
-    order, and keys in ``numeric_ids`` sort by the number after their
-    two-letter prefix."""
-    exprs: list[Column] = []
-    for k in keys:
-        if pinned and k in pinned:
-            labels = pinned[k]
-            rank = F.lit(len(labels))
-            for i, label in reversed(list(enumerate(labels))):
-                rank = F.when(F.col(k) == F.lit(label), F.lit(i)).otherwise(rank)
-            exprs.append(rank.asc())
-        if k in numeric_ids:
-            exprs.append(numeric_id(k).asc_nulls_first())
-        exprs.append(F.col(k).asc_nulls_first())
-    return df.orderBy(*exprs)
-
-
-def explode_tokens(df: DataFrame, col: str, out: str, keep: list[str] | None = None, sep: str = ",") -> DataFrame:
-    """One trimmed row per token; NULL gives no rows."""
-    return df.select(*(keep or []), F.explode(split_list(col, sep)).alias(out)).withColumn(out, F.trim(F.col(out)))
-
-
-def split_slots(df: DataFrame, col: str, names: list[str], sep: str = ",") -> DataFrame:
-    """The first ``len(names)`` tokens as trimmed columns; missing ones NULL."""
-    return df.select("*", *[slot(col, i, sep).alias(n) for i, n in enumerate(names)])
-
-
-def array_to_text(df: DataFrame, col: str, out: str, empty: str | None = UNKNOWN) -> DataFrame:
-    """Join an array with ', '; an empty or NULL array gives ``empty``."""
-    c = F.col(col)
-    joined = F.when(F.size(c) > 0, F.array_join(c, ", "))
-    return df.withColumn(out, joined if empty is None else F.coalesce(joined, F.lit(empty)))

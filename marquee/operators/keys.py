@@ -213,16 +213,6 @@ def assign_keys(df: DataFrame, order_by, key_col: str, start: int = 1) -> DataFr
     return out.withColumn(key_col, F.col(key_col).cast("int"))
 
 
-def assign_keys_pinned(df: DataFrame, col: str, pinned: list[str], key_col: str, start: int = 1) -> DataFrame:
-    """Keys where ``pinned`` labels come first, in the given order; the rest
-    follow in binary string order."""
-    rank = F.lit(len(pinned))
-    for i, label in reversed(list(enumerate(pinned))):
-        rank = F.when(F.col(col) == F.lit(label), F.lit(i)).otherwise(rank)
-    ranked = df.withColumn("__pin", rank)
-    return assign_keys(ranked, [asc("__pin"), asc(col)], key_col, start=start).drop("__pin")
-
-
 def competition_rank(df: DataFrame, order_by, rank_col: str) -> DataFrame:
     """``1 + number of rows that sort strictly before``: equal values share a
     rank and the next rank skips. Ties are collapsed first, so a value shared
@@ -261,13 +251,3 @@ def dedupe_by_key(df: DataFrame, key: list[str] | str, order_by: list[str] | Non
     best = F.min(F.struct(*[F.col(c) for c in rest + others])).alias("__best")
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col("__best")[c].alias(c) for c in rest + others]).select(*df.columns)
-
-
-def add_reserved_rows(dim: DataFrame, rows: DataFrame) -> DataFrame:
-    """Bag union of reserved members (such as "none") with keyed members."""
-    return rows.unionByName(dim, allowMissingColumns=True).select(*dim.columns)
-
-
-def ensure_members(df: DataFrame, rows: DataFrame) -> DataFrame:
-    """Set union: each reserved member appears exactly once."""
-    return df.unionByName(rows, allowMissingColumns=True).distinct()

@@ -29,11 +29,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def left_enrich(df: DataFrame, other: DataFrame, on: list[str] | str) -> DataFrame:
-    """Attach optional columns by a shared key (duplicate right keys multiply)."""
-    return df.join(other, on, "left")
-
-
 def membership_flags(df: DataFrame, key: str, members: DataFrame, member_key: str, label_col: str,
                      labels: dict[str, str]) -> DataFrame:
     """Add one BOOLEAN column per label: does ``members`` list the key under it.
@@ -79,30 +74,6 @@ def lookup_key(df: DataFrame, value: Column, dim: DataFrame, dim_value: str, dim
     return joined.select(*[df[c] for c in df.columns if c != out_col], key.cast("int").alias(out_col))
 
 
-def lookup_roles(df: DataFrame, id_col: str, slots: dict[str, Column], dim: DataFrame, dim_value: str,
-                 dim_key: str, default: int = 1) -> DataFrame:
-    """Look one dimension up in several roles (slots) with a single join.
-
-    Each row's slot values are exploded into (id, slot, value) rows, empty
-    slots dropped, joined once to the dimension and folded back per id with
-    a conditional ``max``. One join replaces one join per slot, and missing
-    slots never reach the shuffle.
-    """
-    names = list(slots)
-    pairs = F.array(*[F.struct(F.lit(i).alias("s"), slots[n].alias("v")) for i, n in enumerate(names)])
-    exploded = (df.select(F.col(id_col).alias("__id"), F.explode(pairs).alias("__p"))
-                .select("__id", F.col("__p.s").alias("__s"), F.col("__p.v").alias("__v"))
-                .where(F.col("__v").isNotNull() & (F.col("__v") != "")))
-    d = dim.select(F.col(dim_value).alias("__dv"), F.col(dim_key).alias("__dk"))
-    matched = split_hot_join(exploded, d, ["__v"], ["__dv"], "inner")
-    folded = matched.groupBy("__id").agg(
-        *[F.max(F.when(F.col("__s") == i, F.col("__dk"))).alias(n) for i, n in enumerate(names)])
-    out = df.join(folded, df[id_col] == folded["__id"], "left").drop("__id")
-    for n in names:
-        out = out.withColumn(n, F.coalesce(F.col(n), F.lit(default)).cast("int"))
-    return out
-
-
 def lookup_null_safe(df: DataFrame, on: dict[str, str], dim: DataFrame, dim_key: str, out_col: str,
                      default: int | None = 1) -> DataFrame:
     """Match several columns with NULL equal to NULL (``<=>``).

@@ -1,30 +1,10 @@
-"""DataFrame-level helper operators."""
+"""Lenient conversion of text columns."""
 
-from marquee.operators import frames as R
+from marquee.operators.frames import cast_lenient
 
 
-def test_helpers(spark):
-    df = spark.createDataFrame([("nm1", " Ana ", "actor,director", "1963", "5", "2"),
-                                ("nm10", "Bo", "\\N", "1963.0", "x", None),
-                                ("nm2", "Cy", None, "", "3000000000", "1")],
-                               "`Person Id` string, name string, prof string, year string, gross string, budget string")
-    p = R.project_rename(df, {"Person Id": "nconst", "name": "name"}, trim=("name",))
-    assert [tuple(r) for r in p.collect()] == [("nm1", "Ana"), ("nm10", "Bo"), ("nm2", "Cy")]
-    assert R.filter_by_token(df, "prof", ["director"]).count() == 1
-    assert R.drop_missing(df, "prof").count() == 1
-    typed = R.cast_lenient(df, {"year": "int"})
-    assert [r["year"] for r in typed.collect()] == [1963, None, None]
-    prof = R.derive_profit(df.withColumn("g", df.gross.try_cast("long")).withColumn("b", df.budget.try_cast("long")),
-                           "g", "b")
-    assert [r["profit"] for r in prof.collect()] == [3, None, None]
-    assert [r["nconst"] for r in R.sort_rows(p, ["nconst"], numeric_ids=("nconst",)).collect()] == [
-        "nm1", "nm2", "nm10"]
-    assert [r["nconst"] for r in R.sort_rows(p, ["nconst"], pinned={"nconst": ["nm2"]}).collect()] == [
-        "nm2", "nm1", "nm10"]
-    toks = R.explode_tokens(df, "prof", "t", keep=["Person Id"])
-    assert sorted(r["t"] for r in toks.collect()) == ["\\N", "actor", "director"]
-    slots = R.split_slots(df, "prof", ["a", "b", "c"])
-    assert [tuple(r[k] for k in "abc") for r in slots.collect()][0] == ("actor", "director", None)
-    arr = spark.createDataFrame([(["a", "b"],), ([],), (None,)], "x array<string>")
-    assert [r["y"] for r in R.array_to_text(arr, "x", "y").collect()] == ["a, b", "Desconocido", "Desconocido"]
-    assert R.distinct_values(df.unionByName(df), ["name"]).count() == 3
+def test_unreadable_values_become_null(spark):
+    rows = spark.createDataFrame([("1963", "7,5", "1", "True"), ("1963.0", "x", "2", "no"), (None, "", None, "false")],
+                                 "a string, b string, c string, d string")
+    got = cast_lenient(rows, {"a": "int", "c": "boolean01", "d": "boolean"}).collect()
+    assert [tuple(row) for row in got] == [(1963, "7,5", True, True), (None, "x", None, None), (None, "", None, False)]

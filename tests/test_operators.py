@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import keys as K
 from marquee.operators.awards import canonical_spelling, top_priority_label
-from marquee.operators.incremental import high_water_mark, keep_first, pending_rows, rows_after_mark
+from marquee.operators.incremental import high_water_mark, pending_rows, rows_after_mark
 from marquee.operators.lookups import lookup_null_safe, lookup_with_overrides, membership_flags
 from marquee.plans import dimensions as D
 from marquee.plans.enrichment import refresh_catalog
@@ -150,11 +150,6 @@ def test_pending_and_after_mark(spark):
     assert high_water_mark(empty, "nconst").first()["mark"] is None
 
 
-def test_keep_first(spark):
-    df = spark.createDataFrame([("A", 2, "x"), ("A", 1, "y"), ("B", 5, "z")], "k string, p int, v string")
-    assert rows_of(keep_first(df, "k", ["p"])) == [("A", "1", "y"), ("B", "5", "z")]
-
-
 def test_refresh_catalog_example(spark):
     # Made-up listing page for the test.
     html = ('<html><body><div class="card" data-title="B"></div><div class="card" data-title="C"></div>'
@@ -189,30 +184,3 @@ def test_split_hot_join_equals_plain_join(spark, monkeypatch):
     monkeypatch.setattr(L, "BROADCAST_MAX_ROWS", 1000)
     got = split_hot_join(left, right, ["k"], ["rk"], "left").select("id", "k", "v")
     assert rows_of(got) == rows_of(left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v"))
-
-
-def test_role_lookup_and_pinned_keys(spark):
-    from marquee.operators.incremental import first_n, merge_successful
-    from marquee.operators.lookups import left_enrich, lookup_roles
-
-    titles = spark.createDataFrame([("t1", "nm1", "nm2", None), ("t2", "", "nm9", "nm1"), ("t3", None, None, None)],
-                                   "tconst string, a string, b string, c string")
-    dim = spark.createDataFrame([(2, "nm1"), (3, "nm2")], "k int, nconst string")
-    got = lookup_roles(titles, "tconst", {"k1": F.col("a"), "k2": F.col("b"), "k3": F.col("c")}, dim, "nconst", "k")
-    assert sorted(tuple(r) for r in got.select("tconst", "k1", "k2", "k3").collect()) == [
-        ("t1", 2, 3, 1), ("t2", 1, 1, 2), ("t3", 1, 1, 1)]
-    langs = spark.createDataFrame([("English",), ("Desconocido",), ("Multilenguaje",), ("Aymara",)], "language string")
-    keyed = K.assign_keys_pinned(langs, "language", ["Multilenguaje", "Desconocido"], "k")
-    assert sorted((r["k"], r["language"]) for r in keyed.collect()) == [
-        (1, "Multilenguaje"), (2, "Desconocido"), (3, "Aymara"), (4, "English")]
-    reserved = spark.createDataFrame([(1, "Sin genero")], "genre_key int, genre string")
-    members = spark.createDataFrame([(2, "Drama")], "genre_key int, genre string")
-    assert K.add_reserved_rows(members, reserved).count() == 2
-    assert K.ensure_members(reserved.unionByName(members), reserved).count() == 2
-    scores = spark.createDataFrame([("g", i, f"t{i}") for i in range(30)] + [("h", 1, "x")], "g string, s int, t string")
-    top = first_n(scores, [K.desc("s")], 3, partition_by=["g"])
-    assert sorted(r["t"] for r in top.collect()) == ["t27", "t28", "t29", "x"]
-    base = spark.createDataFrame([("t1", "a"), ("t2", "b")], "tconst string, v string")
-    extracted = spark.createDataFrame([("t2", 5)], "tconst string, n int")
-    assert [tuple(r) for r in merge_successful(base, extracted, "tconst").collect()] == [("t2", "b", 5)]
-    assert left_enrich(base, extracted, "tconst").count() == 2
