@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISHED = "published_loads"
+WRITES_AT_ONCE = 6
 
 
 def qualified(name: str, database: str | None = None) -> str:
@@ -57,12 +59,17 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
     Older loads stay until their owner drops them.
     """
     load = time.time_ns()
-    for name, rows in tables.items():
-        target = qualified(f"{name}_loads", database)
+
+    def write(table: tuple[str, DataFrame]) -> None:
+        name, rows = table
+        target, rows = qualified(f"{name}_loads", database), rows.withColumn("load", F.lit(load))
         if spark.catalog.tableExists(f"{database}.{name}_loads"):
-            rows.withColumn("load", F.lit(load)).write.insertInto(target)
+            rows.write.insertInto(target)
         else:
-            rows.withColumn("load", F.lit(load)).write.partitionBy("load").saveAsTable(target)
+            rows.write.partitionBy("load").saveAsTable(target)
+
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:  # most tables are too small to keep a cluster busy
+        list(pool.map(write, tables.items()))
     names = spark.createDataFrame([(name, load) for name in tables], "table_name string, load long").coalesce(1)
     names.write.mode("append").saveAsTable(qualified(PUBLISHED, database))
     for name, rows in tables.items():
