@@ -455,6 +455,14 @@ def translate_labels(spark: SparkSession, folder: str) -> DataFrame:
     return L.translate_labels(s.titles, s.label_translations)
 
 
+def machine_translate_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct country and language labels put into English by a model learned from translated phrases."""
+    from marquee.plans import translation as T
+
+    s = Sources(spark, folder)
+    return T.machine_translated_labels(s.titles, s.label_phrases)
+
+
 def canonical_company_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Company spellings grouped by a folded match key, with the shortest as canonical."""
     from marquee.plans import labels as L

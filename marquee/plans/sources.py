@@ -10,7 +10,7 @@ from marquee.sources.tables import read_table
 
 SOURCE_TABLES = ("title_basics", "titles", "ratings", "name_basics", "people", "catalog_entries",
                  "web_pages", "listing_pages", "catalog_lists", "currency_rates", "award_ranking",
-                 "label_translations")
+                 "label_translations", "label_phrases")
 
 
 @dataclass
