@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.packing import arrow_schema, stored, word_blocks, word_hashes
+from marquee.llm.packing import arrow_schema, stored, utf8, word_blocks, word_hashes
 
 # Lower-cases A-Z and turns ASCII characters other than letters and digits into spaces.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 SEGMENT_WORDS = 1_000_000
 BLOCK_WORDS = 2_000_000  # of phrases held in memory at once
+RUNS_AT_ONCE = 50_000
 GAP = 64  # empty positions between documents, so that no match spans two
 
 
@@ -91,27 +92,42 @@ def find_phrases(index: DataFrame, phrases: DataFrame, id_col: str = "item_id",
 
 
 def _blocks(phrases: DataFrame, window: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """(item ids, windows' terms padded with 0, windows' lengths), of at most about BLOCK_WORDS words."""
-    items, windows, words = [], {}, 0
-    for item, text in phrases.toLocalIterator():
-        terms = word_hashes(terms_of((text or "").encode()))
-        for at in range(max(1, len(terms) - window + 1) if len(terms) else 0):
-            items.append(item)
-            run = terms[at:at + window]
-            windows[len(items) - 1] = run
-            words += len(run)
-        if words >= BLOCK_WORDS:
-            yield _pad(items, windows, window)
-            items, windows, words = [], {}, 0
-    if items:
-        yield _pad(items, windows, window)
-
-
-def _pad(items: list, windows: dict[int, np.ndarray], window: int) -> tuple[list, np.ndarray, np.ndarray]:
-    terms = np.zeros((len(items), window), np.uint64)
-    for row, run in windows.items():
-        terms[row, :len(run)] = run
-    return items, terms, np.array([len(run) for run in windows.values()])
+    """(ids of the items that hold each window, windows' terms padded with 0, windows' lengths), in blocks of bounded size.
+
+    Equal windows of several items are one, so a shared passage is looked up once.
+    """
+    columns = f"run binary, item {phrases.schema[0].dataType.simpleString()}"
+    schema = arrow_schema(columns)
+
+    def runs(batches):
+        for batch in batches:
+            for at, text in enumerate(utf8(batch.column(1))):
+                terms = word_hashes(terms_of(text))
+                count = max(1, len(terms) - window + 1) if len(terms) else 0
+                for low in range(0, count, RUNS_AT_ONCE):
+                    own = [terms[k:k + window].tobytes() for k in range(low, min(low + RUNS_AT_ONCE, count))]
+                    yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), batch.column(0).take(pa.array([at] * len(own)))], schema=schema)
+
+    items, found, held = [], [], 0
+    for run, item in phrases.mapInArrow(runs, columns).distinct().orderBy("run", "item").toLocalIterator():
+        if held >= BLOCK_WORDS:
+            yield _pad(items, found, window)
+            items, found, held = [], [], 0
+        if not found or found[-1] != run:
+            found.append(run)
+            items.append([])
+            held += window
+        items[-1].append(item)
+        held += 1
+    if found:
+        yield _pad(items, found, window)
+
+
+def _pad(items: list, runs: list[bytes], window: int) -> tuple[list, np.ndarray, np.ndarray]:
+    lengths = np.array([len(run) // 8 for run in runs])
+    terms = np.zeros((len(runs), window), np.uint64)
+    terms[np.arange(window) < lengths[:, None]] = np.frombuffer(b"".join(runs), np.uint64)
+    return items, terms, lengths
 
 
 def _search(index: DataFrame, block: tuple, slop: int, id_type: str) -> DataFrame:
@@ -192,12 +208,14 @@ def _hits(row: dict, items: list, lengths: np.ndarray, found: tuple) -> dict[str
     begins = np.cumsum(sizes + GAP) - sizes - GAP
     # A near occurrence may begin before the document's first word, but its rarest word is inside.
     document = np.searchsorted(begins, start + GAP // 2, side="right") - 1
+    order = np.argsort(document, kind="stable")
+    ends = np.flatnonzero(np.diff(document[order])) + 1
+    own = lambda which: sorted(set().union(*(items[w] for w in np.unique(window[which]))) - {None})
     out = {"segment": [], "at": [], "words": [], "items": [], "near_items": []}
-    for at in np.unique(document):
-        mine = document == at
-        sure = mine & exact
-        words = {int(w) for s, n in zip(start[sure] - begins[at], lengths[window[sure]], strict=True) for w in range(s, s + n)}
-        own = lambda which: sorted({items[w] for w in window[which]} - {None})
-        for name, value in zip(out, (row["segment"], int(at), sorted(words), own(sure), own(mine)), strict=True):
+    for mine in np.split(order, ends):
+        at, sure = document[mine[0]], mine[exact[mine]]
+        places = np.arange(lengths.max())
+        words = np.unique((start[sure, None] - begins[at] + places)[places < lengths[window[sure], None]])
+        for name, value in zip(out, (row["segment"], int(at), words, own(sure), own(mine)), strict=True):
             out[name].append(value)
     return out

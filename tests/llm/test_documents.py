@@ -55,7 +55,7 @@ def test_repeats_equal_brute_force(docs, texts):
 
 def test_phrases_equal_brute_force(spark, docs, texts):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    items = [(1, texts[0]), (2, texts[3]), (3, "one"), (4, None), (5, "!"), (None, texts[6]), (7, "Not in there at all, " * 4), (1, texts[9])]
+    items = [(1, texts[0]), (2, texts[3]), (3, "one"), (4, None), (5, "!"), (None, texts[6]), (7, "Not in there at all, " * 4), (1, texts[9]), (8, texts[0]), (None, texts[0])]
     found = decontaminate.find_phrases(decontaminate.build_index(docs), spark.createDataFrame(items, "item_id long, text string"), window=6)
     got = {row.id: row for row in found.collect()}
     assert len(got) == len(texts)
