@@ -9,6 +9,7 @@ with the shortest code is the prediction.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ UNKNOWN = "und"
 # Letters tell the language: A-Z are lower-cased, other ASCII characters become spaces.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 CHUNK_BYTES = 1_000_000
+ORDER = 4  # bytes of the longest context
 
 
 def letters(text: bytes) -> bytes:
@@ -35,56 +37,66 @@ def has_letter(text: bytes) -> bool:
 
 
 @dataclass
-class Model:
-    """Context trees of all languages, laid over each other.
+class Tree:
+    """The context tree of a language.
 
     ``longer[k]`` gives for a context of up to k bytes and the byte before it
     the longer context, or the same one if the tree ends there. ``cost`` has
-    the bits that each byte takes after each context, by language.
+    the bits that each byte takes after each context. ``symbol`` numbers the
+    bytes that the language uses; all others are 0.
     """
 
-    languages: list[str]
     symbol: np.ndarray
     longer: list[np.ndarray]
     cost: np.ndarray
 
+    def bits(self, text: np.ndarray) -> np.ndarray:
+        """Bits of each byte."""
+        text = self.symbol[text]
+        width = self.cost.shape[1]
+        node = np.zeros(len(text), np.int32)
+        for back, table in enumerate(self.longer, 1):
+            before = np.concatenate([np.zeros(min(back, len(text)), text.dtype), text[:-back]])
+            node = table.ravel()[node * width + before]
+        return self.cost.ravel()[node * width + text]
+
+
+@dataclass
+class Model:
+    languages: list[str]
+    trees: list[Tree]
+
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits of each text (not empty) under each language."""
-        joined = self.symbol[np.frombuffer(b"".join(texts), np.uint8)]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        out = np.zeros((len(texts), len(self.languages)))
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        width = self.longer[0].shape[1]
+        joined = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        out = np.zeros((len(texts), len(self.trees)))
         for low in range(0, len(joined), CHUNK_BYTES):
             high = min(low + CHUNK_BYTES, len(joined))
-            node = np.zeros(high - low, np.int32)
-            for back, table in enumerate(self.longer, 1):
-                before = joined[max(0, low - back):high - back] if high > back else joined[:0]
-                before = np.concatenate([np.zeros(high - low - len(before), joined.dtype), before])
-                node = table.ravel()[node * width + before]
-            bits = self.cost[node * width + joined[low:high]]
-            mine = owner[low:high]
-            first = np.concatenate([[0], np.flatnonzero(np.diff(mine)) + 1])
-            out[mine[first]] += np.add.reduceat(bits, first, axis=0, dtype=np.float64)
+            begin = max(0, low - ORDER)  # the bytes before the chunk are context only
+            first, last = np.searchsorted(ends, [low, high - 1], side="right")
+            starts = np.concatenate([[0], ends[first:last] - low])
+            for at, tree in enumerate(self.trees):
+                bits = tree.bits(joined[begin:high])[low - begin:]
+                out[first:last + 1, at] += np.add.reduceat(bits, starts, dtype=np.float64)
         return out
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", order: int = 4,
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
           sample_docs: int = 1_500, max_contexts: int = 8_000) -> Model:
-    """Fit context trees of up to ``order`` bytes on the labelled rows of ``docs``.
+    """Fit a context tree for each language on the labelled rows of ``docs``.
 
     ``sample_docs``: about how many documents of each language are used, with
-    their whole texts, chosen by a hash of their id. ``max_contexts`` bounds
-    the tree; the most frequent contexts stay. Rows without text or language
-    are left out.
+    their whole texts, chosen by a hash of their id, or of the text where the
+    id is missing. ``max_contexts`` bounds each tree; the language's most
+    frequent contexts stay. Rows without text or language are left out.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    share = rows.groupBy("lang").agg((F.lit(sample_docs * 1_000_000) / F.count("*")).alias("share"))
-    ids = rows.select("id", "lang").join(share, "lang").where(
-        F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit(1)), F.lit(1_000_000)) < F.col("share"))
-    # The ids are few and their stored size is known, so they travel to the texts, not the texts to them.
-    chosen = rows.join(stored(ids.select("id").distinct(), "sample"), "id", "left_semi")
+    # A row for each language: stored, so that its size is known and the texts stay where they are.
+    share = stored(rows.groupBy("lang").agg((F.lit(sample_docs * 1_000_000) / F.count("*")).alias("share")), "share")
+    digest = F.xxhash64(F.coalesce("id", "text"), F.lit(1))
+    chosen = rows.join(share, "lang").where(F.pmod(digest, F.lit(1_000_000)) < F.col("share"))
     schema = arrow_schema("lang string, gram long, n long")
 
     def grams(batches):
@@ -92,52 +104,57 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
             languages = np.array(batch["lang"].to_pylist(), object)
             texts = utf8(batch["text"])
             for language in sorted(set(languages)):
-                own = [b" " * order + letters(texts[k]) for k in np.flatnonzero(languages == language)]
+                own = [b" " * ORDER + letters(texts[k]) for k in np.flatnonzero(languages == language)]
                 symbols = np.frombuffer(b"".join(own), np.uint8).astype(np.int64)
-                packed = sum(symbols[k:len(symbols) - order + k] << 8 * (order - k) for k in range(order + 1))
-                values, counts = np.unique(packed, return_counts=True)
+                packed = sum(symbols[k:len(symbols) - ORDER + k] << 8 * (ORDER - k) for k in range(ORDER + 1))
+                # The spaces before a text are context only, so the counts don't depend on what shares a batch.
+                begins = np.cumsum([0, *map(len, own[:-1])])
+                predicted = np.ones(len(symbols), bool)
+                predicted[begins[:, None] + np.arange(ORDER)] = False
+                values, counts = np.unique(packed[predicted[ORDER:]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(values), pa.string()), values, counts], schema=schema)
 
-    # The sample's size bounds what comes back.
+    def trees(table: pa.Table) -> pa.Table:
+        tree = fit(table["gram"].to_numpy(), table["n"].to_numpy(), max_contexts)
+        return pa.table({"lang": table["lang"][:1], "tree": pa.array([pickle.dumps(tree)], pa.binary())})
+
     counted = chosen.select("lang", "text").mapInArrow(grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table = counted.toArrow()
-    return fit(np.array(table["lang"].to_pylist(), object), table["gram"].to_numpy(), table["n"].to_numpy(), order, max_contexts)
+    fitted = sorted(counted.groupBy("lang").applyInArrow(trees, "lang string, tree binary").collect())
+    return Model([row.lang for row in fitted], [pickle.loads(row.tree) for row in fitted])
 
 
-def fit(lang: np.ndarray, gram: np.ndarray, n: np.ndarray, order: int, max_contexts: int) -> Model:
-    """The model of counted runs of ``order`` + 1 bytes, packed with the first byte highest."""
-    languages = sorted(set(lang))
-    if not languages:
-        return Model([], np.zeros(256, np.uint8), [], np.zeros((0, 0), np.float32))
-    of = np.searchsorted(np.array(languages, object), lang)
+def fit(gram: np.ndarray, n: np.ndarray, max_contexts: int) -> Tree:
+    """The tree of counted runs of ``ORDER`` + 1 bytes, packed with the first byte highest."""
     last = gram & 255
     known = np.unique(last)
-    symbol = np.zeros(256, np.uint8 if len(known) < 255 else np.int16)
+    symbol = np.zeros(256, np.int16)
     symbol[known] = np.arange(1, len(known) + 1)
     width = len(known) + 1
     # Contexts: their length, and their bytes packed with the nearest lowest.
     contexts = [np.zeros(1, np.int64)]
     sizes = [np.array([n.sum()])]
-    for length in range(1, order + 1):
+    for length in range(1, ORDER + 1):
         values, at = np.unique((gram >> 8) & ((1 << 8 * length) - 1), return_inverse=True)
         contexts.append(values)
         sizes.append(np.bincount(at, n, len(values)))
     every = np.sort(np.concatenate(sizes))[::-1]
     least = max(4, every[max_contexts] + 1 if len(every) > max_contexts else 0)
     kept = [contexts[0]]
-    for length in range(1, order + 1):
+    for length in range(1, ORDER + 1):
         values = contexts[length][sizes[length] >= least]
         kept.append(values[np.isin(values & ((1 << 8 * (length - 1)) - 1), kept[-1])])
     begins = np.cumsum([0, *map(len, kept)])
     longer = []
-    chance = np.full((1, len(languages), width), 1 / width)
+    # Before anything is known, all 256 bytes are equally likely; 0 stands for those that the language doesn't use.
+    chance = np.full((1, width), 1 / 256)
+    chance[0, 0] = unused = max(1, 256 - len(known)) / 256
     chances = []
     for length, values in enumerate(kept):
         own = gram >> 8 & ((1 << 8 * length) - 1)
         at = np.minimum(np.searchsorted(values, own), max(0, len(values) - 1))
         there = values[at] == own if len(values) else np.zeros(len(own), bool)
-        counts = np.zeros((len(values), len(languages), width))
-        np.add.at(counts, (at[there], of[there], symbol[last[there]]), n[there])
+        counts = np.zeros((len(values), width))
+        np.add.at(counts, (at[there], symbol[last[there]]), n[there])
         if length:
             parent = np.searchsorted(kept[length - 1], values & ((1 << 8 * (length - 1)) - 1))
             table = np.repeat(np.arange(begins[length], dtype=np.int32)[:, None], width, axis=1)
@@ -145,19 +162,17 @@ def fit(lang: np.ndarray, gram: np.ndarray, n: np.ndarray, order: int, max_conte
             longer.append(table)
             chance = chances[-1][parent]
         chances.append(_with_escape(counts, chance))
-    cost = -np.log2(np.concatenate(chances)).transpose(0, 2, 1).reshape(-1, len(languages))
-    return Model(languages, symbol, longer, cost.astype(np.float32))
+    chances = np.concatenate(chances)
+    chances[:, 0] /= unused * 256
+    return Tree(symbol, longer, -np.log2(chances).astype(np.float32))
 
 
 def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Chance of each byte: by count where it was seen, else by the shorter context, which gets the escape's share."""
-    total, seen = counts.sum(axis=2, keepdims=True), counts > 0
-    kinds = seen.sum(axis=2, keepdims=True)
+    total, seen = counts.sum(axis=1, keepdims=True), counts > 0
+    kinds = seen.sum(axis=1, keepdims=True)
     rest = np.where(seen, 0, shorter)
-    left = rest.sum(axis=2, keepdims=True)
-    kinds = np.where(left > 0, kinds, 0)
-    spread = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1) / np.maximum(left, 1e-300)
-    return np.where(seen, counts / np.maximum(total + kinds, 1), rest * spread)
+    return np.where(seen, counts / (total + kinds), rest * kinds / (total + kinds) / rest.sum(axis=1, keepdims=True))
 
 
 def tell(texts: list[bytes], model: Model) -> tuple[list[str], np.ndarray]:

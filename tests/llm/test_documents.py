@@ -147,8 +147,18 @@ def test_language_of_held_out_texts(spark):
 def test_each_context_predicts_whole_chances(spark):
     rows = [(k, "banana bandana " * 3, "x") for k in range(5)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    width = model.longer[0].shape[1]
-    assert (2.0 ** -model.cost.astype(float)).reshape(-1, width).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    tree, = model.trees
+    chances = 2.0 ** -tree.cost.astype(float)
+    chances[:, 0] *= (tree.symbol == 0).sum()
+    assert chances.sum(axis=1) == pytest.approx(1, abs=1e-4)
+
+
+def test_more_languages_leave_a_tree_as_it_is(spark):
+    draw = random.Random(2)
+    rows = [(None, "".join(draw.choices("abcdefgh ", k=300)) + name, name) for name in ("x", "y", "z") for _ in range(20)]
+    few, more = (language.train(spark.createDataFrame(rows[:n], "doc_id long, text string, lang string"), max_contexts=100) for n in (20, 60))
+    assert more.languages == ["x", "y", "z"] and (few.trees[0].cost == more.trees[0].cost).all()
+    assert 10 < len(few.trees[0].cost) <= 100
 
 
 def test_pseudonyms_keep_format_and_links(spark):
