@@ -14,6 +14,7 @@ import re
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import islice
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +97,8 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]) + self.bias, -30, 30)))
 
 
-def examples(text: str, secret: bool) -> list[np.ndarray]:
-    """Views of the secrets of known forms in a text, or of the candidates that are none.
+def examples(text: str, secret: bool) -> list[tuple[str, np.ndarray]]:
+    """(finding, view) of the secrets of known forms in a text, or of the candidates that are none.
 
     Each is shown without its keyword, and also as the end of a longer
     candidate, like a token that closes an address. Candidates that look like
@@ -114,24 +115,24 @@ def examples(text: str, secret: bool) -> list[np.ndarray]:
         before = text[max(0, start - STEP):start]
         whole, high = before + text[value:end + LENGTH], len(before) + end - value
         joined = OUTSIDE.sub("/", before) + whole[len(before):]
-        found += [view(part, low, high, at) for part, low in ((whole, len(before)), (joined, 0)) for at in places(low, high)
+        found += [(text[value:end], view(part, low, high, at)) for part, low in ((whole, len(before)), (joined, 0)) for at in places(low, high)
                   if min(high, at + LENGTH) - max(len(before), at) >= 12]
     return found
 
 
-def fit(views: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 12, seed: int = 7) -> Network | None:
-    """Train on three quarters of the findings and set the threshold on the rest.
+def fit(views: np.ndarray, labels: np.ndarray, held: np.ndarray, recall: float = 0.98, epochs: int = 12, seed: int = 7) -> Network | None:
+    """Train on the findings that aren't ``held`` out, and set the threshold on those that are.
 
-    Of the thresholds that find the share ``recall`` of the kept out secrets,
+    Of the thresholds that find the share ``recall`` of the held out secrets,
     it is the lowest of those with the fewest false findings, and 0.5 at
-    least. None if either class has fewer than 8 findings.
+    least unless the share needs less. None if either class has fewer than 8
+    views to learn from.
     """
-    if min(labels.sum(), len(labels) - labels.sum()) < 8:
+    if min(labels[~held].sum(), (~labels[~held]).sum()) < 8:
         return None
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(labels))
-    views, labels = views[order], labels[order].astype(float)
-    held = np.arange(len(labels)) % 4 == 0
+    views, labels, held = views[order], labels[order].astype(float), held[order]
     # What holds for a sort of characters is learned once for all of them, also for those that no known secret has.
     own, shared = draw.normal(0, 0.1, (KERNEL, 2 * CODES, FILTERS)), np.zeros((KERNEL, SORTS.shape[1], FILTERS))
     net = Network(own, np.zeros(FILTERS), draw.normal(0, 0.3, FILTERS))
@@ -179,15 +180,17 @@ def _calibrate(net: Network, views: np.ndarray, labels: np.ndarray) -> None:
 
 
 def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 40_000,
-                      per_class: int = 3_000) -> tuple[np.ndarray, np.ndarray]:
-    """Views and labels of findings, labelled as ``examples`` does.
+                      per_class: int = 3_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Views of findings, whether each is a secret as ``examples`` tells, and whether it is held out from training.
+
+    A quarter of the different findings is held out, each with all its views.
 
     Secrets come from all documents, as they may be rare; candidates that are
     none come from a sample of about ``sample_docs`` documents. At most
     ``per_class`` of each label come back, chosen by hash.
     """
     share = int(min(1, sample_docs / max(1, docs.count())) * 1_000_000)
-    columns = "rank binary, view binary, secret boolean"
+    columns = "rank binary, view binary, secret boolean, held boolean"
     schema = arrow_schema(columns)
 
     def chosen(rows: DataFrame, secret: bool) -> DataFrame:
@@ -196,11 +199,11 @@ def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             kept = {}
             for batch in batches:
                 for text in batch["text"].to_pylist():
-                    for seen in examples(text, secret):
-                        kept[blake2b(seen, digest_size=16).digest()] = seen.tobytes()
+                    for finding, seen in examples(text, secret):
+                        kept[blake2b(seen, digest_size=16).digest()] = seen.tobytes(), crc32(finding.encode()) % 4 == 0
                     if len(kept) > 4 * per_class:
                         kept = dict(sorted(kept.items())[:per_class])
-            yield pa.RecordBatch.from_pylist([{"rank": rank, "view": seen, "secret": secret} for rank, seen in sorted(kept.items())[:per_class]], schema)
+            yield pa.RecordBatch.from_pylist([{"rank": rank, "view": seen, "secret": secret, "held": held} for rank, (seen, held) in sorted(kept.items())[:per_class]], schema)
 
         texts = rows.select(F.col(text_col).cast("string").alias("text")).where("text is not null")
         return texts.mapInArrow(label, columns).distinct().orderBy("rank").limit(per_class)
@@ -209,7 +212,7 @@ def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     got = chosen(docs, True).unionByName(chosen(sampled, False)).collect()
     got.sort(key=lambda row: bytes(row.view))
     views = np.frombuffer(b"".join(bytes(row.view) for row in got), np.uint8).reshape(-1, LENGTH)
-    return views, np.array([row.secret for row in got], bool)
+    return views, np.array([row.secret for row in got], bool), np.array([row.held for row in got], bool)
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recall: float = 0.98) -> Network | None:
