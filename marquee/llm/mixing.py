@@ -8,6 +8,8 @@ in proportion to its cell's weight.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def smoothed_shares(cells: DataFrame, name: str, exponent: float) -> DataFrame:
     return shares.where("share > 0")
 
 
+def given_shares(cells: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Targets in proportion to ``weights``, by value. A value without a weight gets nothing."""
+    return cells.sparkSession.createDataFrame([(value, float(weight)) for value, weight in weights.items()], "value string, share double")
+
+
 def count_cells(docs: DataFrame, names: list[str], tokens: str) -> DataFrame:
     return docs.groupBy(*names).agg(F.sum(tokens).cast("double").alias("tokens")).where("tokens > 0")
 
@@ -33,7 +40,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     sum to 1 over the values that occur; values without a share get weight 0.
     The weighted tokens sum to the tokens there are. Stops when every value is
     within ``tolerance`` of its target, or after ``rounds``; targets that
-    contradict each other end in a compromise.
+    contradict each other end in a compromise, and a warning tells the gap.
     """
     if not targets:
         return cells.withColumn("weight", F.lit(1.0))
@@ -53,17 +60,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
             cells = cells.join(factor, name).select(*names, (F.col("weight") * F.col("factor")).alias("weight"), F.greatest(
                 "off", F.when(F.col("factor") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)).alias("off"))
         cells = stored(cells, "cells")
-        if (cells.agg(F.max("off")).first()[0] or 0) <= tolerance:
+        off = cells.agg(F.max("off")).first()[0] or 0
+        if off <= tolerance:
             break
+    else:
+        warnings.warn(f"after {rounds} rounds a target is still off by {off:.1%}", stacklevel=2)
     return cells.drop("off")
 
 
-def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, exponents: dict[str, float], share: float,
+def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, targets: dict[str, float | dict[str, float]], share: float,
            id_col: str = "doc_id", seed: int = 0, text_col: str = "text") -> DataFrame:
     """Draw documents so that about ``share`` of all tokens remain, in the target mix.
 
-    ``names``: the attributes and how they are computed; ``exponents``: how
-    far each one's token shares are evened out. Returns the drawn rows of
+    ``names``: the attributes and how they are computed; ``targets``: for each
+    one the weights of its values, or how far its token shares are evened out
+    (1 keeps them, 0 makes them equal). Returns the drawn rows of
     ``docs`` with the attributes, ``n_tokens``, ``chance`` and ``repeats``.
     Where the mix asks for more tokens of a cell than there are, all its
     documents stay, and ``repeats`` above 1 says how often to train on them.
@@ -76,7 +87,8 @@ def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, exponents:
     rows = docs.withColumns({name: F.coalesce(value.cast("string"), F.lit(NONE)) for name, value in names.items()})
     rows = rows.withColumn("n_tokens", F.coalesce(tokens, F.lit(0)).cast("long"))
     cells = stored(count_cells(rows, list(names), "n_tokens"), "counts")
-    weights = rake(cells, {name: smoothed_shares(cells, name, exponents[name]) for name in names})
+    weights = rake(cells, {name: given_shares(cells, targets[name]) if isinstance(targets[name], dict) else smoothed_shares(cells, name, targets[name])
+                           for name in names})
     asked = (F.col("weight") * share).alias("asked")
     rows = rows.drop("asked").join(weights.select(*names, asked), list(names)).where("n_tokens > 0 and asked > 0")
     digest = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
