@@ -26,10 +26,13 @@ RULES = {
     "symbols": "100 * n_symbols > 25 * word_chars",
     "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "endless_words": "word_chars > 40 * n_words",
+    "many_repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "many_symbols": "100 * n_symbols > 10 * word_chars",
 }
 POLICIES = {
     "base": ("few_words", "repeated_words"),
     "v1": ("few_words", "repeated_words", "symbols", "repeated_lines", "endless_words"),
+    "v2": ("few_words", "repeated_words", "many_symbols", "many_repeated_lines", "endless_words"),
 }
 
 

@@ -7,6 +7,7 @@ Every function takes (spark, folder), where ``folder`` holds the tables as
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +67,22 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measurements and failure bits, stored, so that policies can be compared without the texts."""
+    return stored(quality.evaluate(quality.measure(table(spark, folder, "documents"))), "quality_ledger")
+
+
+def policy_ablations(ledger: DataFrame) -> DataFrame:
+    """(policy, rule, failed, only_this): what each rule of each policy removes, and what it alone removes."""
+    found = [quality.ablations(ledger, policy).select(F.lit(policy).alias("policy"), "*") for policy in quality.POLICIES]
+    return reduce(DataFrame.unionByName, found)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurements and failed quality rules of every document, and whether the current policy keeps it."""
-    ledger = quality.evaluate(quality.measure(table(spark, folder, "documents")))
+    """Measurements and failed quality rules of every document, and whether the current policy and a stricter one keep it."""
+    ledger = quality_ledger(spark, folder)
     return ledger.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         quality.fails("base").alias("base_failed"), (~quality.fails("v1")).alias("kept"), "fail_bits")
+                         quality.fails("base").alias("base_failed"), (~quality.fails("v1")).alias("kept"), (~quality.fails("v2")).alias("kept_v2"), "fail_bits")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

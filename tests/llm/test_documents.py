@@ -126,11 +126,29 @@ def test_quality_measures_and_policies(spark):
     assert tuple(got[1])[1:7] == (8, 9, 2, 4, 2, 0)
     assert tuple(got[2])[1:7] == (0,) * 6
     assert tuple(got[3])[1:7] == (24, 30, 0, 1, 0, 24)
-    assert [got[k].fail_bits for k in (1, 2, 3, 4)] == [1, 1, 2, 0]
+    assert [got[k].fail_bits for k in (1, 2, 3, 4)] == [1 | 32 | 64, 1, 2, 0]
     counted = {row.rule: (row.failed, row.only_this) for row in quality.ablations(ledger, "base").collect()}
     assert counted == {"few_words": (2, 2), "repeated_words": (1, 1)}
 
 
+def test_document_quality_equals_brute_force(spark, texts, tmp_path):
+    rows = list(enumerate([*texts, "\n".join(["same line here"] * 9), "$ # " * 30, None, ""]))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {row.doc_id: row for row in queries.document_quality(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows)
+    for k, text in rows:
+        words = SPACE.findall(text or "")
+        lines = [line for line in (text or "").split("\n") if SPACE.search(line)]
+        runs = collections.Counter(tuple(words[at:at + 8]) for at in range(len(words) - 7))
+        again = {at + step for at in range(len(words) - 7) if runs[tuple(words[at:at + 8])] > 1 for step in range(8)}
+        want = (len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(again))
+        assert tuple(got[k])[1:6] == want
+        assert got[k].base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
+        assert got[k].kept <= (not got[k].base_failed) and got[k].kept_v2 <= got[k].kept
+    removed = {(row.policy, row.rule): row.failed for row in queries.policy_ablations(queries.quality_ledger(spark, str(tmp_path))).collect()}
+    assert removed["base", "few_words"] == removed["v2", "few_words"] == sum(row.n_words < 20 for row in got.values())
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(1)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["ção", "nh", "ei"]}
@@ -252,10 +270,10 @@ def test_secret_at_the_end_of_a_long_candidate(spark):
 
 def test_rare_secrets_are_all_learned_from(spark):
     docs = spark.createDataFrame(list(enumerate(corpus_with_keys(12, 3000))), "doc_id long, text string")
-    _, secret = secret_scan.labelled_findings(docs, sample_docs=100, per_class=10**6)
-    _, every = secret_scan.labelled_findings(docs, per_class=10**6)
+    _, secret, _ = secret_scan.labelled_findings(docs, sample_docs=100, per_class=10**6)
+    _, every, _ = secret_scan.labelled_findings(docs, per_class=10**6)
     assert secret.sum() == every.sum() >= 12 and 0 < (~secret).sum() < (~every).sum() / 10
-    _, secret = secret_scan.labelled_findings(docs, sample_docs=100, per_class=5)
+    _, secret, _ = secret_scan.labelled_findings(docs, sample_docs=100, per_class=5)
     assert secret.sum() == (~secret).sum() == 5
 
 
@@ -270,6 +288,22 @@ def test_mix_meets_targets(spark):
     assert mass["a"] == pytest.approx(0.25, abs=0.03) and mass["b"] == pytest.approx(0.25, abs=0.03)
 
 
+def test_mix_meets_given_weights(spark):
+    docs = spark.createDataFrame([(k, "aaab"[k % 4], "xy"[k % 3 == 0]) for k in range(6000)], "doc_id long, source string, lang string")
+    names = {"source": F.col("source"), "language": F.col("lang")}
+    got = mixing.sample(docs, names, F.lit(1), {"source": {"a": 2, "b": 3, "absent": 5}, "language": 1.0}, 0.5).toPandas()
+    assert got.repeats[got.source == "b"].sum() / 6000 == pytest.approx(0.3, abs=0.001)  # all 1,500 stay, each counted 1.2 times
+    assert got.repeats[got.source == "a"].sum() / 6000 == pytest.approx(0.2, abs=0.02)
+    assert set(mixing.sample(docs, names, F.lit(1), {"source": {"b": 1}, "language": 1.0}, 0.1).toPandas().source) == {"b"}
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    cells = spark.createDataFrame([("a", "x", 1.0), ("b", "y", 1.0)], "source string, lang string, tokens double")
+    shares = lambda **values: spark.createDataFrame(list(values.items()), "value string, share double")
+    with pytest.warns(UserWarning, match="off"):
+        mixing.rake(cells, {"source": shares(a=0.9, b=0.1), "lang": shares(x=0.1, y=0.9)}, rounds=2)
+
+
 def test_documents_without_id_are_drawn_one_by_one(spark):
     docs = spark.createDataFrame([(None, f"text {k}", "ab"[k % 2]) for k in range(2000)], "doc_id long, text string, source string")
     got = mixing.sample(docs, {"source": F.col("source")}, F.lit(2), {"source": 1.0}, 0.5).groupBy("source").count().collect()
