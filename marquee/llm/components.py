@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from marquee.llm.packing import stored
 
+HOT_PARTS = 200  # keys with more than this part of all rows are joined apart
+
+
+def join_counted(rows: DataFrame, values: DataFrame, key: str, total: int, how: str = "inner") -> DataFrame:
+    """``rows`` joined on ``key`` to ``values``, whose column ``n`` says how many of the ``total`` rows have each key.
+
+    The values of keys with more than 1/200 of all rows, fewer than 200, are
+    sent to the rows. So no task gets all rows of a frequent key. ``how``:
+    inner or left. Null keys match nothing.
+    """
+    hot = F.col("n") * HOT_PARTS > total
+    few = F.broadcast(values.where(hot))
+    rest = rows.join(few, key, "left_anti").join(values.where(~hot), key, how)
+    return rows.join(few, key).unionByName(rest).drop("n")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of ``edges`` (a, b); component: its smallest node.
@@ -19,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _tidy(edges.select("a", "b"))
     links, before = stored(links, "links"), None
     while before != (state := _state(links)) and state[0]:
-        links, before = stored(_small_star(_large_star(links)), "links"), state
+        larger = stored(_large_star(links, state[0]), "links")
+        links, before = stored(_small_star(larger, larger.count()), "links"), state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
 
@@ -33,15 +49,15 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, total: int) -> DataFrame:
     """Tie each node's larger neighbours to the smallest of its neighbours and itself."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    return _tidy(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("a", "m"))
+    return _tidy(join_counted(both, least, "a", 2 * total).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, total: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
-    tied = links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = links.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    tied = join_counted(links, least, "a", total).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _tidy(tied.unionByName(least.select("a", F.col("m").alias("b"))))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.components import connected_components
+from marquee.llm.components import connected_components, join_counted
 from marquee.llm.packing import arrow_schema, scatter, stored, word_blocks
 
 BLOCK_WORDS = 500_000
@@ -183,8 +183,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     groups = connected_components(near_links(prints, reach)).withColumnRenamed("node", "print")
-    owners = prints.groupBy("print").agg(F.min("id").alias("least")).join(groups, "print", "left")
-    owners = owners.withColumn("component", F.coalesce("component", "print"))
-    least = owners.groupBy("component").agg(F.min("least").alias("component_id"))
-    owners = stored(owners.join(least, "component").select("print", "component_id"), "owners")
-    return prints.join(owners, "print").select("id", "print", F.col("component_id").alias("component"))
+    owners = prints.groupBy("print").agg(F.min("id").alias("least"), F.count("*").alias("copies")).join(groups, "print", "left")
+    owners = stored(owners.withColumn("component", F.coalesce("component", "print")), "owners")
+    least = owners.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    owners = stored(join_counted(owners, least, "component", owners.count()).select(
+        "print", "component_id", F.col("copies").alias("n")), "owners")
+    return join_counted(prints, owners, "print", prints.count()).select("id", "print", F.col("component_id").alias("component"))

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.components import connected_components
+from marquee.llm.components import connected_components, join_counted
 from marquee.llm.packing import stored
 
 CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
@@ -44,12 +44,12 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.substring("rule", F.lit(1), slash - 1).alias("suffix"),
         F.struct((-F.length("rule")).alias("order"), (F.col("verdict") != "allow").alias("blocks"), F.col("rule"),
                  F.substring(F.col("rule"), slash, F.length("rule")).alias("start"), F.col("verdict")).alias("fit"))
-    by_host = (urls.select("host").distinct().withColumn("suffix", F.explode(suffixes)).join(named, "suffix")
-               .groupBy("host").agg(F.array_sort(F.collect_list("fit")).alias("fits")))
+    by_host = (urls.groupBy("host").agg(F.count("*").alias("n")).withColumn("suffix", F.explode(suffixes)).join(named, "suffix")
+               .groupBy("host", "n").agg(F.array_sort(F.collect_list("fit")).alias("fits")))
     # Stored, as the planner then knows the size and sends this table to the addresses while it is small.
     by_host = stored(by_host, "host_rules")
     first = F.get(F.filter("fits", lambda fit: F.startswith(F.col("path"), fit["start"])), F.lit(0))
-    return urls.join(by_host, "host", "left").withColumn("fit", first).select(
+    return join_counted(urls, by_host, "host", urls.count(), "left").withColumn("fit", first).select(
         *urls.columns, F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("rule_verdict"))
 
 

@@ -119,6 +119,17 @@ def test_components(spark):
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_frequent_and_rare_keys_meet_their_values(spark, how):
+    keys = [0] * 300 + [1] * 5 + list(range(2, 400)) + [None, None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "row long, key long")
+    values = [(key, n, f"v{key}") for key, n in collections.Counter(keys).items() if key is not None and key % 7 != 3]
+    got = components.join_counted(rows, spark.createDataFrame(values, "key long, n long, value string"), "key", len(keys), how)
+    of = {key: value for key, _, value in values}
+    expected = [(key, row, of.get(key)) for row, key in enumerate(keys) if how == "left" or key in of]
+    assert sorted(map(tuple, got.collect()), key=lambda row: row[1]) == expected
+
+
 def test_quality_measures_and_policies(spark):
     rows = [(1, "x y\nx y\n\nx y\n \n#a $"), (2, None), (3, ("é" * 3 + " b c d e f g h ") * 3), (4, " ".join(map(str, range(100))))]
     ledger = quality.evaluate(quality.measure(spark.createDataFrame(rows, "doc_id long, text string"))).cache()
