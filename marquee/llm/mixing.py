@@ -69,13 +69,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
 
 
 def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, targets: dict[str, float | dict[str, float]], share: float,
-           id_col: str = "doc_id", seed: int = 0, text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", seed: int = 0, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Draw documents so that about ``share`` of all tokens remain, in the target mix.
 
     ``names``: the attributes and how they are computed; ``targets``: for each
     one the weights of its values, or how far its token shares are evened out
     (1 keeps them, 0 makes them equal). Returns the drawn rows of
-    ``docs`` with the attributes, ``n_tokens``, ``chance`` and ``repeats``.
+    ``docs``, or their columns ``keep``, with the attributes, ``n_tokens``,
+    ``chance`` and ``repeats``. Attributes and tokens are computed once and
+    stored with these columns.
     Where the mix asks for more tokens of a cell than there are, all its
     documents stay, and ``repeats`` above 1 says how often to train on them.
     Weighted by ``repeats``, the expected tokens meet the targets. A missing
@@ -84,16 +86,16 @@ def sample(docs: DataFrame, names: dict[str, Column], tokens: Column, targets: d
     text takes its place if ``docs`` has one. Rows without tokens go.
     Columns of ``docs`` with the names of new ones are replaced.
     """
-    rows = docs.withColumns({name: F.coalesce(value.cast("string"), F.lit(NONE)) for name, value in names.items()})
-    rows = rows.withColumn("n_tokens", F.coalesce(tokens, F.lit(0)).cast("long"))
-    cells = stored(count_cells(rows, list(names), "n_tokens"), "counts")
-    weights = rake(cells, {name: given_shares(cells, targets[name]) if isinstance(targets[name], dict) else smoothed_shares(cells, name, targets[name])
-                           for name in names})
-    asked = (F.col("weight") * share).alias("asked")
-    rows = rows.drop("asked").join(weights.select(*names, asked), list(names)).where("n_tokens > 0 and asked > 0")
     digest = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
     if text_col in docs.columns:
         digest = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), F.col(text_col))).otherwise(digest)
-    draw = F.shiftrightunsigned(digest, 11) / F.lit(float(1 << 53))
-    rows = rows.withColumns({"chance": F.least("asked", F.lit(1.0)), "repeats": F.greatest("asked", F.lit(1.0))})
-    return rows.where(draw < F.col("chance")).drop("asked")
+    new = {name: F.coalesce(value.cast("string"), F.lit(NONE)) for name, value in names.items()}
+    new |= {"n_tokens": F.coalesce(tokens, F.lit(0)).cast("long"), "chance": F.shiftrightunsigned(digest, 11) / F.lit(float(1 << 53))}
+    kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in {*map(str.lower, new), "repeats"}]
+    rows = stored(docs.withColumns(new).select(*kept, *new).where("n_tokens > 0"), "attributes")
+    cells = stored(count_cells(rows, list(names), "n_tokens"), "counts")
+    weights = rake(cells, {name: given_shares(cells, targets[name]) if isinstance(targets[name], dict) else smoothed_shares(cells, name, targets[name])
+                           for name in names})
+    # Up to here ``chance`` is the draw, from 0 to 1, and ``repeats`` how much of a cell the mix asks for.
+    drawn = rows.join(weights.select(*names, (F.col("weight") * share).alias("repeats")), list(names)).where("chance < repeats")
+    return drawn.withColumns({"chance": F.least("repeats", F.lit(1.0)), "repeats": F.greatest("repeats", F.lit(1.0))})

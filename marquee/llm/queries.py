@@ -119,18 +119,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
-def mixed_sample(docs: DataFrame) -> DataFrame:
-    """Half of the tokens of ``docs``, with sources, languages and topics evened out."""
+def mixed_sample(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Half of the tokens of ``docs``, with sources, languages and topics evened out; ``keep``: the columns needed."""
     topic = F.coalesce(*(F.when(F.col("text").rlike(pattern), name) for name, pattern in TOPICS.items()), F.lit("general"))
     trimmed = F.btrim("text", F.lit(" \t\n\v\f\r"))
     words = F.when(trimmed != "", F.size(F.split(trimmed, r"[\x20\x09-\x0D]+")))
     return mixing.sample(docs, {"source": F.col("source"), "language": F.col("lang"), "topic": topic},
-                         words, MIX, share=0.5)
+                         words, MIX, share=0.5, keep=keep)
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents drawn for training, each with its chance and how often to repeat it."""
-    return mixed_sample(table(spark, folder, "documents")).select(
+    return mixed_sample(table(spark, folder, "documents"), keep=["doc_id"]).select(
         "doc_id", "source", "language", "topic", "n_tokens", "chance", "repeats")
 
 

@@ -321,6 +321,14 @@ def test_documents_without_id_are_drawn_one_by_one(spark):
     assert {row.source: row["count"] for row in got} == {"a": pytest.approx(500, abs=80), "b": pytest.approx(500, abs=80)}
 
 
+def test_columns_with_the_names_of_new_ones_are_replaced(spark):
+    docs = spark.range(400).selectExpr("id doc_id", "'a' Source", "7 Chance", "8 repeats", "9 asked", "'t' text")
+    got = mixing.sample(docs, {"source": F.col("source")}, F.lit(1), {"source": 1.0}, 0.5)
+    assert sorted(map(str.lower, got.columns)) == ["asked", "chance", "doc_id", "n_tokens", "repeats", "source", "text"]
+    assert {(row.asked, row.chance, row.repeats) for row in got.collect()} == {(9, 0.5, 1.0)}
+    assert "text" not in mixing.sample(docs, {"source": F.col("source")}, F.lit(1), {"source": 1.0}, 0.5, keep=["doc_id"]).columns
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     phrases = spark.createDataFrame([], "item_id long, text string")
