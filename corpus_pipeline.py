@@ -29,7 +29,7 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Predict missing languages, and drop documents without any letter, null texts included, as they have none."""
+    """Tell every document's language by its text, and drop documents without any letter, null texts included, as they have none."""
     return language.complete(docs, language.train(docs))
 
 

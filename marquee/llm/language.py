@@ -193,9 +193,10 @@ def tell(texts: list[bytes], model: Model) -> tuple[list[str], np.ndarray]:
 
 
 def complete(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a letter, with a missing language predicted.
+    """The rows of ``docs`` whose text has a letter, each with the language that its text tells.
 
-    Under a model without languages it stays missing.
+    A label is replaced too, as it may be wrong. Under a model without
+    languages the labels stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -204,12 +205,11 @@ def complete(docs: DataFrame, model: Model, text_col: str = "text", lang_col: st
             texts = utf8(batch[text_col])
             rows = [k for k, text in enumerate(texts) if has_letter(text)]
             batch = batch.take(pa.array(rows, pa.int64()))
-            at = batch.schema.get_field_index(lang_col)
-            names = batch.column(at).to_pylist()
-            missing = [k for k, name in enumerate(names) if name is None]
-            for k, name in zip(missing, tell([texts[rows[k]] for k in missing], shared.value)[0], strict=True):
-                names[k] = None if name == UNKNOWN else name
-            yield batch.set_column(at, batch.schema.field(at), pa.array(names, batch.schema.field(at).type))
+            if shared.value.languages:
+                at = batch.schema.get_field_index(lang_col)
+                names, _ = tell([texts[k] for k in rows], shared.value)
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(names, batch.schema.field(at).type))
+            yield batch
 
     return docs.mapInArrow(completed, docs.schema)
 

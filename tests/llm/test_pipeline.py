@@ -35,6 +35,13 @@ def test_missing_languages_are_predicted(spark):
     assert {row.doc_id: row.lang for row in got} == {k: ["bb", "aa"][k % 2] for k in range(60)}
 
 
+def test_wrong_labels_give_way_to_the_language_of_the_text(spark):
+    other = "schung eizung ungsch " * 9
+    rows = [(k, prose(k) if k % 2 else f"{other}{k}", ["bb", "aa"][k % 2 ^ (k < 4)], None, 1, "x") for k in range(60)]
+    got = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert {row.doc_id: row.lang for row in got} == {k: ["bb", "aa"][k % 2] for k in range(60)}
+
+
 def test_documents_stay_where_no_language_is_known(spark):
     rows = [(1, prose(1), None, None, 1, "x"), (2, "12", None, None, 1, "x"), (None, prose(2), None, None, 1, "x")]
     got = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "")
