@@ -91,3 +91,13 @@ def test_listing_cards_keep_order_and_repeats(spark):
     got = [tuple(r) for r in X.listing_cards(pages).orderBy("position").collect()]
     assert got == [(7, "Netflix", 2, 1, "Señal & Eco"), (7, "Netflix", 2, 2, " Faro "),
                    (7, "Netflix", 2, 3, "Señal & Eco")]
+
+
+def test_a_task_holds_few_pages(spark, capsys):
+    pages = spark.range(10).selectExpr("id page_id", "'p' platform", "1 snapshot", "'<div data-title=\"x\"></div>' html")
+    cards = X.listing_cards(pages)
+    cards.explain()
+    plan = capsys.readouterr().out
+    # Row-wise evaluation passes 100 rows at a time, Arrow thousands; once, so no page is parsed again for a filter.
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan and "MapIn" not in plan
+    assert [row.title for row in cards.collect()] == ["x"] * 10
