@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 from functools import lru_cache
+from itertools import product
 
 import pytest
 
-from marquee.operators.similar import near_texts
+from marquee.operators.similar import near_texts, sharing_variants
 from marquee.plans import credits as C
 from marquee.plans import labels as L
 from marquee.plans import queries as Q
@@ -103,6 +104,19 @@ def test_near_texts_equal_brute_force(spark):
     rows = spark.createDataFrame([(text,) for text in [*texts, *texts, None]], "name string")
     got = near_texts(rows, "name", {1: 5, 2: 10}).collect()
     assert {tuple(row) for row in got} == want and len(got) == len(want) > 100
+    # Some pairs found by variants, some by grams, and some with one text on either side of the limit.
+    for longest_varied in (0, 9):
+        got = near_texts(rows, "name", {1: 5, 2: 10}, longest_varied).collect()
+        assert {tuple(row) for row in got} == want and len(got) == len(want)
+
+
+def test_common_syllables_make_no_candidates(spark):
+    # Words with three blocks each of one of six, so every gram is in hundreds of them and none is near another.
+    words = spark.createDataFrame([("".join(blocks), 12, 2) for blocks in product(["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"], repeat=3)],
+                                  "text string, size int, edits int")
+    assert sharing_variants(words).count() == 0
+    one_typo = words.unionByName(words.limit(1).selectExpr("concat(text, 'z')", "13", "2").toDF("text", "size", "edits"))
+    assert sharing_variants(one_typo).distinct().count() == 1
 
 
 def test_misspelt_companies(spark):
