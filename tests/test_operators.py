@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from marquee.operators import keys as K
 from marquee.operators.awards import canonical_spelling, top_priority_label
 from marquee.operators.incremental import high_water_mark, pending_rows, rows_after_mark
-from marquee.operators.lookups import lookup_null_safe, lookup_with_overrides, membership_flags
+from marquee.operators.lookups import lookup_null_safe, lookup_with_overrides, membership_flags, split_hot_join
 from marquee.plans import dimensions as D
 from marquee.plans.enrichment import refresh_catalog
+from marquee.plans.fact import add_ratings
 
 
 def rows_of(df, cols=None):
@@ -184,3 +185,15 @@ def test_split_hot_join_equals_plain_join(spark, monkeypatch):
     monkeypatch.setattr(L, "BROADCAST_MAX_ROWS", 1000)
     got = split_hot_join(left, right, ["k"], ["rk"], "left").select("id", "k", "v")
     assert rows_of(got) == rows_of(left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v"))
+
+
+def test_large_sides_are_not_broadcast(spark, capsys):
+    titles = spark.createDataFrame([("t1",), ("t2",)], "tconst string")
+    ratings = spark.createDataFrame([("t1", "7.5", "12")], "tconst string, averageRating string, numVotes string")
+    rated = add_ratings(titles, ratings)
+    assert sorted(map(tuple, rated.collect())) == [("t1", 7.5, 12), ("t2", None, None)]
+    keyed = split_hot_join(rated, ratings.select(F.col("tconst").alias("id")), ["tconst"], ["id"], "left", hot=[], right_small=False)
+    keyed.explain()
+    # However few bytes Spark expects, a table that grows with the titles stays out of the driver.
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
