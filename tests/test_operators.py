@@ -56,6 +56,23 @@ def test_positions_within_skewed_groups(spark, many_buckets):
     assert rows_of(got) == rows_of(exp, got.columns)
 
 
+def test_numbering_in_groups_never_broadcasts_the_rows(spark, many_buckets, monkeypatch):
+    df = spark.range(5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 2500).cast("string").alias("g"))
+    exp = rows_of(df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k"))))
+
+    def joins():
+        got = K.ordered_prefix(df, ["k"], "pos", partition_by=["g"])
+        assert rows_of(got) == exp
+        got.collect()
+        return got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+    plan = joins()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
+    monkeypatch.setattr(K, "BROADCAST_MAX_ROWS", 2000)
+    plan = joins()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_weighted_prefix_and_rank(spark, many_buckets):
     df = spark.createDataFrame(skewed_rows(), "k string, g string, v int").dropDuplicates(["k"])
     got = K.competition_rank(df, [K.desc("v")], "r")
